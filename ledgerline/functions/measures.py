@@ -13,8 +13,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SALE = ~F.col("IsReturn")
-RETURN = F.col("IsReturn")
+
+
+def _sale() -> Column:
+    return ~F.col("IsReturn")
+
+
+def _return() -> Column:
+    return F.col("IsReturn")
 
 
 def _zero_sum(c: Column) -> Column:
@@ -35,47 +41,47 @@ def gp_net() -> Column:
 
 def orders() -> Column:
     """Distinct sale invoices."""
-    return F.count_distinct(F.when(SALE, F.col("InvoiceNo")))
+    return F.count_distinct(F.when(_sale(), F.col("InvoiceNo")))
 
 
 def customers() -> Column:
     """Distinct known customers with a sale."""
-    return F.count_distinct(F.when(SALE, F.col("CustomerID")))
+    return F.count_distinct(F.when(_sale(), F.col("CustomerID")))
 
 
 def credit_notes() -> Column:
     """Distinct return invoices."""
-    return F.count_distinct(F.when(RETURN, F.col("InvoiceNo")))
+    return F.count_distinct(F.when(_return(), F.col("InvoiceNo")))
 
 
 def items_sold() -> Column:
-    return _zero_sum(F.when(SALE, F.col("Quantity")))
+    return _zero_sum(F.when(_sale(), F.col("Quantity")))
 
 
 def gmv() -> Column:
-    return _zero_sum(F.when(SALE, F.col("Sales")))
+    return _zero_sum(F.when(_sale(), F.col("Sales")))
 
 
 def returns_value_netted() -> Column:
     """|sum of return Sales|: a return at a negative price offsets the others."""
-    return F.abs(_zero_sum(F.when(RETURN, F.col("Sales"))))
+    return F.abs(_zero_sum(F.when(_return(), F.col("Sales"))))
 
 
 def returns_value_lines() -> Column:
     """sum of |Sales| over return lines."""
-    return _zero_sum(F.when(RETURN, F.abs(F.col("Sales"))))
+    return _zero_sum(F.when(_return(), F.abs(F.col("Sales"))))
 
 
 def return_units_netted() -> Column:
     """|sum of return Quantity|."""
-    return F.abs(_zero_sum(F.when(RETURN, F.col("Quantity"))))
+    return F.abs(_zero_sum(F.when(_return(), F.col("Quantity"))))
 
 
 def return_units_lines() -> Column:
     """sum of |Quantity| over return lines."""
-    return _zero_sum(F.when(RETURN, F.abs(F.col("Quantity"))))
+    return _zero_sum(F.when(_return(), F.abs(F.col("Quantity"))))
 
 
 def returns_cogs() -> Column:
     """sum of |COGS| over return lines."""
-    return _zero_sum(F.when(RETURN, F.abs(F.col("COGS"))))
+    return _zero_sum(F.when(_return(), F.abs(F.col("COGS"))))

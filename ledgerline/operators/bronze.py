@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.functions import sqlexpr
 from ledgerline.functions.dates import parse_invoice_date
 from ledgerline.functions.numbers import parse_number, report_round
 from ledgerline.sources.schemas import AMOUNT, BRONZE_LINES, QTY
@@ -15,11 +16,12 @@ def _money(text: str) -> F.Column:
     return report_round(parse_number(text), 2).cast(QTY)
 
 
-def enrich_lines(raw: DataFrame) -> DataFrame:
+def enrich_lines(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Parse landed lines and add Sales, COGS, GrossProfit, IsReturn and GrossMarginPct.
 
     Text keys are copied unchanged. Unreadable numbers and dates become null;
-    no row is dropped and repeated rows stay repeated.
+    no row is dropped and repeated rows stay repeated. ``carry`` names landed
+    columns (such as ``ingested_at``) kept at the end for lineage.
     """
     typed = raw.select(
         "InvoiceNo",
@@ -32,6 +34,7 @@ def enrich_lines(raw: DataFrame) -> DataFrame:
         "Country",
         report_round(parse_number("MarginPct"), 2).alias("MarginPct"),
         _money("UnitCost").alias("UnitCost"),
+        *carry,
     )
     sales = (F.col("Quantity") * F.col("UnitPrice")).cast(AMOUNT)
     cogs = (F.col("Quantity") * F.col("UnitCost")).cast(AMOUNT)
@@ -45,7 +48,7 @@ def enrich_lines(raw: DataFrame) -> DataFrame:
                 F.col("Sales") != 0, F.col("GrossProfit").cast("double") / F.col("Sales").cast("double")
             ),
         }
-    ).select(*BRONZE_LINES.fieldNames())
+    ).select(*BRONZE_LINES.fieldNames(), *carry)
 
 
 def bronze_profile(bronze: DataFrame) -> DataFrame:
@@ -61,3 +64,37 @@ def bronze_profile(bronze: DataFrame) -> DataFrame:
         F.max("InvoiceDate").alias("max_date"),
         F.count_if(F.col("GrossProfit").isNull()).alias("grossprofit_nans"),
     )
+
+
+# Reference SQL (DuckDB) for the bronze lines, over the landed ``retail_lines`` view.
+BRONZE_LINES_SQL = f"""
+SELECT InvoiceNo, StockCode, Description, Quantity, InvoiceDate, UnitPrice, CustomerID, Country, MarginPct, UnitCost,
+       Sales, COGS, CAST(Sales - COGS AS DECIMAL(25,4)) AS GrossProfit,
+       coalesce(Quantity < 0, false) AS IsReturn,
+       CASE WHEN Sales <> 0 THEN CAST(Sales - COGS AS DOUBLE) / CAST(Sales AS DOUBLE) END AS GrossMarginPct
+FROM (
+  SELECT *, CAST(Quantity * UnitPrice AS DECIMAL(25,4)) AS Sales, CAST(Quantity * UnitCost AS DECIMAL(25,4)) AS COGS
+  FROM (
+    SELECT InvoiceNo, StockCode, Description,
+           {sqlexpr.number('Quantity', 'DECIMAL(12,2)')} AS Quantity,
+           {sqlexpr.invoice_date('InvoiceDate')} AS InvoiceDate,
+           CAST({sqlexpr.rnd(sqlexpr.number('UnitPrice'), 2)} AS DECIMAL(12,2)) AS UnitPrice,
+           CustomerID, Country,
+           {sqlexpr.rnd(sqlexpr.number('MarginPct'), 2)} AS MarginPct,
+           CAST({sqlexpr.rnd(sqlexpr.number('UnitCost'), 2)} AS DECIMAL(12,2)) AS UnitCost
+    FROM retail_lines
+  ) typed
+) priced
+"""
+
+BRONZE_PROFILE_SQL = """
+SELECT CAST(count(*) AS BIGINT) AS rows_total,
+       CAST(count_if(InvoiceDate IS NULL) AS BIGINT) AS nulls_InvoiceDate,
+       CAST(count_if(Quantity < 0) AS BIGINT) AS qty_negatives,
+       CAST(count_if(UnitPrice <= 0) AS BIGINT) AS prices_le_0,
+       CAST(count_if(UnitCost < 0) AS BIGINT) AS costs_lt_0,
+       CAST(count_if(CustomerID IS NULL) AS BIGINT) AS nulls_CustomerID,
+       min(InvoiceDate) AS min_date, max(InvoiceDate) AS max_date,
+       CAST(count_if(GrossProfit IS NULL) AS BIGINT) AS grossprofit_nans
+FROM bronze
+"""

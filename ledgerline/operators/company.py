@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import measures as m
+from ledgerline.functions import sqlexpr
 from ledgerline.functions.dates import month_start
 from ledgerline.functions.numbers import growth, ratio, report_round
 
@@ -27,14 +28,9 @@ COMPANY_MONTHLY_COLUMNS = [
 ]
 
 
-def company_monthly_kpis(gold_lines: DataFrame) -> DataFrame:
-    """One row per month: orders, customers, units, GMV, returns, net, cost, margin, growth, AOV.
-
-    Growth compares with the previous month that has lines (the month table
-    is sparse) and is 0 for the first month and after a zero month. The
-    month window is unpartitioned, which is bounded by the number of months.
-    """
-    monthly = (
+def company_month_measures(gold_lines: DataFrame) -> DataFrame:
+    """Unrounded company measures per month (exact decimals); undated lines are left out."""
+    return (
         gold_lines.filter(F.col("YearMonth").isNotNull())
         .groupBy("YearMonth")
         .agg(
@@ -48,12 +44,21 @@ def company_monthly_kpis(gold_lines: DataFrame) -> DataFrame:
             m.gp_net().alias("gp_net"),
         )
     )
+
+
+def company_kpis_from_measures(monthly: DataFrame) -> DataFrame:
+    """Ratios, growth and report rounding over the month measures.
+
+    Growth compares with the previous month that has lines (the month table
+    is sparse) and is 0 for the first month and after a zero month. The
+    month window is unpartitioned, which is bounded by the number of months.
+    """
     previous = F.lag("net_sales").over(Window.orderBy("YearMonth"))
     return monthly.select(
         month_start("YearMonth").alias("period"),
         "YearMonth",
-        "orders",
-        "customers",
+        F.col("orders").cast("bigint").alias("orders"),
+        F.col("customers").cast("bigint").alias("customers"),
         report_round("items_sold", 2).alias("items_sold"),
         report_round("gmv", 2).alias("gmv"),
         report_round("returns_value", 2).alias("returns_value"),
@@ -67,6 +72,11 @@ def company_monthly_kpis(gold_lines: DataFrame) -> DataFrame:
     )
 
 
+def company_monthly_kpis(gold_lines: DataFrame) -> DataFrame:
+    """One row per month: orders, customers, units, GMV, returns, net, cost, margin, growth, AOV."""
+    return company_kpis_from_measures(company_month_measures(gold_lines))
+
+
 def revenue_monthly(gold_lines: DataFrame) -> DataFrame:
     """Monthly gross-to-net statement recomputed from quantity, price and cost.
 
@@ -145,3 +155,69 @@ def executive_summary(company_monthly: DataFrame) -> DataFrame:
         *[report_round(c, 2).alias(c) for c in ("items_sold", "gmv", "returns_value", "net_sales", "cogs_net", "gp_net")],
         report_round(ratio("gp_net", "net_sales"), 4).alias("gross_margin_pct"),
     )
+
+
+# Reference SQL (DuckDB) over the ``gold`` line layer (see ``silver.with_line_layers``).
+_S, _R = "NOT IsReturn", "IsReturn"
+
+COMPANY_MONTHLY_KPIS_SQL = f"""
+WITH a AS (
+  SELECT YearMonth,
+         CAST(count(DISTINCT CASE WHEN {_S} THEN InvoiceNo END) AS BIGINT) AS orders,
+         CAST(count(DISTINCT CASE WHEN {_S} THEN CustomerID END) AS BIGINT) AS customers,
+         {sqlexpr.zsum(f'CASE WHEN {_S} THEN Quantity END')} AS items_sold,
+         {sqlexpr.zsum(f'CASE WHEN {_S} THEN Sales END')} AS gmv,
+         abs({sqlexpr.zsum(f'CASE WHEN {_R} THEN Sales END')}) AS returns_value,
+         {sqlexpr.zsum('Sales')} AS net_sales, {sqlexpr.zsum('COGS')} AS cogs_net, {sqlexpr.zsum('GrossProfit')} AS gp_net
+  FROM gold WHERE YearMonth IS NOT NULL GROUP BY YearMonth),
+w AS (SELECT *, lag(net_sales) OVER (ORDER BY YearMonth) AS prev FROM a)
+SELECT {sqlexpr.month_start('YearMonth')} AS period, YearMonth, orders, customers,
+       {sqlexpr.rnd('items_sold', 2)} AS items_sold, {sqlexpr.rnd('gmv', 2)} AS gmv,
+       {sqlexpr.rnd('returns_value', 2)} AS returns_value,
+       {sqlexpr.rnd(sqlexpr.div('returns_value', 'gmv'), 4)} AS return_rate_value,
+       {sqlexpr.rnd('net_sales', 2)} AS net_sales, {sqlexpr.rnd('cogs_net', 2)} AS cogs_net,
+       {sqlexpr.rnd('gp_net', 2)} AS gp_net,
+       {sqlexpr.rnd(sqlexpr.div('gp_net', 'net_sales'), 4)} AS gross_margin_pct,
+       {sqlexpr.rnd(sqlexpr.growth('net_sales', 'prev'), 4)} AS net_sales_mom,
+       {sqlexpr.rnd(sqlexpr.div('net_sales', 'orders'), 2)} AS aov
+FROM w
+"""
+
+REVENUE_MONTHLY_SQL = f"""
+WITH a AS (
+  SELECT strftime(InvoiceDate, '%Y-%m') AS YearMonth,
+         {sqlexpr.zsum(f'CASE WHEN {_S} THEN Quantity * UnitPrice END')} AS sales_gross,
+         {sqlexpr.zsum(f'CASE WHEN {_R} THEN abs(Quantity * UnitPrice) END')} AS returns_gross,
+         {sqlexpr.zsum(f'CASE WHEN {_S} THEN Quantity * UnitCost END')} AS cogs_sales,
+         {sqlexpr.zsum(f'CASE WHEN {_R} THEN abs(Quantity * UnitCost) END')} AS cogs_returns,
+         CAST(count(DISTINCT CASE WHEN {_S} THEN InvoiceNo END) AS BIGINT) AS orders,
+         CAST(count(DISTINCT CASE WHEN {_R} THEN InvoiceNo END) AS BIGINT) AS credit_notes
+  FROM gold WHERE InvoiceDate IS NOT NULL GROUP BY 1),
+b AS (SELECT *, sales_gross - returns_gross AS net_sales, cogs_sales - cogs_returns AS net_cogs FROM a)
+SELECT {sqlexpr.month_start('YearMonth')} AS period, YearMonth,
+       {sqlexpr.rnd('sales_gross', 2)} AS sales_gross, {sqlexpr.rnd('returns_gross', 2)} AS returns_gross,
+       {sqlexpr.rnd('net_sales', 2)} AS net_sales, {sqlexpr.rnd('cogs_sales', 2)} AS cogs_sales,
+       {sqlexpr.rnd('cogs_returns', 2)} AS cogs_returns, {sqlexpr.rnd('net_cogs', 2)} AS net_cogs,
+       {sqlexpr.rnd('net_sales - net_cogs', 2)} AS gross_profit,
+       {sqlexpr.rnd(sqlexpr.div('net_sales - net_cogs', 'net_sales'), 4)} AS margin_pct,
+       {sqlexpr.rnd(sqlexpr.div('returns_gross', 'sales_gross'), 4)} AS return_rate_pct,
+       orders, credit_notes
+FROM b
+"""
+
+_SUMMED = ("items_sold", "gmv", "returns_value", "net_sales", "cogs_net", "gp_net")
+
+EXECUTIVE_SUMMARY_SQL = sqlexpr.with_ctes(
+    [("company_monthly", COMPANY_MONTHLY_KPIS_SQL)],
+    f"""
+WITH t AS (
+  SELECT min(YearMonth) AS first_period, max(YearMonth) AS last_period, CAST(count(*) AS BIGINT) AS months,
+         CAST(sum(orders) AS BIGINT) AS orders, CAST(sum(customers) AS BIGINT) AS customers,
+         {", ".join(f"sum(CAST({c} AS DECIMAL(30,2))) AS {c}" for c in _SUMMED)}
+  FROM company_monthly)
+SELECT first_period, last_period, months, orders, customers,
+       {", ".join(f"{sqlexpr.rnd(c, 2)} AS {c}" for c in _SUMMED)},
+       {sqlexpr.rnd(sqlexpr.div('gp_net', 'net_sales'), 4)} AS gross_margin_pct
+FROM t
+""",
+)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import measures as m
+from ledgerline.functions import sqlexpr
 from ledgerline.functions.dates import month_start
 from ledgerline.functions.numbers import growth, ratio, report_round
 
@@ -25,17 +26,25 @@ def _country_measures(lines: DataFrame, keys: list[str], buyers_name: str, *extr
     )
 
 
-def country_monthly_kpis(gold_lines: DataFrame) -> DataFrame:
-    """Country x month KPIs with the signed share of the month's net sales and per-country growth."""
-    monthly = _country_measures(gold_lines.filter(F.col("YearMonth").isNotNull()), ["Country", "YearMonth"], "customers")
+def country_month_measures(gold_lines: DataFrame) -> DataFrame:
+    """Unrounded country x month measures (exact decimals) over dated lines."""
+    return _country_measures(gold_lines.filter(F.col("YearMonth").isNotNull()), ["Country", "YearMonth"], "customers")
+
+
+def country_kpis_from_measures(monthly: DataFrame, months: list[str] | None = None) -> DataFrame:
+    """Share of the month, per-country growth, ratios and rounding over the measures.
+
+    With ``months``, only rows of those months are returned; shares and growth
+    still see every row they depend on (the whole month, the previous row).
+    """
     month_total = F.sum("net_sales").over(Window.partitionBy("YearMonth"))
     previous = F.lag("net_sales").over(Window.partitionBy("Country").orderBy("YearMonth"))
-    return monthly.select(
+    kpis = monthly.select(
         month_start("YearMonth").alias("period"),
         "YearMonth",
         "Country",
-        "orders",
-        "customers",
+        F.col("orders").cast("bigint").alias("orders"),
+        F.col("customers").cast("bigint").alias("customers"),
         report_round("items_sold", 2).alias("items_sold"),
         report_round("gmv", 2).alias("gmv"),
         report_round("returns_value", 2).alias("returns_value"),
@@ -50,6 +59,12 @@ def country_monthly_kpis(gold_lines: DataFrame) -> DataFrame:
         report_round(ratio("returns_value", "gmv"), 4).alias("return_rate_value"),
         report_round(ratio("return_units_abs", "items_sold"), 4).alias("return_rate_units"),
     )
+    return kpis if months is None else kpis.filter(F.col("YearMonth").isin(months))
+
+
+def country_monthly_kpis(gold_lines: DataFrame) -> DataFrame:
+    """Country x month KPIs with the signed share of the month's net sales and per-country growth."""
+    return country_kpis_from_measures(country_month_measures(gold_lines))
 
 
 def country_kpis(gold_lines: DataFrame) -> DataFrame:
@@ -85,3 +100,55 @@ def country_kpis(gold_lines: DataFrame) -> DataFrame:
         report_round(ratio("gp_net", "net_sales"), 4).alias("gross_margin_pct"),
         report_round(share, 4).alias("net_sales_share_total"),
     )
+
+
+# Reference SQL (DuckDB) over the ``gold`` line layer.
+_S, _R = "NOT IsReturn", "IsReturn"
+
+
+def _measures_sql(buyers: str) -> str:
+    return f"""
+         CAST(count(DISTINCT CASE WHEN {_S} THEN InvoiceNo END) AS BIGINT) AS orders,
+         CAST(count(DISTINCT CASE WHEN {_S} THEN CustomerID END) AS BIGINT) AS {buyers},
+         {sqlexpr.zsum(f'CASE WHEN {_S} THEN Quantity END')} AS items_sold,
+         {sqlexpr.zsum(f'CASE WHEN {_S} THEN Sales END')} AS gmv,
+         abs({sqlexpr.zsum(f'CASE WHEN {_R} THEN Sales END')}) AS returns_value,
+         abs({sqlexpr.zsum(f'CASE WHEN {_R} THEN Quantity END')}) AS return_units_abs,
+         {sqlexpr.zsum('Sales')} AS net_sales, {sqlexpr.zsum('COGS')} AS cogs_net, {sqlexpr.zsum('GrossProfit')} AS gp_net"""
+
+
+COUNTRY_MONTHLY_KPIS_SQL = f"""
+WITH a AS (
+  SELECT Country, YearMonth, {_measures_sql('customers')}
+  FROM gold WHERE YearMonth IS NOT NULL GROUP BY Country, YearMonth),
+w AS (SELECT *, sum(net_sales) OVER (PARTITION BY YearMonth) AS month_total,
+             lag(net_sales) OVER (PARTITION BY Country ORDER BY YearMonth) AS prev FROM a)
+SELECT {sqlexpr.month_start('YearMonth')} AS period, YearMonth, Country, orders, customers,
+       {sqlexpr.rnd('items_sold', 2)} AS items_sold, {sqlexpr.rnd('gmv', 2)} AS gmv,
+       {sqlexpr.rnd('returns_value', 2)} AS returns_value, {sqlexpr.rnd('return_units_abs', 2)} AS return_units_abs,
+       {sqlexpr.rnd('net_sales', 2)} AS net_sales, {sqlexpr.rnd('cogs_net', 2)} AS cogs_net,
+       {sqlexpr.rnd('gp_net', 2)} AS gp_net,
+       {sqlexpr.rnd(sqlexpr.div('gp_net', 'net_sales'), 4)} AS gross_margin_pct,
+       {sqlexpr.rnd(sqlexpr.div('net_sales', 'month_total'), 4)} AS net_sales_share,
+       {sqlexpr.rnd(sqlexpr.growth('net_sales', 'prev'), 4)} AS net_sales_mom,
+       {sqlexpr.rnd(sqlexpr.div('net_sales', 'orders'), 2)} AS aov,
+       {sqlexpr.rnd(sqlexpr.div('returns_value', 'gmv'), 4)} AS return_rate_value,
+       {sqlexpr.rnd(sqlexpr.div('return_units_abs', 'items_sold'), 4)} AS return_rate_units
+FROM w
+"""
+
+COUNTRY_KPIS_SQL = f"""
+WITH a AS (
+  SELECT Country, min(YearMonth) AS first_period, max(YearMonth) AS last_period, {_measures_sql('buyers')}
+  FROM gold GROUP BY Country),
+w AS (SELECT *, greatest(net_sales, 0) AS pos, sum(greatest(net_sales, 0)) OVER () AS total FROM a)
+SELECT Country, first_period, last_period, orders, buyers,
+       {sqlexpr.rnd('items_sold', 2)} AS items_sold, {sqlexpr.rnd('return_units_abs', 2)} AS return_units_abs,
+       {sqlexpr.rnd('gmv', 2)} AS gmv, {sqlexpr.rnd('returns_value', 2)} AS returns_value,
+       {sqlexpr.rnd('net_sales', 2)} AS net_sales, {sqlexpr.rnd('cogs_net', 2)} AS cogs_net,
+       {sqlexpr.rnd('gp_net', 2)} AS gp_net,
+       {sqlexpr.rnd(sqlexpr.div('gp_net', 'net_sales'), 4)} AS gross_margin_pct,
+       {sqlexpr.rnd('CAST(pos AS DOUBLE) / CAST(CASE WHEN total = 0 THEN 1 ELSE total END AS DOUBLE)', 4)}
+         AS net_sales_share_total
+FROM w
+"""

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import measures as m
+from ledgerline.functions import sqlexpr
 from ledgerline.functions.dates import month_from_text, month_label, month_start
 from ledgerline.functions.numbers import growth, ratio, report_round
 from ledgerline.functions.text import strip_ws
@@ -312,3 +313,174 @@ def customer_retention_from_feeds(monthly_feed: DataFrame) -> DataFrame:
 
 def customer_monthly_kpis_from_feeds(monthly_feed: DataFrame) -> DataFrame:
     return customer_monthly_kpis(monthly_from_feed(monthly_feed).select(*MONTHLY_BASE_COLUMNS))
+
+
+# Reference SQL (DuckDB). The customer queries are written against named
+# inputs so the same text serves the line-derived and the CRM-feed variants.
+_S, _R = "NOT IsReturn", "IsReturn"
+
+
+def _band_sql(days: str) -> str:
+    return (
+        f"CASE WHEN {days} IS NULL THEN NULL WHEN {days} <= 30 THEN 'Low' WHEN {days} <= 90 THEN 'Medium' "
+        f"WHEN {days} <= 180 THEN 'High' ELSE 'Very High' END"
+    )
+
+
+CUSTOMER_MONTHLY_BASE_SQL = f"""
+SELECT CustomerID, YearMonth,
+       CAST({sqlexpr.zsum('Sales')} AS DOUBLE) AS net_sales, CAST({sqlexpr.zsum('COGS')} AS DOUBLE) AS cogs_net,
+       CAST({sqlexpr.zsum('GrossProfit')} AS DOUBLE) AS gp_net,
+       CAST(count(DISTINCT CASE WHEN {_S} THEN InvoiceNo END) AS BIGINT) AS orders,
+       CAST({sqlexpr.zsum(f'CASE WHEN {_S} THEN Quantity END')} AS DOUBLE) AS items_sold,
+       CAST({sqlexpr.zsum(f'CASE WHEN {_S} THEN Sales END')} AS DOUBLE) AS gmv,
+       CAST(abs({sqlexpr.zsum(f'CASE WHEN {_R} THEN Sales END')}) AS DOUBLE) AS returns_value
+FROM gold WHERE YearMonth IS NOT NULL GROUP BY CustomerID, YearMonth
+"""
+
+CUSTOMER_SNAPSHOT_SQL = f"""
+WITH a AS (
+  SELECT CustomerID, {sqlexpr.zsum('Sales')} AS net_sales, {sqlexpr.zsum('COGS')} AS cogs_net,
+         {sqlexpr.zsum('GrossProfit')} AS gross_profit_net,
+         min(CASE WHEN {_S} THEN InvoiceDate END) AS first_purchase,
+         max(CASE WHEN {_S} THEN InvoiceDate END) AS last_purchase,
+         CAST(count(DISTINCT CASE WHEN {_S} THEN InvoiceNo END) AS BIGINT) AS orders,
+         {sqlexpr.zsum(f'CASE WHEN {_S} THEN Quantity END')} AS items_sold,
+         {sqlexpr.zsum(f'CASE WHEN {_S} THEN Sales END')} AS gmv,
+         abs({sqlexpr.zsum(f'CASE WHEN {_R} THEN Sales END')}) AS returns_value
+  FROM gold GROUP BY CustomerID),
+b AS (SELECT *, CAST(date_diff('day', last_purchase, (SELECT max(InvoiceDate) FROM gold WHERE {_S})) AS BIGINT)
+             AS recency_days FROM a)
+SELECT CustomerID, CAST(net_sales AS DOUBLE) AS net_sales, CAST(cogs_net AS DOUBLE) AS cogs_net,
+       CAST(gross_profit_net AS DOUBLE) AS gross_profit_net, first_purchase, last_purchase, orders,
+       CAST(items_sold AS DOUBLE) AS items_sold, CAST(gmv AS DOUBLE) AS gmv, CAST(returns_value AS DOUBLE) AS returns_value,
+       recency_days, {_band_sql('recency_days')} AS recency_bucket,
+       CAST(orders AS DOUBLE) AS frequency, CAST(net_sales AS DOUBLE) AS monetary,
+       {sqlexpr.div('net_sales', 'orders')} AS aov, {sqlexpr.div('gross_profit_net', 'net_sales')} AS gross_margin_pct
+FROM b
+"""
+
+
+def customer_monthly_kpis_sql(base: str) -> str:
+    return f"""
+WITH w AS (SELECT *, lag(net_sales) OVER (PARTITION BY CustomerID ORDER BY YearMonth) AS prev FROM {base})
+SELECT CustomerID AS customer_id, {sqlexpr.month_start('YearMonth')} AS period, YearMonth, orders,
+       {", ".join(f"{sqlexpr.rnd(c, 2)} AS {c}" for c in ("items_sold", "gmv", "returns_value", "net_sales", "cogs_net", "gp_net"))},
+       {sqlexpr.rnd(sqlexpr.div('net_sales', 'orders'), 2)} AS aov,
+       {sqlexpr.rnd(sqlexpr.div('gp_net', 'net_sales'), 4)} AS gross_margin_pct,
+       {sqlexpr.rnd(f"CASE WHEN CustomerID IS NOT NULL THEN {sqlexpr.growth('net_sales', 'prev', 'NULL')} END", 4)}
+         AS net_sales_mom
+FROM w
+"""
+
+
+def _score_sql(rank: str) -> str:
+    return f"CAST(CASE WHEN n <= 1 THEN 1 ELSE greatest(1, (5 * {rank} + n - 2) // (n - 1)) END AS INTEGER)"
+
+
+def rfm_scores_sql(snapshot: str) -> str:
+    """Scores by rank: ``rank() - 1`` is the number of rows with a strictly smaller value."""
+    return f"""
+WITH v AS (SELECT *, coalesce(-CAST(recency_days AS DOUBLE), CAST('-inf' AS DOUBLE)) AS rv,
+                  coalesce(CAST(frequency AS DOUBLE), 0.0) AS fv, coalesce(CAST(monetary AS DOUBLE), 0.0) AS mv,
+                  count(*) OVER () AS n FROM {snapshot}),
+r AS (SELECT *, rank() OVER (ORDER BY rv) - 1 AS rr, rank() OVER (ORDER BY fv) - 1 AS rf,
+             rank() OVER (ORDER BY mv) - 1 AS rm FROM v),
+s AS (SELECT *, {_score_sql('rr')} AS R_score, {_score_sql('rf')} AS F_score, {_score_sql('rm')} AS M_score FROM r)
+SELECT * EXCLUDE (rv, fv, mv, n, rr, rf, rm), CAST(R_score * 100 + F_score * 10 + M_score AS INTEGER) AS RFM_score
+FROM s
+"""
+
+
+def customer_clv_sql(base: str, horizon: int = 12) -> str:
+    return f"""
+WITH t AS (SELECT *, row_number() OVER (PARTITION BY CustomerID ORDER BY YearMonth DESC) AS rn
+           FROM {base} WHERE CustomerID IS NOT NULL),
+a AS (SELECT CustomerID, CAST(sum(CAST(net_sales AS DECIMAL(38,10))) AS DOUBLE) / CAST(count(*) AS DOUBLE)
+             AS clv_monthly_avg FROM t WHERE rn <= 3 GROUP BY CustomerID)
+SELECT CustomerID, clv_monthly_avg, greatest(clv_monthly_avg, 0.0) * {float(horizon)} AS clv_12m_est FROM a
+"""
+
+
+def customer_kpis_sql(snapshot: str, base: str) -> str:
+    return sqlexpr.with_ctes(
+        [("scored", rfm_scores_sql(snapshot)), ("clv", customer_clv_sql(base))],
+        f"""
+SELECT s.CustomerID, first_purchase, last_purchase, recency_days, recency_bucket, {_band_sql('recency_days')} AS churn_risk,
+       gmv, returns_value, net_sales, cogs_net, gross_profit_net, orders, items_sold, aov, frequency, monetary,
+       gross_margin_pct, R_score, F_score, M_score, RFM_score, clv.clv_monthly_avg, clv.clv_12m_est
+FROM scored s LEFT JOIN clv ON s.CustomerID = clv.CustomerID
+""",
+    )
+
+
+def retention_sql(base: str) -> str:
+    """Retention by set definitions: membership of the previous and of any earlier active month."""
+    return f"""
+WITH a AS (SELECT DISTINCT CustomerID, {sqlexpr.month_start('YearMonth')} AS period FROM {base}
+           WHERE CustomerID IS NOT NULL),
+m AS (SELECT period, row_number() OVER (ORDER BY period) AS i FROM (SELECT DISTINCT period FROM a)),
+ai AS (SELECT a.CustomerID, m.i, m.period FROM a JOIN m USING (period)),
+f AS (SELECT x.period, x.i,
+             EXISTS (SELECT 1 FROM ai y WHERE y.CustomerID = x.CustomerID AND y.i = x.i - 1) AS in_prev,
+             EXISTS (SELECT 1 FROM ai y WHERE y.CustomerID = x.CustomerID AND y.i < x.i) AS seen
+      FROM ai x),
+p AS (SELECT period, i, count(*) AS active, count_if(NOT seen) AS new, count_if(in_prev) AS retained,
+             count_if(seen AND NOT in_prev) AS reactivated FROM f GROUP BY period, i),
+c AS (SELECT y.i + 1 AS i, count(*) AS churned FROM ai y
+      WHERE NOT EXISTS (SELECT 1 FROM ai z WHERE z.CustomerID = y.CustomerID AND z.i = y.i + 1) GROUP BY y.i + 1)
+SELECT period, CAST(active AS BIGINT) AS active_customers, CAST(new AS BIGINT) AS new_customers,
+       CAST(retained AS BIGINT) AS retained, CAST(reactivated AS BIGINT) AS reactivated,
+       CAST(coalesce(c.churned, 0) AS BIGINT) AS churned
+FROM p LEFT JOIN c USING (i)
+"""
+
+
+SNAPSHOT_FROM_FEED_SQL = f"""
+SELECT DISTINCT {sqlexpr.strip('CustomerID')} AS CustomerID, net_sales, cogs_net, gross_profit_net,
+       CAST(first_purchase AS DATE) AS first_purchase, CAST(last_purchase AS DATE) AS last_purchase, orders,
+       items_sold, gmv, returns_value, recency_days, frequency, monetary,
+       CAST(NULL AS DOUBLE) AS aov, CAST(NULL AS DOUBLE) AS gross_margin_pct, CAST(NULL AS VARCHAR) AS recency_bucket
+FROM customers_snapshot
+"""
+
+MONTHLY_FROM_FEED_SQL = f"""
+SELECT CustomerID, strftime({sqlexpr.month_from_text('YearMonth')}, '%Y-%m') AS YearMonth, net_sales, cogs_net, gp_net,
+       orders, items_sold, gmv, returns_value, last_purchase
+FROM (SELECT DISTINCT {sqlexpr.strip('CustomerID')} AS CustomerID, YearMonth, net_sales, cogs_net, gp_net, orders,
+             items_sold, gmv, returns_value, last_purchase FROM customers_monthly)
+WHERE {sqlexpr.month_from_text('YearMonth')} IS NOT NULL
+"""
+
+_LINE_INPUTS = [("snapshot", CUSTOMER_SNAPSHOT_SQL), ("base", CUSTOMER_MONTHLY_BASE_SQL)]
+_FEED_INPUTS = [("snapshot", SNAPSHOT_FROM_FEED_SQL), ("base", MONTHLY_FROM_FEED_SQL)]
+
+CUSTOMER_MONTHLY_KPIS_SQL = sqlexpr.with_ctes(_LINE_INPUTS, customer_monthly_kpis_sql("base"))
+RFM_SCORES_SQL = sqlexpr.with_ctes(
+    _LINE_INPUTS,
+    "SELECT CustomerID, recency_days, frequency, monetary, R_score, F_score, M_score, RFM_score FROM ("
+    + rfm_scores_sql("snapshot")
+    + ")",
+)
+RFM_SEGMENTS_SQL = sqlexpr.with_ctes(
+    [("scores", RFM_SCORES_SQL)],
+    """
+SELECT CustomerID, R_score, F_score, M_score,
+       CASE WHEN R_score >= 4 AND F_score >= 4 AND M_score >= 4 THEN 'Champions'
+            WHEN R_score >= 4 AND F_score >= 3 THEN 'Loyal'
+            WHEN R_score >= 3 AND M_score >= 4 THEN 'Big Spenders'
+            WHEN R_score <= 2 AND F_score <= 2 THEN 'At Risk'
+            WHEN R_score >= 4 AND F_score <= 2 THEN 'Potential Loyalist'
+            ELSE 'Regular' END AS segment
+FROM scores
+""",
+)
+CUSTOMER_CLV_SQL = sqlexpr.with_ctes(_LINE_INPUTS, customer_clv_sql("base"))
+CHURN_RISK_SQL = sqlexpr.with_ctes(
+    _LINE_INPUTS, f"SELECT CustomerID, recency_days, {_band_sql('recency_days')} AS churn_risk FROM snapshot"
+)
+CUSTOMER_KPIS_SQL = sqlexpr.with_ctes(_LINE_INPUTS, customer_kpis_sql("snapshot", "base"))
+CUSTOMER_RETENTION_MONTHLY_SQL = sqlexpr.with_ctes(_LINE_INPUTS, retention_sql("base"))
+CUSTOMER_KPIS_FROM_FEEDS_SQL = sqlexpr.with_ctes(_FEED_INPUTS, customer_kpis_sql("snapshot", "base"))
+CUSTOMER_RETENTION_FROM_FEEDS_SQL = sqlexpr.with_ctes(_FEED_INPUTS, retention_sql("base"))
+CUSTOMER_MONTHLY_KPIS_FROM_FEEDS_SQL = sqlexpr.with_ctes(_FEED_INPUTS, customer_monthly_kpis_sql("base"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import measures as m
+from ledgerline.functions import sqlexpr
 from ledgerline.functions.dates import month_start
 from ledgerline.functions.numbers import growth, ratio, report_round
 from ledgerline.operators.ranking import running_total
@@ -119,3 +120,64 @@ def product_abc(
         F.when(share <= a_share, "A").when(share <= b_share, "B").otherwise("C").alias("ABC"),
         share.alias("cum_share_net_sales"),
     )
+
+
+# Reference SQL (DuckDB) over the ``gold`` and ``labels`` layers.
+_S, _R = "NOT IsReturn", "IsReturn"
+_PRODUCT_MEASURES_SQL = f"""
+         {sqlexpr.zsum(f'CASE WHEN {_S} THEN Quantity END')} AS units_sold,
+         {sqlexpr.zsum(f'CASE WHEN {_S} THEN Sales END')} AS gmv,
+         abs({sqlexpr.zsum(f'CASE WHEN {_R} THEN Sales END')}) AS returns_value,
+         abs({sqlexpr.zsum(f'CASE WHEN {_R} THEN Quantity END')}) AS return_units_abs,
+         {sqlexpr.zsum('Sales')} AS net_sales, {sqlexpr.zsum('COGS')} AS cogs_net, {sqlexpr.zsum('GrossProfit')} AS gp_net,
+         CAST(count(DISTINCT CASE WHEN {_S} THEN InvoiceNo END) AS BIGINT) AS orders,
+         CAST(count(DISTINCT CASE WHEN {_S} THEN CustomerID END) AS BIGINT) AS buyers"""
+
+PRODUCT_MONTHLY_KPIS_SQL = f"""
+WITH a AS (
+  SELECT StockCode, YearMonth, {_PRODUCT_MEASURES_SQL}
+  FROM gold WHERE YearMonth IS NOT NULL GROUP BY StockCode, YearMonth),
+w AS (SELECT a.*, l.description_mode, lag(net_sales) OVER (PARTITION BY a.StockCode ORDER BY YearMonth) AS prev
+      FROM a LEFT JOIN labels l ON a.StockCode = l.StockCode)
+SELECT {sqlexpr.month_start('YearMonth')} AS period, YearMonth, StockCode, description_mode,
+       {sqlexpr.rnd('units_sold', 2)} AS units_sold, {sqlexpr.rnd('gmv', 2)} AS gmv,
+       {sqlexpr.rnd('returns_value', 2)} AS returns_value, {sqlexpr.rnd('return_units_abs', 2)} AS return_units_abs,
+       {sqlexpr.rnd('net_sales', 2)} AS net_sales, {sqlexpr.rnd('cogs_net', 2)} AS cogs_net,
+       {sqlexpr.rnd('gp_net', 2)} AS gp_net, orders, buyers,
+       {sqlexpr.rnd(sqlexpr.div('net_sales', 'orders'), 2)} AS aov,
+       {sqlexpr.rnd(sqlexpr.div('gp_net', 'net_sales'), 4)} AS gross_margin_pct,
+       {sqlexpr.rnd(sqlexpr.div('return_units_abs', 'units_sold'), 4)} AS return_rate_units,
+       {sqlexpr.rnd(sqlexpr.div('returns_value', 'gmv'), 4)} AS return_rate_value,
+       {sqlexpr.rnd(sqlexpr.growth('net_sales', 'prev'), 4)} AS net_sales_mom
+FROM w
+"""
+
+PRODUCT_KPIS_SQL = f"""
+WITH a AS (
+  SELECT StockCode, min(YearMonth) AS first_period, max(YearMonth) AS last_period, {_PRODUCT_MEASURES_SQL}
+  FROM gold GROUP BY StockCode)
+SELECT a.StockCode, l.description_mode, first_period, last_period, orders, buyers,
+       {sqlexpr.rnd('units_sold', 2)} AS units_sold, {sqlexpr.rnd('return_units_abs', 2)} AS return_units_abs,
+       {sqlexpr.rnd('gmv', 2)} AS gmv, {sqlexpr.rnd('returns_value', 2)} AS returns_value,
+       {sqlexpr.rnd('net_sales', 2)} AS net_sales, {sqlexpr.rnd('cogs_net', 2)} AS cogs_net,
+       {sqlexpr.rnd('gp_net', 2)} AS gp_net,
+       {sqlexpr.rnd(sqlexpr.div('gp_net', 'net_sales'), 4)} AS gross_margin_pct,
+       {sqlexpr.rnd(sqlexpr.div('return_units_abs', 'units_sold'), 4)} AS return_rate_units,
+       {sqlexpr.rnd(sqlexpr.div('returns_value', 'gmv'), 4)} AS return_rate_value
+FROM a LEFT JOIN labels l ON a.StockCode = l.StockCode
+"""
+
+PRODUCT_ABC_SQL = sqlexpr.with_ctes(
+    [("product_kpis", PRODUCT_KPIS_SQL)],
+    """
+WITH b AS (SELECT StockCode, CAST(net_sales AS DECIMAL(30,2)) AS net,
+                  greatest(CAST(net_sales AS DECIMAL(30,2)), 0) AS pos FROM product_kpis),
+c AS (SELECT StockCode,
+             sum(pos) OVER (ORDER BY net DESC, StockCode ASC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum,
+             sum(pos) OVER () AS total FROM b),
+d AS (SELECT StockCode, CAST(cum AS DOUBLE) / CAST(CASE WHEN total = 0 THEN 1 ELSE total END AS DOUBLE) AS share FROM c)
+SELECT StockCode, CASE WHEN share <= 0.80 THEN 'A' WHEN share <= 0.95 THEN 'B' ELSE 'C' END AS ABC,
+       share AS cum_share_net_sales
+FROM d
+""",
+)

@@ -8,7 +8,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerline.functions import sqlexpr
 from ledgerline.functions.numbers import report_round
+from ledgerline.operators.company import COMPANY_MONTHLY_KPIS_SQL, REVENUE_MONTHLY_SQL
+from ledgerline.operators.countries import COUNTRY_MONTHLY_KPIS_SQL
+from ledgerline.operators.customers import (
+    CUSTOMER_MONTHLY_BASE_SQL,
+    CUSTOMER_MONTHLY_KPIS_SQL,
+    CUSTOMER_RETENTION_MONTHLY_SQL,
+)
+from ledgerline.operators.products import PRODUCT_MONTHLY_KPIS_SQL
 from ledgerline.operators.ranking import exact_quantiles
 
 # The silver line contract: column -> (accepted Spark types, nullable).
@@ -282,3 +291,111 @@ def bronze_describe(bronze: DataFrame, approx_accuracy: int | None = None, bucke
         "count",
         *[report_round(c, 2).alias(c) for c in ("mean", "std", "min", "p25", "p50", "p75", "max")],
     )
+
+
+# Reference SQL (DuckDB) over the line layers (see ``silver.with_line_layers``).
+def _violations_sql(source: str, spec: list[tuple[str, str]], table: str | None = None) -> str:
+    """Failing (column, rule) rows of ``source``; ``spec`` lists (column, rule)."""
+    test = {"not_null": "{c} IS NULL", "ge_0": "{c} IS NULL OR {c} < 0"}
+    head = f"'{table}' AS table_name, " if table else ""
+    parts = [
+        f"SELECT {head}'{c}' AS \"column\", '{r}' AS rule, CAST(count_if({test[r].format(c=c)}) AS BIGINT) AS failures "
+        f"FROM {source}"
+        for c, r in spec
+    ]
+    return "SELECT * FROM (\n" + "\nUNION ALL\n".join(parts) + "\n) WHERE failures > 0"
+
+
+CONTRACT_VIOLATIONS_SQL = _violations_sql(
+    "gold", [(c, "not_null") for c, (_, nullable) in LINE_CONTRACT.items() if not nullable]
+)
+
+_GOLD_SOURCES = {
+    "company_monthly_kpis": COMPANY_MONTHLY_KPIS_SQL,
+    "country_monthly_kpis": COUNTRY_MONTHLY_KPIS_SQL,
+    "product_monthly_kpis": PRODUCT_MONTHLY_KPIS_SQL,
+    "customer_monthly_kpis": CUSTOMER_MONTHLY_KPIS_SQL,
+}
+GOLD_CONTRACT_VIOLATIONS_SQL = sqlexpr.with_ctes(
+    [(f"t_{name}", sql) for name, sql in _GOLD_SOURCES.items()],
+    "\nUNION ALL\n".join(
+        f"SELECT * FROM ({_violations_sql(f't_{name}', [(c, rules[0]) for c, _, rules in GOLD_CONTRACTS[name]], name)})"
+        for name in _GOLD_SOURCES
+    ),
+)
+
+_EXACT_MONTH_SUM = sqlexpr.rnd("sum(CAST(net_sales AS DECIMAL(38,4)))", 2)
+_GAP = sqlexpr.rnd("abs(company_net_sales - country_net_sales)", 2)
+
+RECONCILE_COUNTRY_COMPANY_SQL = sqlexpr.with_ctes(
+    [("company", COMPANY_MONTHLY_KPIS_SQL), ("country", COUNTRY_MONTHLY_KPIS_SQL)],
+    f"""
+WITH k AS (SELECT YearMonth, {_EXACT_MONTH_SUM} AS country_net_sales FROM country GROUP BY YearMonth),
+j AS (SELECT coalesce(c.YearMonth, k.YearMonth) AS YearMonth, c.net_sales AS company_net_sales, k.country_net_sales
+      FROM company c FULL OUTER JOIN k ON c.YearMonth = k.YearMonth)
+SELECT YearMonth, company_net_sales, country_net_sales, {_GAP} AS gap, coalesce({_GAP} > 1.0, true) AS mismatch
+FROM j
+""",
+)
+
+TOP_RETURNS_SQL = sqlexpr.with_ctes(
+    [("country", COUNTRY_MONTHLY_KPIS_SQL)],
+    """
+SELECT CAST(row_number() OVER (ORDER BY returns_value DESC, Country ASC, YearMonth ASC) AS BIGINT) AS rank,
+       Country, YearMonth, returns_value
+FROM country ORDER BY returns_value DESC, Country ASC, YearMonth ASC LIMIT 5
+""",
+)
+
+_SPREAD = sqlexpr.rnd("spread", 2)
+KPI_CONSISTENCY_CHECK_SQL = sqlexpr.with_ctes(
+    [
+        ("company", COMPANY_MONTHLY_KPIS_SQL),
+        ("revenue", REVENUE_MONTHLY_SQL),
+        ("country", COUNTRY_MONTHLY_KPIS_SQL),
+        ("base", CUSTOMER_MONTHLY_BASE_SQL),
+    ],
+    f"""
+WITH months AS (SELECT YearMonth FROM company UNION SELECT YearMonth FROM revenue
+                UNION SELECT YearMonth FROM country UNION SELECT YearMonth FROM base),
+k AS (SELECT YearMonth, {_EXACT_MONTH_SUM} AS countries FROM country GROUP BY 1),
+u AS (SELECT YearMonth, {_EXACT_MONTH_SUM} AS customers FROM base GROUP BY 1),
+j AS (SELECT m.YearMonth, c.net_sales AS company, r.net_sales AS revenue, k.countries, u.customers
+      FROM months m LEFT JOIN company c USING (YearMonth) LEFT JOIN revenue r USING (YearMonth)
+      LEFT JOIN k USING (YearMonth) LEFT JOIN u USING (YearMonth)),
+g AS (SELECT *, CAST(company IS NOT NULL AS INT) + CAST(revenue IS NOT NULL AS INT)
+                + CAST(countries IS NOT NULL AS INT) + CAST(customers IS NOT NULL AS INT) AS present,
+             greatest(company, revenue, countries, customers) - least(company, revenue, countries, customers) AS spread
+      FROM j),
+h AS (SELECT *, CASE WHEN present >= 2 THEN {_SPREAD} ELSE 0.0 END AS max_gap FROM g)
+SELECT YearMonth, company, revenue, countries, customers, max_gap, present = 4 AND max_gap <= 1.0 AS consistent
+FROM h
+""",
+)
+
+RETENTION_IDENTITY_CHECK_SQL = sqlexpr.with_ctes(
+    [("retention", CUSTOMER_RETENTION_MONTHLY_SQL)],
+    """
+SELECT period, active_customers, CAST(new_customers + retained + reactivated AS BIGINT) AS inflow,
+       new_customers + retained + reactivated = active_customers AS balanced,
+       churned = coalesce(lag(active_customers) OVER (ORDER BY period) - retained, 0) AS churn_balanced
+FROM retention
+""",
+)
+
+
+def _describe_sql(m: str) -> str:
+    stats = {
+        "mean": f"avg(CAST({m} AS DOUBLE))",
+        "std": f"stddev_samp(CAST({m} AS DOUBLE))",
+        "min": f"min({m})",
+        "p25": f"quantile_cont(CAST({m} AS DOUBLE), 0.25)",
+        "p50": f"quantile_cont(CAST({m} AS DOUBLE), 0.5)",
+        "p75": f"quantile_cont(CAST({m} AS DOUBLE), 0.75)",
+        "max": f"max({m})",
+    }
+    cols = ", ".join(f"{sqlexpr.rnd(e, 2)} AS {k}" for k, e in stats.items())
+    return f"SELECT '{m}' AS measure, CAST(count({m}) AS BIGINT) AS count, {cols} FROM bronze"
+
+
+BRONZE_DESCRIBE_SQL = "\nUNION ALL\n".join(_describe_sql(m) for m in DESCRIBE_MEASURES)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions import measures as m
+from ledgerline.functions import sqlexpr
 from ledgerline.functions.dates import month_start
 from ledgerline.functions.numbers import ratio, report_round
 
@@ -102,9 +103,9 @@ def returns_by_country(gold_lines: DataFrame) -> DataFrame:
     )
 
 
-def returns_monthly(gold_lines: DataFrame) -> DataFrame:
-    """Returns against sales per month; a return belongs to its own month."""
-    per_month = gold_lines.filter(F.col("YearMonth").isNotNull()).groupBy("YearMonth").agg(
+def returns_month_measures(gold_lines: DataFrame) -> DataFrame:
+    """Unrounded sale and return measures per month (exact decimals)."""
+    return gold_lines.filter(F.col("YearMonth").isNotNull()).groupBy("YearMonth").agg(
         m.items_sold().alias("units_sold"),
         m.gmv().alias("gmv"),
         m.orders().alias("orders"),
@@ -113,15 +114,87 @@ def returns_monthly(gold_lines: DataFrame) -> DataFrame:
         m.returns_cogs().alias("returns_cogs"),
         m.credit_notes().alias("credit_notes"),
     )
+
+
+def returns_monthly_from_measures(per_month: DataFrame) -> DataFrame:
     return per_month.select(
         "YearMonth",
         F.col("units_sold").cast("double").alias("units_sold"),
         report_round("gmv", 2).alias("gmv"),
-        "orders",
+        F.col("orders").cast("bigint").alias("orders"),
         F.col("return_units_abs").cast("double").alias("return_units_abs"),
         report_round("returns_value", 2).alias("returns_value"),
         report_round("returns_cogs", 2).alias("returns_cogs"),
-        "credit_notes",
+        F.col("credit_notes").cast("bigint").alias("credit_notes"),
         month_start("YearMonth").alias("period"),
         *_rates(),
     )
+
+
+def returns_monthly(gold_lines: DataFrame) -> DataFrame:
+    """Returns against sales per month; a return belongs to its own month."""
+    return returns_monthly_from_measures(returns_month_measures(gold_lines))
+
+
+# Reference SQL (DuckDB) over the ``gold`` line layer.
+_S, _R = "NOT IsReturn", "IsReturn"
+_RETURN_SUMS_SQL = f"""
+         {sqlexpr.zsum(f'CASE WHEN {_R} THEN abs(Quantity) END')} AS return_units_abs,
+         {sqlexpr.zsum(f'CASE WHEN {_R} THEN abs(Sales) END')} AS returns_value,
+         {sqlexpr.zsum(f'CASE WHEN {_R} THEN abs(COGS) END')} AS returns_cogs"""
+_SALE_SUMS_SQL = f"""
+         {sqlexpr.zsum(f'CASE WHEN {_S} THEN Quantity END')} AS units_sold,
+         {sqlexpr.zsum(f'CASE WHEN {_S} THEN Sales END')} AS gmv"""
+_RATES_SQL = f"""
+       {sqlexpr.rnd(sqlexpr.div('return_units_abs', 'units_sold'), 4)} AS return_rate_units,
+       {sqlexpr.rnd(sqlexpr.div('returns_value', 'gmv'), 4)} AS return_rate_value"""
+_ORDERS_SQL = f"CAST(count(DISTINCT CASE WHEN {_S} THEN InvoiceNo END) AS BIGINT)"
+_NOTES_SQL = f"CAST(count(DISTINCT CASE WHEN {_R} THEN InvoiceNo END) AS BIGINT)"
+
+RETURNS_INVOICES_SQL = f"""
+SELECT InvoiceNo, min(InvoiceDate) AS InvoiceDate, min(CustomerID) AS CustomerID, min(Country) AS Country,
+       CAST(count(DISTINCT StockCode) AS BIGINT) AS items_distinct,
+       CAST({sqlexpr.zsum('abs(Quantity)')} AS DOUBLE) AS return_units_abs,
+       CAST({sqlexpr.zsum('abs(Sales)')} AS DOUBLE) AS returns_value,
+       CAST({sqlexpr.zsum('abs(COGS)')} AS DOUBLE) AS returns_cogs,
+       CAST(date_trunc('month', min(InvoiceDate)) AS DATE) AS period
+FROM gold WHERE IsReturn AND InvoiceNo IS NOT NULL GROUP BY InvoiceNo
+"""
+
+RETURNS_BY_PRODUCT_SQL = f"""
+WITH a AS (
+  SELECT StockCode, {_SALE_SUMS_SQL}, {_RETURN_SUMS_SQL},
+         min(CASE WHEN {_R} THEN InvoiceDate END) AS first_return,
+         max(CASE WHEN {_R} THEN InvoiceDate END) AS last_return
+  FROM gold WHERE StockCode IS NOT NULL GROUP BY StockCode),
+d AS (SELECT StockCode, first(Description ORDER BY cnt DESC, Description ASC) AS Description
+      FROM (SELECT StockCode, Description, count(*) AS cnt FROM gold WHERE Description IS NOT NULL
+            GROUP BY StockCode, Description) GROUP BY StockCode)
+SELECT a.StockCode, CAST(units_sold AS DOUBLE) AS units_sold, {sqlexpr.rnd('gmv', 2)} AS gmv,
+       CAST(return_units_abs AS DOUBLE) AS return_units_abs, {sqlexpr.rnd('returns_value', 2)} AS returns_value,
+       {sqlexpr.rnd('returns_cogs', 2)} AS returns_cogs, first_return, last_return, d.Description, {_RATES_SQL}
+FROM a LEFT JOIN d ON a.StockCode = d.StockCode
+"""
+
+RETURNS_BY_COUNTRY_SQL = f"""
+WITH a AS (
+  SELECT Country, {_SALE_SUMS_SQL}, {_ORDERS_SQL} AS orders,
+         CAST(count(DISTINCT CASE WHEN {_S} THEN CustomerID END) AS BIGINT) AS buyers,
+         {_RETURN_SUMS_SQL}, {_NOTES_SQL} AS credit_notes
+  FROM gold WHERE Country IS NOT NULL GROUP BY Country)
+SELECT Country, CAST(units_sold AS DOUBLE) AS units_sold, {sqlexpr.rnd('gmv', 2)} AS gmv, orders, buyers,
+       CAST(return_units_abs AS DOUBLE) AS return_units_abs, {sqlexpr.rnd('returns_value', 2)} AS returns_value,
+       {sqlexpr.rnd('returns_cogs', 2)} AS returns_cogs, credit_notes, {_RATES_SQL}
+FROM a
+"""
+
+RETURNS_MONTHLY_SQL = f"""
+WITH a AS (
+  SELECT YearMonth, {_SALE_SUMS_SQL}, {_ORDERS_SQL} AS orders, {_RETURN_SUMS_SQL}, {_NOTES_SQL} AS credit_notes
+  FROM gold WHERE YearMonth IS NOT NULL GROUP BY YearMonth)
+SELECT YearMonth, CAST(units_sold AS DOUBLE) AS units_sold, {sqlexpr.rnd('gmv', 2)} AS gmv, orders,
+       CAST(return_units_abs AS DOUBLE) AS return_units_abs, {sqlexpr.rnd('returns_value', 2)} AS returns_value,
+       {sqlexpr.rnd('returns_cogs', 2)} AS returns_cogs, credit_notes, {sqlexpr.month_start('YearMonth')} AS period,
+       {_RATES_SQL}
+FROM a
+"""

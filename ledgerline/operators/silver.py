@@ -6,27 +6,33 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import measures as m
+from ledgerline.functions import sqlexpr
 from ledgerline.functions.dates import month_label
 from ledgerline.functions.numbers import ratio, report_round
 from ledgerline.functions.text import strip_ws
 from ledgerline.sources.schemas import BRONZE_LINES, SILVER_LINES
 
-_QTY_BAD = F.col("Quantity").isNull() | (F.col("Quantity") == 0)
-# A sale priced at or below zero or costed below zero; null prices and costs pass.
-_SALE_BAD = (F.col("Quantity") > 0) & F.coalesce(
-    (F.col("UnitPrice") <= 0) | (F.col("UnitCost") < 0), F.lit(False)
-)
-_REJECT = _QTY_BAD | _SALE_BAD
+def _qty_bad() -> F.Column:
+    return F.col("Quantity").isNull() | (F.col("Quantity") == 0)
 
 
-def transactions_base(bronze: DataFrame) -> DataFrame:
+def _sale_bad() -> F.Column:
+    """A sale priced at or below zero or costed below zero; null prices and costs pass."""
+    return (F.col("Quantity") > 0) & F.coalesce((F.col("UnitPrice") <= 0) | (F.col("UnitCost") < 0), F.lit(False))
+
+
+def _reject() -> F.Column:
+    return _qty_bad() | _sale_bad()
+
+
+def transactions_base(bronze: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Clean bronze lines: normalised keys, invalid lines removed, month columns added.
 
     A line is dropped when its quantity is null or zero, or when it is a sale
     priced at or below zero or costed below zero. Null prices and costs never
     drop a line and returns are kept at any price.
     """
-    kept = bronze.filter(~_REJECT)
+    kept = bronze.filter(~_reject())
     return kept.select(
         "InvoiceNo",
         F.upper(strip_ws("StockCode")).alias("StockCode"),
@@ -46,19 +52,20 @@ def transactions_base(bronze: DataFrame) -> DataFrame:
         (F.col("Quantity") >= 0).alias("is_sale"),
         month_label("InvoiceDate").alias("YearMonth"),
         F.col("InvoiceDate").alias("Date"),
-    ).select(*SILVER_LINES.fieldNames())
+        *carry,
+    ).select(*SILVER_LINES.fieldNames(), *carry)
 
 
 def invalid_sale_count(bronze: DataFrame) -> DataFrame:
     """One row: sale lines dropped for a price <= 0 or a cost < 0."""
-    return bronze.agg(F.count_if(~_QTY_BAD & _SALE_BAD).alias("invalid_sales"))
+    return bronze.agg(F.count_if(~_qty_bad() & _sale_bad()).alias("invalid_sales"))
 
 
 def rejected_lines(bronze: DataFrame) -> DataFrame:
     """Exactly the bronze lines the cleaning drops, unchanged, with the reason."""
-    return bronze.filter(_REJECT).select(
+    return bronze.filter(_reject()).select(
         *BRONZE_LINES.fieldNames(),
-        F.when(_QTY_BAD, F.lit("quantity")).otherwise(F.lit("invalid_sale")).alias("reason"),
+        F.when(_qty_bad(), F.lit("quantity")).otherwise(F.lit("invalid_sale")).alias("reason"),
     )
 
 
@@ -290,3 +297,181 @@ def product_labels_clean(labels: DataFrame) -> DataFrame:
         .groupBy("StockCode")
         .agg(F.min("description_mode").alias("description_mode"))
     )
+
+
+# Reference SQL (DuckDB). ``bronze``, ``silver`` and ``gold`` are the line
+# layers as common table expressions; ``with_line_layers`` puts them in front
+# of a query written against them.
+def _sql_kept(flag: str) -> str:
+    qty_bad = "(Quantity IS NULL OR Quantity = 0)"
+    sale_bad = "(Quantity > 0 AND coalesce(UnitPrice <= 0 OR UnitCost < 0, false))"
+    return f"({qty_bad} OR {sale_bad}) = {flag}"
+
+
+TRANSACTIONS_BASE_SQL = f"""
+SELECT InvoiceNo, upper({sqlexpr.strip('StockCode')}) AS StockCode, {sqlexpr.strip('Description')} AS Description,
+       Quantity, InvoiceDate, UnitPrice, {sqlexpr.strip('CustomerID')} AS CustomerID, Country, MarginPct, UnitCost,
+       Sales, COGS, GrossProfit, Quantity < 0 AS IsReturn, GrossMarginPct, Quantity >= 0 AS is_sale,
+       strftime(InvoiceDate, '%Y-%m') AS YearMonth, InvoiceDate AS Date
+FROM bronze WHERE {_sql_kept('false')}
+"""
+
+GOLD_LINES_SQL = f"""
+SELECT * REPLACE (coalesce(nullif({sqlexpr.strip('Country')}, ''), 'Unspecified') AS Country) FROM silver
+"""
+
+REJECTED_LINES_SQL = f"""
+SELECT *, CASE WHEN Quantity IS NULL OR Quantity = 0 THEN 'quantity' ELSE 'invalid_sale' END AS reason
+FROM bronze WHERE {_sql_kept('true')}
+"""
+
+CONFORM_LINES_SQL = f"""
+SELECT InvoiceNo, upper({sqlexpr.strip('StockCode')}) AS StockCode, {sqlexpr.strip('Description')} AS Description,
+       Quantity, InvoiceDate, UnitPrice, CustomerID, Country, UnitCost, Sales, COGS, GrossProfit, IsReturn,
+       strftime(InvoiceDate, '%Y-%m') AS YearMonth
+FROM bronze
+"""
+
+
+def _document_fact_sql(returns: str) -> str:
+    return f"""
+SELECT InvoiceNo, min(InvoiceDate) AS InvoiceDate, min(CustomerID) AS CustomerID, min(Country) AS Country,
+       CAST(count(DISTINCT StockCode) AS BIGINT) AS items_count,
+       CAST(coalesce(sum(Quantity), 0) AS DECIMAL(22,2)) AS qty_total,
+       CAST(coalesce(sum(Sales), 0) AS DECIMAL(35,4)) AS sales_total,
+       CAST(coalesce(sum(COGS), 0) AS DECIMAL(35,4)) AS cogs_total,
+       CAST(coalesce(sum(GrossProfit), 0) AS DECIMAL(35,4)) AS gross_profit_total,
+       strftime(min(InvoiceDate), '%Y-%m') AS YearMonth
+FROM silver WHERE IsReturn = {returns} AND InvoiceNo IS NOT NULL GROUP BY InvoiceNo
+"""
+
+
+INVOICES_FACT_SQL = _document_fact_sql("false")
+CREDIT_NOTES_FACT_SQL = _document_fact_sql("true")
+
+_SALE = "NOT IsReturn"
+_RET = "IsReturn"
+
+
+def _mode_sql(key: str, value: str, source: str) -> str:
+    """Most frequent non-null value per key, ties to the smallest."""
+    return f"""
+SELECT {key}, first({value} ORDER BY cnt DESC, {value} ASC) AS mode_value
+FROM (SELECT {key}, {value}, count(*) AS cnt FROM {source} WHERE {value} IS NOT NULL GROUP BY {key}, {value})
+GROUP BY {key}
+"""
+
+
+DIM_CUSTOMER_SQL = f"""
+WITH c AS (
+  SELECT CustomerID, min(InvoiceDate) AS first_purchase, max(InvoiceDate) AS last_purchase,
+         {sqlexpr.rnd(sqlexpr.zsum('Sales'), 2)} AS net_sales_total,
+         {sqlexpr.rnd(sqlexpr.zsum('COGS'), 2)} AS cogs_total,
+         {sqlexpr.rnd(sqlexpr.zsum('GrossProfit'), 2)} AS gp_total,
+         CAST(count(DISTINCT CASE WHEN {_SALE} THEN InvoiceNo END) AS BIGINT) AS orders_total
+  FROM silver GROUP BY CustomerID),
+cm AS ({_mode_sql('CustomerID', 'Country', 'silver')})
+SELECT c.CustomerID, first_purchase, last_purchase, cm.mode_value AS country_mode,
+       net_sales_total, cogs_total, gp_total, orders_total,
+       {sqlexpr.rnd(sqlexpr.div('net_sales_total', 'orders_total'), 2)} AS aov_lifetime,
+       {sqlexpr.rnd(sqlexpr.div('gp_total', 'net_sales_total', 'NULL'), 4)} AS gross_margin_pct,
+       CAST(date_diff('day', first_purchase, last_purchase) AS BIGINT) AS tenure_days,
+       CAST(date_diff('day', last_purchase, (SELECT max(InvoiceDate) FROM silver)) AS BIGINT) AS recency_days
+FROM c LEFT JOIN cm ON c.CustomerID IS NOT DISTINCT FROM cm.CustomerID
+"""
+
+DIM_PRODUCT_SQL = f"""
+WITH p AS (
+  SELECT StockCode, min(InvoiceDate) AS first_sold, max(InvoiceDate) AS last_sold,
+         quantile_cont(CAST(UnitPrice AS DOUBLE), 0.5) AS median_price,
+         quantile_cont(CAST(UnitPrice AS DOUBLE), 0.95) AS p95_price,
+         CAST(count(DISTINCT CustomerID) AS BIGINT) AS buyer_count_total,
+         CAST(count(DISTINCT InvoiceNo) AS BIGINT) AS orders_total
+  FROM silver GROUP BY StockCode),
+pm AS ({_mode_sql('StockCode', 'Description', 'silver')})
+SELECT p.StockCode, pm.mode_value AS description_mode, first_sold, last_sold, median_price, p95_price,
+       buyer_count_total, orders_total
+FROM p LEFT JOIN pm ON p.StockCode IS NOT DISTINCT FROM pm.StockCode
+"""
+
+SILVER_COUNTRY_MONTHLY_SQL = f"""
+WITH a AS (
+  SELECT Country, YearMonth,
+         {sqlexpr.zsum(f'CASE WHEN {_SALE} THEN Sales END')} AS gmv,
+         {sqlexpr.zsum(f'CASE WHEN {_RET} THEN abs(Sales) END')} AS returns_value,
+         {sqlexpr.zsum('Sales')} AS net_sales, {sqlexpr.zsum('GrossProfit')} AS gp_net,
+         CAST(count(DISTINCT CASE WHEN {_SALE} THEN InvoiceNo END) AS BIGINT) AS orders,
+         CAST(count(DISTINCT CASE WHEN {_SALE} THEN CustomerID END) AS BIGINT) AS customers,
+         {sqlexpr.zsum(f'CASE WHEN {_SALE} THEN Quantity END')} AS items_sold
+  FROM silver WHERE YearMonth IS NOT NULL GROUP BY Country, YearMonth),
+t AS (SELECT *, sum(net_sales) OVER (PARTITION BY YearMonth) AS month_total FROM a)
+SELECT Country, YearMonth, CAST(gmv AS DOUBLE) AS gmv, CAST(returns_value AS DOUBLE) AS returns_value,
+       CAST(net_sales AS DOUBLE) AS net_sales, CAST(gp_net AS DOUBLE) AS gp_net, orders, customers,
+       CAST(items_sold AS DOUBLE) AS items_sold,
+       {sqlexpr.div('net_sales', 'orders')} AS aov,
+       {sqlexpr.div('gp_net', 'net_sales', 'NULL')} AS gross_margin_pct,
+       CASE WHEN month_total > 0 THEN CAST(net_sales AS DOUBLE) / CAST(month_total AS DOUBLE) END AS net_sales_share
+FROM t
+"""
+
+SILVER_CUSTOMER_MONTHLY_SQL = f"""
+WITH a AS (
+  SELECT CustomerID, YearMonth,
+         {sqlexpr.zsum(f'CASE WHEN {_SALE} THEN Sales END')} AS gmv,
+         {sqlexpr.zsum(f'CASE WHEN {_RET} THEN abs(Sales) END')} AS returns_value,
+         {sqlexpr.zsum('Sales')} AS net_sales, {sqlexpr.zsum('COGS')} AS cogs_net, {sqlexpr.zsum('GrossProfit')} AS gp_net,
+         CAST(count(DISTINCT CASE WHEN {_SALE} THEN InvoiceNo END) AS BIGINT) AS orders,
+         {sqlexpr.zsum(f'CASE WHEN {_SALE} THEN Quantity END')} AS items_sold,
+         max(InvoiceDate) AS last_purchase
+  FROM silver WHERE YearMonth IS NOT NULL GROUP BY CustomerID, YearMonth),
+cm AS ({_mode_sql('CustomerID, YearMonth', 'Country', '(SELECT * FROM silver WHERE YearMonth IS NOT NULL)')})
+SELECT a.CustomerID, a.YearMonth, CAST(gmv AS DOUBLE) AS gmv, CAST(returns_value AS DOUBLE) AS returns_value,
+       CAST(net_sales AS DOUBLE) AS net_sales, CAST(cogs_net AS DOUBLE) AS cogs_net, CAST(gp_net AS DOUBLE) AS gp_net,
+       orders, CAST(items_sold AS DOUBLE) AS items_sold, last_purchase, cm.mode_value AS country_mode,
+       {sqlexpr.div('net_sales', 'orders')} AS aov,
+       {sqlexpr.div('gp_net', 'net_sales', 'NULL')} AS gross_margin_pct
+FROM a LEFT JOIN cm ON a.CustomerID IS NOT DISTINCT FROM cm.CustomerID AND a.YearMonth = cm.YearMonth
+"""
+
+SILVER_PRODUCT_MONTHLY_SQL = f"""
+WITH a AS (
+  SELECT StockCode, YearMonth,
+         {sqlexpr.zsum(f'CASE WHEN {_SALE} THEN Quantity END')} AS units_sold,
+         {sqlexpr.zsum(f'CASE WHEN {_SALE} THEN Sales END')} AS gmv,
+         abs({sqlexpr.zsum(f'CASE WHEN {_RET} THEN Quantity END')}) AS return_units_abs,
+         abs({sqlexpr.zsum(f'CASE WHEN {_RET} THEN Sales END')}) AS returns_value,
+         {sqlexpr.zsum('Sales')} AS net_sales, {sqlexpr.zsum('COGS')} AS cogs_net, {sqlexpr.zsum('GrossProfit')} AS gp_net,
+         CAST(count(DISTINCT CASE WHEN {_SALE} THEN InvoiceNo END) AS BIGINT) AS orders,
+         CAST(count(DISTINCT CASE WHEN {_SALE} THEN CustomerID END) AS BIGINT) AS buyers
+  FROM silver WHERE YearMonth IS NOT NULL GROUP BY StockCode, YearMonth),
+pm AS ({_mode_sql('StockCode, YearMonth', 'Description', '(SELECT * FROM silver WHERE YearMonth IS NOT NULL)')})
+SELECT a.StockCode, a.YearMonth,
+       {sqlexpr.rnd('units_sold', 2)} AS units_sold, {sqlexpr.rnd('gmv', 2)} AS gmv,
+       {sqlexpr.rnd('return_units_abs', 2)} AS return_units_abs, {sqlexpr.rnd('returns_value', 2)} AS returns_value,
+       {sqlexpr.rnd('net_sales', 2)} AS net_sales, {sqlexpr.rnd('cogs_net', 2)} AS cogs_net, {sqlexpr.rnd('gp_net', 2)} AS gp_net,
+       orders, buyers, pm.mode_value AS description_mode,
+       {sqlexpr.rnd(sqlexpr.div('return_units_abs', 'units_sold', 'NULL'), 4)} AS return_rate_units,
+       {sqlexpr.rnd(sqlexpr.div('gp_net', 'net_sales', 'NULL'), 4)} AS gross_margin_pct,
+       {sqlexpr.rnd(sqlexpr.div('net_sales', 'orders'), 2)} AS aov
+FROM a LEFT JOIN pm ON a.StockCode IS NOT DISTINCT FROM pm.StockCode AND a.YearMonth = pm.YearMonth
+"""
+
+PRODUCT_LABELS_CLEAN_SQL = f"""
+SELECT upper({sqlexpr.strip('StockCode')}) AS StockCode, min(description_mode) AS description_mode
+FROM product_labels GROUP BY 1
+"""
+
+
+def with_line_layers(sql: str) -> str:
+    """A reference query over ``bronze``, ``silver``, ``gold`` and ``labels``, made self-contained."""
+    from ledgerline.operators.bronze import BRONZE_LINES_SQL
+
+    return sqlexpr.with_ctes(
+        [
+            ("bronze", BRONZE_LINES_SQL),
+            ("silver", TRANSACTIONS_BASE_SQL),
+            ("gold", GOLD_LINES_SQL),
+            ("labels", PRODUCT_LABELS_CLEAN_SQL),
+        ],
+        sql,
+    )
