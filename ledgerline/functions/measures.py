@@ -10,7 +10,7 @@ no line qualifies. Distinct counts skip nulls.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -85,3 +85,23 @@ def return_units_lines() -> Column:
 def returns_cogs() -> Column:
     """sum of |COGS| over return lines."""
     return _zero_sum(F.when(_return(), F.abs(F.col("COGS"))))
+
+
+def with_mode(df: DataFrame, keys: list[str], value: str, alias: str, lines: DataFrame) -> DataFrame:
+    """Join the most frequent non-null ``value`` per key group of ``lines`` onto ``df``; ties to the smallest.
+
+    Two plain aggregations instead of a per-group value map: count each
+    (key, value) pair, then keep the value with the highest count (smallest
+    value on ties) with ``min_by`` over ``(-count, value)``. Both run as
+    partial and final hash aggregations, and a key holding many lines is
+    spread over its values. Keys match null-safely, so a null key group gets
+    its mode too.
+    """
+    counts = lines.filter(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
+    modes = counts.groupBy(*keys).agg(
+        F.min_by(F.col(value), F.struct((-F.col("_n")).alias("n"), F.col(value).alias("v"))).alias(alias)
+    )
+    renamed = modes.select(*[F.col(k).alias(f"_mode_{k}") for k in keys], alias)
+    cond = [df[k].eqNullSafe(renamed[f"_mode_{k}"]) for k in keys]
+    joined = df.join(renamed, cond, "left")
+    return joined.drop(*[f"_mode_{k}" for k in keys])

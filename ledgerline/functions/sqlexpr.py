@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from ledgerline.functions.dates import INVOICE_TS_PATTERN, MONTH_PATTERN
 from ledgerline.functions.numbers import NUMBER_PATTERN
-from ledgerline.functions.text import STRIP_PATTERN
+from ledgerline.functions.text import WHITESPACE_CODEPOINTS
 
 
 def rnd(expr: str, places: int) -> str:
@@ -30,8 +30,11 @@ def growth(cur: str, prev: str, fill: str = "0.0") -> str:
     )
 
 
+_WHITESPACE_SQL = " || ".join(f"chr({c})" for c in WHITESPACE_CODEPOINTS)
+
+
 def strip(expr: str) -> str:
-    return f"regexp_replace({expr}, '{STRIP_PATTERN}', '', 'g')"
+    return f"trim({expr}, {_WHITESPACE_SQL})"
 
 
 def number(expr: str, dtype: str = "DOUBLE") -> str:

@@ -16,7 +16,7 @@ from ledgerline.functions import sqlexpr
 from ledgerline.functions.dates import month_from_text, month_label, month_start
 from ledgerline.functions.numbers import growth, ratio, report_round
 from ledgerline.functions.text import strip_ws
-from ledgerline.operators.ranking import quantile_scores
+from ledgerline.operators.ranking import quantile_cut_points, score_from_cuts
 
 MONTHLY_BASE_COLUMNS = [
     "CustomerID",
@@ -156,14 +156,16 @@ def add_rfm_scores(snapshot: DataFrame, bins: int = 5, buckets: int | None = Non
 
     R scores minus recency, a missing recency being the worst; missing
     frequency and monetary values count as 0. The anonymous row is part of
-    the population.
+    the population. One ranking pass finds four cut points per measure; the
+    scores are then plain column expressions, with no join back.
     """
-    r_value = F.coalesce(-F.col("recency_days").cast("double"), F.lit(float("-inf")))
-    f_value = F.coalesce(F.col("frequency").cast("double"), F.lit(0.0))
-    m_value = F.coalesce(F.col("monetary").cast("double"), F.lit(0.0))
-    scored = quantile_scores(snapshot, r_value, "R_score", bins, buckets)
-    scored = quantile_scores(scored, f_value, "F_score", bins, buckets)
-    scored = quantile_scores(scored, m_value, "M_score", bins, buckets)
+    values = {
+        "R_score": F.coalesce(-F.col("recency_days").cast("double"), F.lit(float("-inf"))),
+        "F_score": F.coalesce(F.col("frequency").cast("double"), F.lit(0.0)),
+        "M_score": F.coalesce(F.col("monetary").cast("double"), F.lit(0.0)),
+    }
+    cuts = quantile_cut_points(snapshot, values, bins, buckets)
+    scored = snapshot.withColumns({name: score_from_cuts(v, cuts[name]) for name, v in values.items()})
     code = F.col("R_score") * 100 + F.col("F_score") * 10 + F.col("M_score")
     return scored.withColumn("RFM_score", code.cast("int"))
 

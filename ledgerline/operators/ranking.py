@@ -80,23 +80,44 @@ def running_total(
     )
 
 
-def quantile_scores(df: DataFrame, value: Column, out: str, bins: int = 5, buckets: int | None = None) -> DataFrame:
-    """Add an integer score 1..bins from the rank of ``value`` (nulls must be mapped first).
-
-    With ``r`` rows strictly smaller out of ``n``:
-    ``score = max(1, ceil(bins * r / (n - 1)))``, and 1 when ``n = 1``. Equal
-    values get equal scores.
+def quantile_cut_points(
+    df: DataFrame, values: dict[str, Column], bins: int = 5, buckets: int | None = None
+) -> dict[str, list[float]]:
+    """Cut points of the rank scores of several values, from one distributed ranking pass.
+
+    The score of a value with ``r`` rows strictly smaller out of ``n`` is
+    ``max(1, ceil(bins * r / (n - 1)))`` (1 when ``n = 1``), so score <= k
+    exactly when ``bins * r <= k * (n - 1)``. Cut point k is the largest value
+    meeting that; a value's score is 1 plus the number of cut points below
+    it. Distinct values are counted and ranked once for all measures together,
+    and only ``bins - 1`` numbers per measure come back to the driver.
     """
-    v = f"_{out}_value"
-    keyed = df.withColumn(v, value)
-    counts = keyed.groupBy(v).agg(F.count(F.lit(1)).alias("_cnt"))
-    ranked = running_total(counts, [F.col(v).asc()], "_cnt", "_cum", buckets=buckets)
-    n = counts.agg(F.sum("_cnt")).scalar()
-    score = F.when(F.col("_n") <= 1, F.lit(1)).otherwise(
-        F.greatest(F.lit(1), F.expr(f"({bins} * (_cum - _cnt) + _n - 2) div (_n - 1)"))
+    long = df.select(
+        F.explode(F.array(*[F.struct(F.lit(k).alias("_m"), c.cast("double").alias("_v")) for k, c in values.items()]))
+        .alias("_x")
+    ).select("_x._m", "_x._v")
+    counts = long.groupBy("_m", "_v").agg(F.count(F.lit(1)).alias("_cnt"))
+    ranked = running_total(counts, [F.col("_v").asc()], "_cnt", "_cum", partition_by=["_m"], buckets=buckets)
+    n = F.sum("_cnt").over(Window.partitionBy("_m"))
+    r = F.col("_cum") - F.col("_cnt")
+    with_n = ranked.withColumn("_n", n)
+    cuts = with_n.groupBy("_m").agg(
+        *[
+            F.max(F.when(F.lit(bins) * r <= F.lit(k) * (F.col("_n") - 1), F.col("_v"))).alias(f"c{k}")
+            for k in range(1, bins)
+        ]
     )
-    scored = ranked.withColumn("_n", n).select(v, score.cast("int").alias(out))
-    return keyed.join(scored, v).drop(v)
+    found = {row["_m"]: [row[f"c{k}"] for k in range(1, bins)] for row in cuts.collect()}
+    return {name: found.get(name, []) for name in values}
+
+
+def score_from_cuts(value: Column, cuts: list[float]) -> Column:
+    """1 plus the number of cut points strictly below ``value``."""
+    score = F.lit(1)
+    for cut in cuts:
+        if cut is not None:
+            score = score + F.when(value.cast("double") > F.lit(float(cut)), 1).otherwise(0)
+    return score.cast("int")
 
 
 def exact_quantiles(long: DataFrame, group: str, value: str, qs: dict[str, float], buckets: int | None = None) -> DataFrame:

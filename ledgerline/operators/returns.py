@@ -61,8 +61,8 @@ def returns_by_product(gold_lines: DataFrame) -> DataFrame:
         m.returns_cogs().alias("returns_cogs"),
         F.min(F.when(ret, F.col("InvoiceDate"))).alias("first_return"),
         F.max(F.when(ret, F.col("InvoiceDate"))).alias("last_return"),
-        F.mode("Description", True).alias("Description"),
     )
+    per_product = m.with_mode(per_product, ["StockCode"], "Description", "Description", gold_lines)
     return per_product.select(
         "StockCode",
         F.col("units_sold").cast("double").alias("units_sold"),

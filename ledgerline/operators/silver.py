@@ -149,12 +149,12 @@ def dim_customer(silver: DataFrame) -> DataFrame:
     per_customer = silver.groupBy("CustomerID").agg(
         F.min("InvoiceDate").alias("first_purchase"),
         F.max("InvoiceDate").alias("last_purchase"),
-        F.mode("Country", True).alias("country_mode"),
         report_round(m.net_sales(), 2).alias("net_sales_total"),
         report_round(m.cogs_net(), 2).alias("cogs_total"),
         report_round(m.gp_net(), 2).alias("gp_total"),
         m.orders().alias("orders_total"),
     )
+    per_customer = m.with_mode(per_customer, ["CustomerID"], "Country", "country_mode", silver)
     return per_customer.select(
         "CustomerID",
         "first_purchase",
@@ -184,13 +184,13 @@ def dim_product(silver: DataFrame, approx_accuracy: int | None = None) -> DataFr
     else:
         pct = F.percentile_approx(price, [0.5, 0.95], approx_accuracy)
     agg = silver.groupBy("StockCode").agg(
-        F.mode("Description", True).alias("description_mode"),
         F.min("InvoiceDate").alias("first_sold"),
         F.max("InvoiceDate").alias("last_sold"),
         pct.alias("_pct"),
         F.count_distinct("CustomerID").alias("buyer_count_total"),
         F.count_distinct("InvoiceNo").alias("orders_total"),
     )
+    agg = m.with_mode(agg, ["StockCode"], "Description", "description_mode", silver)
     return agg.select(
         "StockCode",
         "description_mode",
@@ -246,8 +246,8 @@ def silver_customer_monthly(silver: DataFrame) -> DataFrame:
         m.orders().alias("orders"),
         m.items_sold().alias("items_sold"),
         F.max("InvoiceDate").alias("last_purchase"),
-        F.mode("Country", True).alias("country_mode"),
     )
+    agg = m.with_mode(agg, ["CustomerID", "YearMonth"], "Country", "country_mode", dated)
     return agg.select(
         "CustomerID",
         "YearMonth",
@@ -274,8 +274,8 @@ def silver_product_monthly(silver: DataFrame) -> DataFrame:
         m.gp_net().alias("gp_net"),
         m.orders().alias("orders"),
         m.customers().alias("buyers"),
-        F.mode("Description", True).alias("description_mode"),
     )
+    agg = m.with_mode(agg, ["StockCode", "YearMonth"], "Description", "description_mode", dated)
     money = ("units_sold", "gmv", "return_units_abs", "returns_value", "net_sales", "cogs_net", "gp_net")
     return agg.select(
         "StockCode",

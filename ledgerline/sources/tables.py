@@ -28,9 +28,22 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def spread(df: DataFrame, min_splits: int | None = None) -> DataFrame:
+    """Round-robin the rows when the scan has fewer splits than the cluster has cores.
+
+    A landed file written as one row group is read by one task however large
+    it is; spreading it lets parsing and the partial aggregations use every
+    core. Scans that already have enough splits are left alone.
+    """
+    wanted = min_splits or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= wanted:
+        return df
+    return df.repartition(wanted)
+
+
 def read_retail_lines(spark: SparkSession, path: str) -> DataFrame:
     """Landed invoice lines, all business fields as text."""
-    return spark.read.schema(schemas.RAW_LINES).parquet(path)
+    return spread(spark.read.schema(schemas.RAW_LINES).parquet(path))
 
 
 def read_product_labels(spark: SparkSession, path: str) -> DataFrame:
