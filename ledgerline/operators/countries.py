@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import measures as m
 from ledgerline.functions import sqlexpr
-from ledgerline.functions.dates import month_start
+from ledgerline.functions.dates import month_label, month_start
 from ledgerline.functions.numbers import growth, ratio, report_round
 
 
@@ -71,6 +71,9 @@ def country_kpis(gold_lines: DataFrame) -> DataFrame:
     """Lifetime country KPIs with distinct buyers and the share of positive net sales.
 
     Distinct counts are recomputed from the lines, never summed from months.
+    The period range is the month of the first and last dated line (the month
+    label orders like the date), so the aggregation keeps fixed-width buffers
+    and runs as a hash aggregation.
     The share divides by a table-wide total over countries, a table bounded by
     the number of countries.
     """
@@ -78,16 +81,16 @@ def country_kpis(gold_lines: DataFrame) -> DataFrame:
         gold_lines,
         ["Country"],
         "buyers",
-        F.min("YearMonth").alias("first_period"),
-        F.max("YearMonth").alias("last_period"),
+        F.min("InvoiceDate").alias("_first_date"),
+        F.max("InvoiceDate").alias("_last_date"),
     )
     positive = F.greatest(F.col("net_sales"), F.lit(0))
     total = F.sum(positive).over(Window.partitionBy())
     share = positive.cast("double") / F.when(total == 0, F.lit(1)).otherwise(total).cast("double")
     return lifetime.select(
         "Country",
-        "first_period",
-        "last_period",
+        month_label("_first_date").alias("first_period"),
+        month_label("_last_date").alias("last_period"),
         "orders",
         "buyers",
         report_round("items_sold", 2).alias("items_sold"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import measures as m
 from ledgerline.functions import sqlexpr
-from ledgerline.functions.dates import month_start
+from ledgerline.functions.dates import month_label, month_start
 from ledgerline.functions.numbers import growth, ratio, report_round
 from ledgerline.operators.ranking import running_total
 
@@ -72,16 +72,16 @@ def product_kpis(gold_lines: DataFrame, labels: DataFrame | None) -> DataFrame:
         _product_measures(
             gold_lines,
             ["StockCode"],
-            F.min("YearMonth").alias("first_period"),
-            F.max("YearMonth").alias("last_period"),
+            F.min("InvoiceDate").alias("_first_date"),
+            F.max("InvoiceDate").alias("_last_date"),
         ),
         labels,
     )
     return lifetime.select(
         "StockCode",
         "description_mode",
-        "first_period",
-        "last_period",
+        month_label("_first_date").alias("first_period"),
+        month_label("_last_date").alias("last_period"),
         "orders",
         "buyers",
         report_round("units_sold", 2).alias("units_sold"),
