@@ -23,6 +23,9 @@ from ledgerline.operators import company, customers, returns
 from ledgerline.sources import schemas
 from ledgerline.streaming.landed import gold_stream, landed_stream
 
+_BATCH_SCHEMA = T.StructType(
+    [f for f in schemas.SILVER_LINES.fields if f.name != "YearMonth"] + [T.StructField("YearMonth", T.StringType())]
+)
 _LINES_SCHEMA = T.StructType(
     [f for f in schemas.SILVER_LINES.fields if f.name != "YearMonth"]
     + [T.StructField("batch", T.LongType()), T.StructField("YearMonth", T.StringType())]
@@ -47,7 +50,7 @@ def run_monthly_stream(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").partitionBy("YearMonth").parquet(f"{lines_dir}/batch={batch_id}")
-        written = spark.read.parquet(f"{lines_dir}/batch={batch_id}")
+        written = spark.read.schema(_BATCH_SCHEMA).parquet(f"{lines_dir}/batch={batch_id}")
         touched = [r["YearMonth"] for r in written.select("YearMonth").distinct().collect()]
         dated = [mth for mth in touched if mth is not None]
         if not dated:
