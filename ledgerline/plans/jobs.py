@@ -341,14 +341,20 @@ def _written_gold(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def publish_gold_tables(spark: SparkSession, data_dir: str, dataset: str = "retail_gold") -> DataFrame:
-    """Replace ``dataset.<table>`` in the session catalog with each gold table; report rows loaded."""
+    """Replace ``dataset.<table>`` in the catalog with each gold table; report rows loaded.
+
+    Tables are external, at a fixed folder per table under the warehouse root,
+    so publishing again replaces them (never appends), also from a new session.
+    """
     wh = Warehouse.for_data(spark, data_dir)
     gold = _written_gold(spark, data_dir)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {dataset} LOCATION '{wh.root}/catalog/{dataset}.db'")
     loaded = []
     for name, df in gold.items():
         qualified = f"{dataset}.{name}"
-        df.write.mode("overwrite").format("parquet").saveAsTable(qualified)
+        location = f"{wh.root}/catalog/{dataset}/{name}"
+        df.write.mode("overwrite").format("parquet").option("path", location).saveAsTable(qualified)
+        spark.catalog.refreshTable(qualified)
         loaded.append((name, spark.table(qualified).count()))
     return spark.createDataFrame(loaded, REPORT_SCHEMA)
 
@@ -397,3 +403,62 @@ def gold_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Reference SQL (DuckDB) for the job reports: the row count of each table a job writes, over the
+# line layers of ``silver.with_line_layers``. The customer tables come from the CRM feeds.
+def _gold_table_sql() -> dict[str, str]:
+    return {
+        "company_monthly_kpis": company.COMPANY_MONTHLY_KPIS_SQL,
+        "revenue_monthly": company.REVENUE_MONTHLY_SQL,
+        "executive_summary": company.EXECUTIVE_SUMMARY_SQL,
+        "country_monthly_kpis": countries.COUNTRY_MONTHLY_KPIS_SQL,
+        "country_kpis": countries.COUNTRY_KPIS_SQL,
+        "product_monthly_kpis": products.PRODUCT_MONTHLY_KPIS_SQL,
+        "product_kpis": products.PRODUCT_KPIS_SQL,
+        "product_abc": products.PRODUCT_ABC_SQL,
+        "customer_monthly_kpis": customers.CUSTOMER_MONTHLY_KPIS_SQL,
+        "customer_kpis": customers.CUSTOMER_KPIS_FROM_FEEDS_SQL,
+        "customer_retention_monthly": customers.CUSTOMER_RETENTION_FROM_FEEDS_SQL,
+        "returns_invoices": returns.RETURNS_INVOICES_SQL,
+        "returns_by_product": returns.RETURNS_BY_PRODUCT_SQL,
+        "returns_by_country": returns.RETURNS_BY_COUNTRY_SQL,
+        "returns_monthly": returns.RETURNS_MONTHLY_SQL,
+    }
+
+
+def _report_sql(tables_sql: dict[str, str]) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM (\n{sql}\n)" for name, sql in tables_sql.items()
+    )
+
+
+_GOLD_SQL = _gold_table_sql()
+_SILVER_SQL = {
+    "transactions_base": "SELECT * FROM silver",
+    "invoices_fact": silver_ops.INVOICES_FACT_SQL,
+    "credit_notes_fact": silver_ops.CREDIT_NOTES_FACT_SQL,
+    "dim_customer": silver_ops.DIM_CUSTOMER_SQL,
+    "dim_product": silver_ops.DIM_PRODUCT_SQL,
+    "silver_country_monthly": silver_ops.SILVER_COUNTRY_MONTHLY_SQL,
+    "silver_customer_monthly": silver_ops.SILVER_CUSTOMER_MONTHLY_SQL,
+    "silver_product_monthly": silver_ops.SILVER_PRODUCT_MONTHLY_SQL,
+}
+
+
+def _pick(*names: str) -> dict[str, str]:
+    return {n: _GOLD_SQL[n] for n in names}
+
+
+SILVER_REBUILD_SQL = _report_sql(_SILVER_SQL)
+COUNTRY_TABLES_SQL = _report_sql(_pick("country_monthly_kpis", "country_kpis"))
+PRODUCT_TABLES_SQL = _report_sql(_pick("product_monthly_kpis", "product_kpis", "product_abc"))
+CUSTOMER_TABLES_SQL = _report_sql(_pick("customer_kpis", "customer_retention_monthly"))
+RETURNS_TABLES_SQL = _report_sql(_pick("returns_invoices", "returns_by_product", "returns_by_country", "returns_monthly"))
+GOLD_REBUILD_SQL = _report_sql(_GOLD_SQL)
+FULL_REFRESH_SQL = _report_sql({"transactions_base": "SELECT * FROM silver", **_GOLD_SQL})
+RUN_ARTIFACTS_SQL = _report_sql(
+    {"transactions_base": "SELECT * FROM silver", **_pick("company_monthly_kpis", "executive_summary",
+                                                         "country_monthly_kpis", "country_kpis")}
+)
+PUBLISH_GOLD_TABLES_SQL = GOLD_REBUILD_SQL
