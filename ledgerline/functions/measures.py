@@ -105,3 +105,16 @@ def with_mode(df: DataFrame, keys: list[str], value: str, alias: str, lines: Dat
     cond = [df[k].eqNullSafe(renamed[f"_mode_{k}"]) for k in keys]
     joined = df.join(renamed, cond, "left")
     return joined.drop(*[f"_mode_{k}" for k in keys])
+
+
+def with_smallest_text(df: DataFrame, key: str, columns: list[str], lines: DataFrame) -> DataFrame:
+    """Join the smallest non-null value of each text column per ``key`` of ``lines`` onto ``df``.
+
+    ``min`` over strings has no fixed-width buffer, so Spark would run the
+    whole line aggregation sort-based. Here the lines are first reduced to
+    their distinct (key, columns) tuples by a hash aggregation, and only those
+    few tuples per key are aggregated with ``min``.
+    """
+    tuples = lines.select(key, *columns).distinct()
+    smallest = tuples.groupBy(key).agg(*[F.min(c).alias(c) for c in columns])
+    return df.join(smallest, key, "left")

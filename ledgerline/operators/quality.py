@@ -261,8 +261,9 @@ def bronze_describe(bronze: DataFrame, approx_accuracy: int | None = None, bucke
     """count, mean, sample std, min, quartiles and max of the line amounts, to 2 places.
 
     Quartiles are exact by default, found by a distributed rank of the
-    distinct values (``ranking.exact_quantiles``). With ``approx_accuracy``
-    they come from ``percentile_approx``.
+    distinct values (``ranking.exact_quantiles``), so no single task holds a
+    whole column. With ``approx_accuracy`` they come from ``percentile_approx``
+    and are returned unrounded, each a value of the measure in the input.
     """
     long = bronze.select(
         F.explode(
@@ -286,10 +287,12 @@ def bronze_describe(bronze: DataFrame, approx_accuracy: int | None = None, bucke
         stats = stats.join(quartiles, "measure", "left")
     else:
         stats = stats.select("*", *[F.col("_q")[i].alias(n) for i, n in enumerate(("p25", "p50", "p75"))]).drop("_q")
+    rounded = ("mean", "std", "min", "p25", "p50", "p75", "max") if approx_accuracy is None else ("mean", "std", "min", "max")
     return stats.select(
         "measure",
         "count",
-        *[report_round(c, 2).alias(c) for c in ("mean", "std", "min", "p25", "p50", "p75", "max")],
+        *[report_round(c, 2).alias(c) if c in rounded else F.col(c).cast("double").alias(c)
+          for c in ("mean", "std", "min", "p25", "p50", "p75", "max")],
     )
 
 

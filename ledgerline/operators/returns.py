@@ -17,19 +17,15 @@ from ledgerline.functions.numbers import ratio, report_round
 
 def returns_invoices(gold_lines: DataFrame) -> DataFrame:
     """Absolute totals per credit note (any invoice number with a return line); unrounded."""
-    notes = (
-        gold_lines.filter(F.col("IsReturn") & F.col("InvoiceNo").isNotNull())
-        .groupBy("InvoiceNo")
-        .agg(
-            F.min("InvoiceDate").alias("InvoiceDate"),
-            F.min("CustomerID").alias("CustomerID"),
-            F.min("Country").alias("Country"),
-            F.count_distinct("StockCode").alias("items_distinct"),
-            m.return_units_lines().alias("return_units_abs"),
-            m.returns_value_lines().alias("returns_value"),
-            m.returns_cogs().alias("returns_cogs"),
-        )
+    lines = gold_lines.filter(F.col("IsReturn") & F.col("InvoiceNo").isNotNull())
+    totals = lines.groupBy("InvoiceNo").agg(
+        F.min("InvoiceDate").alias("InvoiceDate"),
+        F.count_distinct("StockCode").alias("items_distinct"),
+        m.return_units_lines().alias("return_units_abs"),
+        m.returns_value_lines().alias("returns_value"),
+        m.returns_cogs().alias("returns_cogs"),
     )
+    notes = m.with_smallest_text(totals, "InvoiceNo", ["CustomerID", "Country"], lines)
     return notes.select(
         "InvoiceNo",
         "InvoiceDate",

@@ -112,20 +112,27 @@ def conform_lines(lines: DataFrame) -> DataFrame:
 
 def _document_fact(lines: DataFrame) -> DataFrame:
     zero = F.lit(0)
-    return (
-        lines.filter(F.col("InvoiceNo").isNotNull())
-        .groupBy("InvoiceNo")
-        .agg(
-            F.min("InvoiceDate").alias("InvoiceDate"),
-            F.min("CustomerID").alias("CustomerID"),
-            F.min("Country").alias("Country"),
-            F.count_distinct("StockCode").alias("items_count"),
-            F.coalesce(F.sum("Quantity"), zero.cast("decimal(22,2)")).alias("qty_total"),
-            F.coalesce(F.sum("Sales"), zero.cast("decimal(35,4)")).alias("sales_total"),
-            F.coalesce(F.sum("COGS"), zero.cast("decimal(35,4)")).alias("cogs_total"),
-            F.coalesce(F.sum("GrossProfit"), zero.cast("decimal(35,4)")).alias("gross_profit_total"),
-        )
-        .withColumn("YearMonth", month_label("InvoiceDate"))
+    keyed = lines.filter(F.col("InvoiceNo").isNotNull())
+    totals = keyed.groupBy("InvoiceNo").agg(
+        F.min("InvoiceDate").alias("InvoiceDate"),
+        F.count_distinct("StockCode").alias("items_count"),
+        F.coalesce(F.sum("Quantity"), zero.cast("decimal(22,2)")).alias("qty_total"),
+        F.coalesce(F.sum("Sales"), zero.cast("decimal(35,4)")).alias("sales_total"),
+        F.coalesce(F.sum("COGS"), zero.cast("decimal(35,4)")).alias("cogs_total"),
+        F.coalesce(F.sum("GrossProfit"), zero.cast("decimal(35,4)")).alias("gross_profit_total"),
+    )
+    headed = m.with_smallest_text(totals, "InvoiceNo", ["CustomerID", "Country"], keyed)
+    return headed.select(
+        "InvoiceNo",
+        "InvoiceDate",
+        "CustomerID",
+        "Country",
+        "items_count",
+        "qty_total",
+        "sales_total",
+        "cogs_total",
+        "gross_profit_total",
+        month_label("InvoiceDate").alias("YearMonth"),
     )
 
 

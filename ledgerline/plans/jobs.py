@@ -31,7 +31,7 @@ from ledgerline.operators import company, countries, customers, products, qualit
 from ledgerline.operators import silver as silver_ops
 from ledgerline.operators.ranking import ensure_checkpoint_dir
 from ledgerline.plans import inputs
-from ledgerline.sources import tables
+from ledgerline.sources import csv_files, schemas, tables
 
 log = logging.getLogger(__name__)
 
@@ -329,6 +329,14 @@ def run_artifacts(spark: SparkSession, data_dir: str, targets: list[str] | None
     return run_tasks(Warehouse.for_data(spark, data_dir), order)
 
 
+def lines_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the silver lines as headered UTF-8 CSV (replacing an earlier export) and read them back."""
+    wh = Warehouse.for_data(spark, data_dir)
+    path = wh.path("export", "transactions_base_csv")
+    csv_files.write_csv(inputs.silver_lines(spark, data_dir), path)
+    return csv_files.read_csv(spark, path, schemas.SILVER_LINES)
+
+
 def _written_gold(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """Every gold table read back by name; the gold layer is rebuilt first when any is missing."""
     wh = Warehouse.for_data(spark, data_dir)
