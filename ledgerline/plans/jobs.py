@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline import __version__
+from ledgerline.functions.sqlexpr import with_ctes
 from ledgerline.operators import company, countries, customers, products, quality, returns
 from ledgerline.operators import silver as silver_ops
 from ledgerline.operators.ranking import ensure_checkpoint_dir
@@ -470,3 +471,71 @@ RUN_ARTIFACTS_SQL = _report_sql(
                                                          "country_monthly_kpis", "country_kpis")}
 )
 PUBLISH_GOLD_TABLES_SQL = GOLD_REBUILD_SQL
+
+# Column count of each gold table, and the ratio columns it carries, as the tables define them.
+GOLD_COLUMN_COUNTS = {
+    "company_monthly_kpis": 14,
+    "revenue_monthly": 13,
+    "executive_summary": 12,
+    "country_monthly_kpis": 18,
+    "country_kpis": 14,
+    "product_monthly_kpis": 18,
+    "product_kpis": 16,
+    "product_abc": 3,
+    "customer_monthly_kpis": 13,
+    "customer_kpis": 23,
+    "customer_retention_monthly": 6,
+    "returns_invoices": 9,
+    "returns_by_product": 11,
+    "returns_by_country": 11,
+    "returns_monthly": 11,
+}
+GOLD_TABLES_WITH_PERIOD = (
+    "company_monthly_kpis",
+    "revenue_monthly",
+    "country_monthly_kpis",
+    "product_monthly_kpis",
+    "customer_monthly_kpis",
+    "customer_retention_monthly",
+    "returns_invoices",
+    "returns_monthly",
+)
+GOLD_RATIO_COLUMNS = {
+    "company_monthly_kpis": ("aov", "gross_margin_pct", "return_rate_value"),
+    "executive_summary": ("gross_margin_pct",),
+    "country_monthly_kpis": ("aov", "gross_margin_pct", "return_rate_value", "return_rate_units"),
+    "country_kpis": ("gross_margin_pct",),
+    "product_monthly_kpis": ("aov", "gross_margin_pct", "return_rate_value", "return_rate_units"),
+    "product_kpis": ("gross_margin_pct", "return_rate_value", "return_rate_units"),
+    "customer_monthly_kpis": ("aov", "gross_margin_pct"),
+    "customer_kpis": ("aov", "gross_margin_pct"),
+    "returns_by_product": ("return_rate_value", "return_rate_units"),
+    "returns_by_country": ("return_rate_value", "return_rate_units"),
+    "returns_monthly": ("return_rate_value", "return_rate_units"),
+}
+
+
+def _summary_sql(name: str) -> str:
+    lo, hi = ("min(period)", "max(period)") if name in GOLD_TABLES_WITH_PERIOD else ("NULL", "NULL")
+    return (
+        f"SELECT '{name}' AS table_name, CAST(count(*) AS BIGINT) AS rows, "
+        f"CAST({GOLD_COLUMN_COUNTS[name]} AS INTEGER) AS columns, CAST({lo} AS DATE) AS min_period, "
+        f"CAST({hi} AS DATE) AS max_period FROM t_{name}"
+    )
+
+
+def _nonfinite_sql(name: str, column: str) -> str:
+    v = f"CAST({column} AS DOUBLE)"
+    return (
+        f"SELECT '{name}' AS table_name, '{column}' AS \"column\", "
+        f"CAST(count_if({v} IS NULL OR isnan({v})) AS BIGINT) AS missing, "
+        f"CAST(count_if(coalesce(isinf({v}), false)) AS BIGINT) AS infinite FROM t_{name}"
+    )
+
+
+_GOLD_CTES = [(f"t_{name}", sql) for name, sql in _GOLD_SQL.items()]
+GOLD_TABLE_SUMMARY_SQL = with_ctes(_GOLD_CTES, "\nUNION ALL\n".join(_summary_sql(n) for n in GOLD_COLUMN_COUNTS))
+NONFINITE_AUDIT_SQL = with_ctes(
+    _GOLD_CTES,
+    "\nUNION ALL\n".join(_nonfinite_sql(n, c) for n, cols in GOLD_RATIO_COLUMNS.items() for c in cols),
+)
