@@ -10,6 +10,8 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerline.sources import schemas
 
@@ -46,6 +48,27 @@ def read_retail_lines(spark: SparkSession, path: str) -> DataFrame:
     return spread(spark.read.schema(schemas.RAW_LINES).parquet(path))
 
 
+def read_retail_lines_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Landed invoice lines from a headered UTF-8 CSV export, every field as text.
+
+    Empty fields are null; nothing is trimmed or inferred, so the same
+    parsing rules apply as to the Parquet landing. ``ingested_at`` and
+    ``source_file`` are null when the export lacks them.
+    """
+    text = schemas.RAW_LINES.fieldNames()[:10]
+    df = (
+        spark.read.options(header="true", encoding="UTF-8", quote='"', escape='"', multiLine="true",
+                           ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false", enforceSchema="false")
+        .schema(T.StructType([T.StructField(c, T.StringType()) for c in text]))
+        .csv(path)
+    )
+    return df.select(
+        *text,
+        F.lit(None).cast("timestamp").alias("ingested_at"),
+        F.input_file_name().alias("source_file"),
+    )
+
+
 def read_product_labels(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.PRODUCT_LABELS).parquet(path)
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import bronze, quality, silver
 from ledgerline.sources import csv_files, schemas
+from ledgerline.sources.tables import read_retail_lines_csv
 from tests.lines import day, landed
 
 # Made-up lines whose text is awkward for CSV: empty and null descriptions, padding, tabs,
@@ -57,3 +58,17 @@ def test_contract_reports_missing_and_mistyped_columns(spark):
     assert got[("IsReturn", "type")] == 6
     assert got[("InvoiceDate", "not_null")] == 1
     assert got[("UnitPrice", "not_null")] == 2
+
+
+def test_landed_lines_read_from_csv_parse_like_parquet(spark, scratch):
+    raw = landed(spark, AWKWARD[:4])
+    path = os.path.join(scratch, "landed.csv")
+    text = raw.drop("ingested_at", "source_file")
+    text.write.options(header="true", quote='"', escape='"', ignoreLeadingWhiteSpace="false",
+                       ignoreTrailingWhiteSpace="false", nullValue="", emptyValue="").csv(path)
+    back = bronze.enrich_lines(read_retail_lines_csv(spark, path))
+    want = bronze.enrich_lines(raw)
+    # The CSV export has no way to tell an empty field from a missing one; both read as null.
+    got_rows = sorted(map(tuple, back.collect()), key=str)
+    want_rows = sorted((tuple(None if v == "" else v for v in r) for r in want.collect()), key=str)
+    assert got_rows == want_rows
