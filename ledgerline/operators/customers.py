@@ -269,6 +269,36 @@ def customer_retention_monthly(monthly_base: DataFrame) -> DataFrame:
     )
 
 
+def customer_cohort_retention(monthly_base: DataFrame) -> DataFrame:
+    """Cohort retention: of the known customers first active in a month, how many are active k months later.
+
+    A customer's cohort is its first active month (any customer-month row,
+    returns included); ``months_since`` counts calendar months from it.
+    One row per (cohort, months_since) with at least one active customer;
+    ``retention_rate`` is active over cohort size, to 4 places. The cohort
+    comes from a window over each customer's months, and the result is a
+    table of at most months x months rows.
+    """
+    active = monthly_base.filter(F.col("CustomerID").isNotNull()).select(
+        "CustomerID", month_start("YearMonth").alias("period")
+    ).distinct()
+    cohorts = active.withColumn("cohort_period", F.min("period").over(Window.partitionBy("CustomerID")))
+    since = F.months_between("period", "cohort_period").cast("bigint")
+    counts = cohorts.groupBy("cohort_period", since.alias("months_since")).agg(
+        F.count(F.lit(1)).alias("active_customers")
+    )
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(
+        Window.partitionBy("cohort_period")
+    )
+    return counts.select(
+        "cohort_period",
+        "months_since",
+        size.cast("bigint").alias("cohort_size"),
+        F.col("active_customers").cast("bigint").alias("active_customers"),
+        report_round(ratio(F.col("active_customers"), size), 4).alias("retention_rate"),
+    )
+
+
 def snapshot_from_feed(feed: DataFrame) -> DataFrame:
     """Normalise the CRM snapshot: trimmed IDs, dates as dates, exact repeats once."""
     return feed.select(
@@ -484,5 +514,20 @@ CHURN_RISK_SQL = sqlexpr.with_ctes(
 CUSTOMER_KPIS_SQL = sqlexpr.with_ctes(_LINE_INPUTS, customer_kpis_sql("snapshot", "base"))
 CUSTOMER_RETENTION_MONTHLY_SQL = sqlexpr.with_ctes(_LINE_INPUTS, retention_sql("base"))
 CUSTOMER_KPIS_FROM_FEEDS_SQL = sqlexpr.with_ctes(_FEED_INPUTS, customer_kpis_sql("snapshot", "base"))
+CUSTOMER_COHORT_RETENTION_SQL = sqlexpr.with_ctes(
+    _LINE_INPUTS,
+    f"""
+WITH a AS (SELECT DISTINCT CustomerID, {sqlexpr.month_start('YearMonth')} AS period FROM base WHERE CustomerID IS NOT NULL),
+c AS (SELECT CustomerID, min(period) AS cohort_period FROM a GROUP BY CustomerID),
+k AS (SELECT c.cohort_period, CAST(date_diff('month', c.cohort_period, a.period) AS BIGINT) AS months_since,
+             count(*) AS active_customers
+      FROM a JOIN c USING (CustomerID) GROUP BY 1, 2),
+s AS (SELECT cohort_period, active_customers AS cohort_size FROM k WHERE months_since = 0)
+SELECT k.cohort_period, k.months_since, CAST(s.cohort_size AS BIGINT) AS cohort_size,
+       CAST(k.active_customers AS BIGINT) AS active_customers,
+       {sqlexpr.rnd(sqlexpr.div('k.active_customers', 's.cohort_size'), 4)} AS retention_rate
+FROM k JOIN s USING (cohort_period)
+""",
+)
 CUSTOMER_RETENTION_FROM_FEEDS_SQL = sqlexpr.with_ctes(_FEED_INPUTS, retention_sql("base"))
 CUSTOMER_MONTHLY_KPIS_FROM_FEEDS_SQL = sqlexpr.with_ctes(_FEED_INPUTS, customer_monthly_kpis_sql("base"))

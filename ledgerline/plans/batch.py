@@ -165,6 +165,10 @@ def customer_retention_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.customer_retention_monthly(customer_monthly_base(spark, data_dir))
 
 
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.customer_cohort_retention(customer_monthly_base(spark, data_dir))
+
+
 def customer_kpis_from_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     feeds = customer_feeds(spark, data_dir)
     if feeds is None:

@@ -205,3 +205,23 @@ def test_empty_input(spark):
     assert countries.country_kpis(gold).count() == 0
     with pytest.raises(Exception, match="at least one month"):
         company.executive_summary(company.company_monthly_kpis(gold)).collect()
+
+
+def test_cohort_retention_against_brute_force(spark):
+    months = {"A": ["2023-01", "2023-02", "2023-04"], "B": ["2023-01", "2023-04"], "C": ["2023-02"], None: ["2023-01"]}
+    base = _base(spark, [(c, m) for c, ms in months.items() for m in ms] + [("A", "2023-02")])
+    got = {(str(r["cohort_period"]), r["months_since"]): (r["cohort_size"], r["active_customers"], r["retention_rate"])
+           for r in customers.customer_cohort_retention(base).collect()}
+    def index(month):
+        return int(month[:4]) * 12 + int(month[5:])
+
+    want = {}
+    known = {c: sorted(set(ms)) for c, ms in months.items() if c is not None}
+    for c, ms in known.items():
+        first = ms[0]
+        size = sum(1 for o in known.values() if o[0] == first)
+        for m in ms:
+            key = (f"{first}-01", index(m) - index(first))
+            n = want.get(key, (size, 0, 0))[1] + 1
+            want[key] = (size, n, round(n / size, 4))
+    assert got == want

@@ -50,6 +50,7 @@ CASES = {
     "churn_risk": L(customers.CHURN_RISK_SQL),
     "customer_kpis": L(customers.CUSTOMER_KPIS_SQL),
     "customer_retention_monthly": L(customers.CUSTOMER_RETENTION_MONTHLY_SQL),
+    "customer_cohort_retention": L(customers.CUSTOMER_COHORT_RETENTION_SQL),
     "customer_kpis_from_feeds": customers.CUSTOMER_KPIS_FROM_FEEDS_SQL,
     "customer_retention_from_feeds": customers.CUSTOMER_RETENTION_FROM_FEEDS_SQL,
     "customer_monthly_kpis_from_feeds": customers.CUSTOMER_MONTHLY_KPIS_FROM_FEEDS_SQL,
