@@ -16,7 +16,7 @@ from ledgerline.functions import sqlexpr
 from ledgerline.functions.dates import month_from_text, month_label, month_start
 from ledgerline.functions.numbers import growth, ratio, report_round
 from ledgerline.functions.text import strip_ws
-from ledgerline.operators.ranking import quantile_cut_points, score_from_cuts
+from ledgerline.operators.ranking import frozen, quantile_cut_points, score_from_cuts
 
 MONTHLY_BASE_COLUMNS = [
     "CustomerID",
@@ -164,6 +164,7 @@ def add_rfm_scores(snapshot: DataFrame, bins: int = 5, buckets: int | None = Non
         "F_score": F.coalesce(F.col("frequency").cast("double"), F.lit(0.0)),
         "M_score": F.coalesce(F.col("monetary").cast("double"), F.lit(0.0)),
     }
+    snapshot = frozen(snapshot)
     cuts = quantile_cut_points(snapshot, values, bins, buckets)
     scored = snapshot.withColumns({name: score_from_cuts(v, cuts[name]) for name, v in values.items()})
     code = F.col("R_score") * 100 + F.col("F_score") * 10 + F.col("M_score")

@@ -9,7 +9,7 @@ from ledgerline.functions import measures as m
 from ledgerline.functions import sqlexpr
 from ledgerline.functions.dates import month_label, month_start
 from ledgerline.functions.numbers import growth, ratio, report_round
-from ledgerline.operators.ranking import running_total
+from ledgerline.operators.ranking import frozen, running_total
 
 
 def _product_measures(lines: DataFrame, keys: list[str], *extra: F.Column) -> DataFrame:
@@ -104,13 +104,16 @@ def product_abc(
 
     Products are ordered by rounded net sales descending, ties by code. The
     running sum is distributed (``ranking.running_total``); the grand total is
-    a scalar subquery. Rounded net sales are re-read as decimals so the sums
-    are exact.
+    a scalar subquery. The (code, net sales) pairs are checkpointed once so
+    both read them without recomputing the product KPIs. Rounded net sales
+    are re-read as decimals so the sums are exact.
     """
-    base = product_kpis_df.select(
-        "StockCode",
-        F.col("net_sales").cast("decimal(30,2)").alias("_net"),
-    ).withColumn("_pos", F.greatest(F.col("_net"), F.lit(0).cast("decimal(30,2)")))
+    base = frozen(
+        product_kpis_df.select(
+            "StockCode",
+            F.col("net_sales").cast("decimal(30,2)").alias("_net"),
+        ).withColumn("_pos", F.greatest(F.col("_net"), F.lit(0).cast("decimal(30,2)")))
+    )
     total = base.agg(F.sum("_pos")).scalar()
     ranked = running_total(base, [F.col("_net").desc(), F.col("StockCode").asc()], "_pos", "_cum", buckets=buckets)
     denominator = F.when(total == 0, F.lit(1)).otherwise(total).cast("double")

@@ -35,6 +35,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def frozen(df: DataFrame) -> DataFrame:
+    """A reliable, eager checkpoint of ``df``: later passes read it instead of recomputing its lineage."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _bucket_count(spark: SparkSession, buckets: int | None) -> int:
     if buckets is not None:
         return max(1, buckets)
