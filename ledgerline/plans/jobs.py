@@ -137,9 +137,12 @@ def gold_lines_written(wh: Warehouse) -> DataFrame:
     return silver_ops.load_transactions(silver_lines_written(wh))
 
 
-def _check_contract(name: str, df: DataFrame) -> None:
-    """Validate a gold table against its KPI contract; failures are logged, never raised."""
-    for row in quality.gold_contract_violations({name: df}).collect():
+def _check_contract(wh: Warehouse, name: str) -> None:
+    """Validate a written gold table against its KPI contract; failures are logged, never raised.
+
+    The written table is checked, so the table is computed once.
+    """
+    for row in quality.gold_contract_violations({name: wh.read("gold", name)}).collect():
         log.warning("%s: %s %s fails on %d rows", row["table_name"], row["column"], row["rule"], row["failures"])
 
 
@@ -149,9 +152,8 @@ def task_transactions_base(wh: Warehouse) -> None:
 
 
 def task_company_monthly_kpis(wh: Warehouse) -> None:
-    df = company.company_monthly_kpis(gold_lines_written(wh))
-    _check_contract("company_monthly_kpis", df)
-    wh.write(df, "gold", "company_monthly_kpis")
+    wh.write(company.company_monthly_kpis(gold_lines_written(wh)), "gold", "company_monthly_kpis")
+    _check_contract(wh, "company_monthly_kpis")
 
 
 def task_revenue_monthly(wh: Warehouse) -> None:
@@ -169,26 +171,24 @@ def task_executive_summary(wh: Warehouse) -> None:
 
 def task_country_tables(wh: Warehouse) -> None:
     lines = gold_lines_written(wh)
-    monthly = countries.country_monthly_kpis(lines)
-    _check_contract("country_monthly_kpis", monthly)
-    wh.write(monthly, "gold", "country_monthly_kpis")
+    wh.write(countries.country_monthly_kpis(lines), "gold", "country_monthly_kpis")
+    _check_contract(wh, "country_monthly_kpis")
     wh.write(countries.country_kpis(lines), "gold", "country_kpis")
 
 
 def task_product_tables(wh: Warehouse) -> None:
     lines = gold_lines_written(wh)
     labels = inputs.labels(wh.spark, wh.data_dir)
-    monthly = products.product_monthly_kpis(lines, labels)
-    _check_contract("product_monthly_kpis", monthly)
-    wh.write(monthly, "gold", "product_monthly_kpis")
+    wh.write(products.product_monthly_kpis(lines, labels), "gold", "product_monthly_kpis")
+    _check_contract(wh, "product_monthly_kpis")
     wh.write(products.product_kpis(lines, labels), "gold", "product_kpis")
     wh.write(products.product_abc(wh.read("gold", "product_kpis")), "gold", "product_abc")
 
 
 def task_customer_monthly_kpis(wh: Warehouse) -> None:
     df = customers.customer_monthly_kpis(customers.customer_monthly_base(gold_lines_written(wh)))
-    _check_contract("customer_monthly_kpis", df)
     wh.write(df, "gold", "customer_monthly_kpis")
+    _check_contract(wh, "customer_monthly_kpis")
 
 
 def task_customer_tables(wh: Warehouse) -> None:
