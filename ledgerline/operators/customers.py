@@ -128,6 +128,87 @@ def customer_snapshot(gold_lines: DataFrame) -> DataFrame:
     )
 
 
+def customer_invoice_grain(gold_lines: DataFrame) -> DataFrame:
+    """Lines pre-aggregated to (customer, month, invoice, return flag), exact decimal sums.
+
+    Much smaller than the lines, and enough for both the monthly base and the
+    lifetime snapshot: an invoice is one row per month and flag, so monthly
+    orders are a count of rows and lifetime orders a distinct count over this
+    table. Undated lines keep a null month (the snapshot counts them).
+    """
+    return gold_lines.groupBy("CustomerID", "YearMonth", "InvoiceNo", "IsReturn").agg(
+        m.net_sales().alias("sales"),
+        m.cogs_net().alias("cogs"),
+        m.gp_net().alias("gp"),
+        F.coalesce(F.sum("Quantity"), F.lit(0).cast("decimal(1,0)")).alias("qty"),
+        F.min("InvoiceDate").alias("first_date"),
+        F.max("InvoiceDate").alias("last_date"),
+    )
+
+
+def _grain_sums(sale: F.Column) -> list[F.Column]:
+    zero = F.lit(0).cast("decimal(1,0)")
+    ret = ~sale
+    return [
+        F.coalesce(F.sum("sales"), zero).alias("net_sales"),
+        F.coalesce(F.sum("cogs"), zero).alias("cogs_net"),
+        F.coalesce(F.sum("gp"), zero).alias("gp_net"),
+        F.coalesce(F.sum(F.when(sale, F.col("qty"))), zero).alias("items_sold"),
+        F.coalesce(F.sum(F.when(sale, F.col("sales"))), zero).alias("gmv"),
+        F.abs(F.coalesce(F.sum(F.when(ret, F.col("sales"))), zero)).alias("returns_value"),
+    ]
+
+
+def monthly_base_from_grain(grain: DataFrame) -> DataFrame:
+    """``customer_monthly_base`` from ``customer_invoice_grain``."""
+    sale = ~F.col("IsReturn")
+    monthly = (
+        grain.filter(F.col("YearMonth").isNotNull())
+        .groupBy("CustomerID", "YearMonth")
+        .agg(*_grain_sums(sale), F.count_if(sale & F.col("InvoiceNo").isNotNull()).alias("orders"))
+    )
+    return monthly.select(
+        "CustomerID",
+        "YearMonth",
+        *[F.col(c).cast("double").alias(c) for c in ("net_sales", "cogs_net", "gp_net")],
+        "orders",
+        *[F.col(c).cast("double").alias(c) for c in ("items_sold", "gmv", "returns_value")],
+    )
+
+
+def snapshot_from_grain(grain: DataFrame) -> DataFrame:
+    """``customer_snapshot`` from ``customer_invoice_grain``."""
+    sale = ~F.col("IsReturn")
+    anchor = grain.filter(sale).agg(F.max("last_date")).scalar()
+    lifetime = grain.groupBy("CustomerID").agg(
+        *_grain_sums(sale),
+        F.min(F.when(sale, F.col("first_date"))).alias("first_purchase"),
+        F.max(F.when(sale, F.col("last_date"))).alias("last_purchase"),
+        F.count_distinct(F.when(sale, F.col("InvoiceNo"))).alias("orders"),
+    ).withColumnRenamed("gp_net", "gross_profit_net")
+    recency = F.datediff(anchor, F.col("last_purchase")).cast("bigint")
+    return lifetime.withColumn("recency_days", recency).select(
+        "CustomerID",
+        *[F.col(c).cast("double").alias(c) for c in ("net_sales", "cogs_net", "gross_profit_net")],
+        "first_purchase",
+        "last_purchase",
+        "orders",
+        *[F.col(c).cast("double").alias(c) for c in ("items_sold", "gmv", "returns_value")],
+        "recency_days",
+        risk_band(F.col("recency_days")).alias("recency_bucket"),
+        F.col("orders").cast("double").alias("frequency"),
+        F.col("net_sales").cast("double").alias("monetary"),
+        ratio("net_sales", "orders").alias("aov"),
+        ratio("gross_profit_net", "net_sales").alias("gross_margin_pct"),
+    )
+
+
+def customer_kpis_from_lines(gold_lines: DataFrame, horizon_months: int = 12) -> DataFrame:
+    """``customer_kpis`` with one pass over the lines: both inputs come from one frozen invoice grain."""
+    grain = frozen(customer_invoice_grain(gold_lines))
+    return customer_kpis(snapshot_from_grain(grain), monthly_base_from_grain(grain), horizon_months)
+
+
 def customer_monthly_kpis(monthly_base: DataFrame) -> DataFrame:
     """Customer x month KPIs: AOV, margin and growth against the customer's previous active month.
 

@@ -157,8 +157,7 @@ def churn_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = gold_lines(spark, data_dir)
-    return customers.customer_kpis(customers.customer_snapshot(lines), customers.customer_monthly_base(lines))
+    return customers.customer_kpis_from_lines(gold_lines(spark, data_dir))
 
 
 def customer_retention_monthly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ from ledgerline import __version__
 from ledgerline.functions.sqlexpr import with_ctes
 from ledgerline.operators import company, countries, customers, products, quality, returns
 from ledgerline.operators import silver as silver_ops
-from ledgerline.operators.ranking import ensure_checkpoint_dir
+from ledgerline.operators.ranking import ensure_checkpoint_dir, frozen
 from ledgerline.plans import inputs
 from ledgerline.sources import csv_files, schemas, tables
 
@@ -199,9 +199,9 @@ def task_customer_tables(wh: Warehouse) -> None:
         kpis = customers.customer_kpis_from_feeds(snapshot, monthly)
         retention = customers.customer_retention_from_feeds(monthly)
     else:
-        lines = gold_lines_written(wh)
-        base = customers.customer_monthly_base(lines)
-        kpis = customers.customer_kpis(customers.customer_snapshot(lines), base)
+        grain = frozen(customers.customer_invoice_grain(gold_lines_written(wh)))
+        base = customers.monthly_base_from_grain(grain)
+        kpis = customers.customer_kpis(customers.snapshot_from_grain(grain), base)
         retention = customers.customer_retention_monthly(base)
     wh.write(kpis, "gold", "customer_kpis")
     wh.write(retention, "gold", "customer_retention_monthly")
