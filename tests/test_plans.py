@@ -31,3 +31,14 @@ def test_catalog_labels_join_after_aggregation(spark, data_root):
     # The label join sits above the product aggregation, so it sees one row per product.
     join_at = plan.index("Join")
     assert "HashAggregate" in plan[join_at:]
+
+
+def test_line_aggregations_stay_hash_based(spark, data_root):
+    """Aggregations over the lines must not fall back to sorting; only small second levels may."""
+    folder = os.path.join(data_root, "sf0.001")
+    for name in ("country_kpis", "company_monthly_kpis", "customer_snapshot", "returns_monthly"):
+        assert "SortAggregate" not in plan_of(getattr(batch, name)(spark, folder)), name
+    for name in ("invoices_fact", "product_kpis"):
+        plan = plan_of(getattr(batch, name)(spark, folder))
+        lines_agg = [line for line in plan.splitlines() if "sum(" in line and "Aggregate" in line]
+        assert lines_agg and all("HashAggregate" in line for line in lines_agg), name
