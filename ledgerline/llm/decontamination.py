@@ -5,7 +5,7 @@ shares: 1 means that a passage holds all words of an item. An item that reaches
 of its rarest words, so only these are looked up at first. Their largest impacts, kept for each block of items
 as in block-max WAND, bound what a passage can still reach; blocks below the threshold are skipped, and the
 items of the others are scored in full. A retrieved item is confirmed by the shingles of its question and the
-words of its answer in that passage.
+words of its answer in that passage. Case does not matter, in any alphabet.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -148,7 +149,7 @@ def _slices(benchmark: DataFrame) -> list[list[tuple]]:
         rows = items.filter(F.pmod(F.xxhash64("item_id", "question"), F.lit(n)) == k).collect()
         hashed = []
         for part in ("question", "answer"):
-            words, offsets = word_hashes(pa.array([r[part] for r in rows], pa.string()))
+            words, offsets = word_hashes(pc.utf8_lower(pa.array([r[part] for r in rows], pa.string())))
             hashed.append([words[a:b] for a, b in zip(offsets[:-1], offsets[1:])])
         slices.append([(r.item_id, *_parted(q, a)) for r, q, a in zip(rows, *hashed)])
     return slices
@@ -156,7 +157,7 @@ def _slices(benchmark: DataFrame) -> list[list[tuple]]:
 
 def _best(rows: pa.RecordBatch, indexes: list[_Index]) -> dict[tuple, tuple]:
     """The best passage of every (text, item) found in a block of rows."""
-    words, offsets = word_hashes(rows.column("text"))
+    words, offsets = word_hashes(pc.utf8_lower(rows.column("text")))
     best: dict[tuple, tuple] = {}
     for index in indexes:
         for text, item, *found in index.search(words, offsets):
