@@ -231,7 +231,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     )
     placed = staged(banded.join(buckets, "bucket").select("bucket", "member", F.explode(pairs).alias("pair")))
     candidates = placed.select(F.col("member").alias("doc_id")).distinct()
-    sets = texts.join(candidates, "doc_id", "left_semi").mapInArrow(
+    # Candidates grow with the corpus, so they are never broadcast.
+    sets = texts.join(candidates.hint("merge"), "doc_id", "left_semi").mapInArrow(
         _shingled, T.StructType().add("member", id_type).add("shingles", longs)
     )
     links = (
