@@ -15,7 +15,7 @@ from ledgerline.llm.staging import staged
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the classifier, trained on ``labels``, accepts."""
     model = quality_model.train_quality_model(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    return quality_model.score_documents(docs, model).filter("predicted = 1").select(*docs.columns)
+    return quality_model.accepted_documents(docs, model)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

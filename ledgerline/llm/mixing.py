@@ -145,8 +145,6 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), mo
 def mixed_documents(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: float = 3.0) -> DataFrame:
     """The rows of ``documents``, each as often as the mix takes it; rows that share a doc_id share the highest count."""
     copies = mix_sources(documents, weights, most).groupBy("doc_id").agg(F.max("copies").alias("_copies"))
-    ids = copies.filter("_copies > 0").withColumnRenamed("doc_id", "_id")
-    joined = documents.join(ids, documents["doc_id"].eqNullSafe(ids["_id"]))
-    return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(
-        *[documents[c] for c in documents.columns]
-    )
+    rows = documents.select(F.struct("*").alias("document"))
+    taken = rows.join(copies.filter("_copies > 0"), rows["document.doc_id"].eqNullSafe(copies["doc_id"]))
+    return taken.select("document", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select("document.*")

@@ -256,7 +256,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 def without_near_duplicates(documents: DataFrame) -> DataFrame:
     """The rows of ``documents`` that are kept, one for each component; of rows that repeat a doc_id, one stays."""
     kept = near_duplicates(documents).filter("kept").groupBy(F.col("doc_id").alias("_id")).agg(F.count("*").alias("_rows"))
-    rows = documents.join(kept, documents["doc_id"].eqNullSafe(kept["_id"]))
-    single = rows.filter("_rows = 1 OR _id IS NULL").select(*documents.columns)
-    repeated = rows.filter("_rows > 1 AND _id IS NOT NULL").select(*documents.columns)
-    return single.unionByName(repeated.dropDuplicates(["doc_id"]))
+    rows = documents.select(F.struct("*").alias("document"))
+    rows = rows.join(kept, rows["document.doc_id"].eqNullSafe(kept["_id"])).withColumn("single", F.expr("_rows = 1 OR _id IS NULL"))
+    repeated = rows.filter("NOT single").dropDuplicates(["_id"])
+    return rows.filter("single").unionByName(repeated).select("document.*")

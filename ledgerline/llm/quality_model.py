@@ -121,9 +121,16 @@ def train_quality_model(documents: DataFrame, labels: DataFrame, max_rows: int =
 
 
 def score_documents(documents: DataFrame, model: RuleModel) -> DataFrame:
-    """Add ``score`` (0 to 1) and ``predicted`` (1 if the score reaches ``ACCEPTED_SCORE``) to every row.
+    """Every row of ``documents`` as ``document``, with ``score`` (0 to 1) and ``predicted``.
 
-    Null and empty texts are scored like any other, from statistics that are 0; repeated rows score alike.
+    ``predicted`` is 1 if the score reaches ``ACCEPTED_SCORE``. Null and empty texts are scored like any
+    other, from statistics that are 0; repeated rows score alike; no rows give no rows.
     """
-    scored = text_statistics(documents).withColumn("score", model.score()).drop(*STATISTICS)
+    rows = documents.select(F.struct("*").alias("document"), "text")
+    scored = text_statistics(rows).select("document", model.score().alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= ACCEPTED_SCORE).cast("int"))
+
+
+def accepted_documents(documents: DataFrame, model: RuleModel) -> DataFrame:
+    """The rows of ``documents`` that the model accepts."""
+    return score_documents(documents, model).filter("predicted = 1").select("document.*")

@@ -53,7 +53,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = _table(spark, data_dir, "labels").filter(~is_held_out(F.col("doc_id")))
     model = quality_model.train_quality_model(documents, labels)
     return quality_model.score_documents(documents, model).select(
-        "doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score", "predicted"
+        "document.doc_id", is_held_out(F.col("document.doc_id")).alias("held_out"), "score", "predicted"
     )
 
 

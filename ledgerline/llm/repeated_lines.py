@@ -80,18 +80,15 @@ def remove_repeated_lines(documents: DataFrame, min_words: int = 50) -> DataFram
     count as one document and are treated alike; no rows give no rows. All columns of the input are kept
     but one called ``removed_lines``, which is replaced.
     """
-    copies = later_copies(documents, min_words).select(
-        F.col("doc.doc_id").alias("_id"), F.col("doc.version").alias("_version"), F.col("lines").alias("_lines")
-    )
-    lines = F.split("text", "\n")
-    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_lines"))
-    text = F.when(F.col("_lines").isNull(), F.col("text")).otherwise(
-        F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n")
-    )
-    same = documents["doc_id"].eqNullSafe(copies["_id"]) & (F.xxhash64(documents["text"]) == copies["_version"])
-    return (
-        documents.join(copies, same, "left")
-        .withColumn("text", text)
-        .withColumn("removed_lines", F.coalesce("_lines", F.array().cast("array<int>")))
-        .drop("_id", "_version", "_lines")
+    copies = later_copies(documents, min_words)
+    rows = documents.select(
+        F.struct(*[documents[c] for c in documents.columns if c != "removed_lines"]).alias("document"),
+        F.struct("doc_id", F.xxhash64("text").alias("version")).alias("own"),
     )
+    text, lines = F.col("document.text"), F.split("document.text", "\n")
+    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("lines"))
+    shortened = F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n")
+    return rows.join(copies, rows["own"] == copies["doc"], "left").select(
+        F.col("document").withField("text", F.when(F.col("lines").isNull(), text).otherwise(shortened)).alias("document"),
+        F.coalesce("lines", F.array().cast("array<int>")).alias("removed_lines"),
+    ).select("document.*", "removed_lines")
