@@ -8,4 +8,4 @@ function built from native Spark expressions.
 """
 
 __all__ = ["functions", "operators", "sources", "plans", "streaming"]
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -12,7 +12,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Landed numbers: an optional sign, digits, and an optional decimal part.
-NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+NUMBER = r"[+-]?[0-9]+(\.[0-9]+)?"
+# \z and not $, which would also match before a final line break.
+NUMBER_PATTERN = rf"^{NUMBER}\z"
 
 
 def parse_number(text: Column | str, dtype: str = "double") -> Column:

@@ -7,7 +7,7 @@ zero-safe ratios, growth, white-space stripping and landed-number parsing.
 from __future__ import annotations
 
 from ledgerline.functions.dates import INVOICE_TS_PATTERN, MONTH_PATTERN
-from ledgerline.functions.numbers import NUMBER_PATTERN
+from ledgerline.functions.numbers import NUMBER
 from ledgerline.functions.text import WHITESPACE_CODEPOINTS
 
 
@@ -38,7 +38,7 @@ def strip(expr: str) -> str:
 
 
 def number(expr: str, dtype: str = "DOUBLE") -> str:
-    return f"(CASE WHEN regexp_full_match({expr}, '{NUMBER_PATTERN[1:-1]}') THEN TRY_CAST({expr} AS {dtype}) END)"
+    return f"(CASE WHEN regexp_full_match({expr}, '{NUMBER}') THEN TRY_CAST({expr} AS {dtype}) END)"
 
 
 def invoice_date(expr: str) -> str:

@@ -12,8 +12,8 @@ from ledgerline.sources.schemas import AMOUNT, BRONZE_LINES, QTY
 
 
 def _money(text: str) -> F.Column:
-    """Parse a landed price or cost and round it to cents on the double value."""
-    return report_round(parse_number(text), 2).cast(QTY)
+    """Parse a landed price or cost and round it to cents on the double value; one too large for a price is null."""
+    return report_round(parse_number(text), 2).try_cast(QTY)
 
 
 def enrich_lines(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:

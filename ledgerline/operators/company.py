@@ -10,24 +10,6 @@ from ledgerline.functions import sqlexpr
 from ledgerline.functions.dates import month_start
 from ledgerline.functions.numbers import growth, ratio, report_round
 
-COMPANY_MONTHLY_COLUMNS = [
-    "period",
-    "YearMonth",
-    "orders",
-    "customers",
-    "items_sold",
-    "gmv",
-    "returns_value",
-    "return_rate_value",
-    "net_sales",
-    "cogs_net",
-    "gp_net",
-    "gross_margin_pct",
-    "net_sales_mom",
-    "aov",
-]
-
-
 def company_month_measures(gold_lines: DataFrame) -> DataFrame:
     """Unrounded company measures per month (exact decimals); undated lines are left out."""
     return (

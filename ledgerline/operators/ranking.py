@@ -104,9 +104,9 @@ def quantile_cut_points(
     ).select("_x._m", "_x._v")
     counts = long.groupBy("_m", "_v").agg(F.count(F.lit(1)).alias("_cnt"))
     ranked = running_total(counts, [F.col("_v").asc()], "_cnt", "_cum", partition_by=["_m"], buckets=buckets)
-    n = F.sum("_cnt").over(Window.partitionBy("_m"))
+    sizes = ranked.groupBy("_m").agg(F.sum("_cnt").alias("_n"))  # one row per measure
     r = F.col("_cum") - F.col("_cnt")
-    with_n = ranked.withColumn("_n", n)
+    with_n = ranked.join(F.broadcast(sizes), "_m")
     cuts = with_n.groupBy("_m").agg(
         *[
             F.max(F.when(F.lit(bins) * r <= F.lit(k) * (F.col("_n") - 1), F.col("_v"))).alias(f"c{k}")
@@ -133,7 +133,8 @@ def exact_quantiles(long: DataFrame, group: str, value: str, qs: dict[str, float
     ``percentile`` computes it, but without holding a group's values in one
     task: distinct values are counted, ranked with ``running_total``, and only
     the values at the two ranks around each position are kept.
-    Returns one row per group with one column per name in ``qs``.
+    Returns one row per group with one column per name in ``qs``. Meant for a few groups, such as measure
+    names: the wanted ranks, one row per group and quantile, are broadcast.
     """
     vals = long.filter(F.col(value).isNotNull())
     counts = vals.groupBy(group, value).agg(F.count(F.lit(1)).alias("_cnt"))
@@ -159,10 +160,10 @@ def exact_quantiles(long: DataFrame, group: str, value: str, qs: dict[str, float
     def at(rank: str) -> Column:
         return (before <= F.col(rank)) & (F.col(rank) < F.col("_cum"))
 
-    lo_vals = ranked.join(targets, group).filter(at("_lo")).select(
+    lo_vals = ranked.join(F.broadcast(targets), group).filter(at("_lo")).select(
         group, "_q", "_pos", "_lo", "_hi", F.col(value).cast("double").alias("_lo_v")
     )
-    hi_vals = ranked.join(targets, group).filter(at("_hi")).select(
+    hi_vals = ranked.join(F.broadcast(targets), group).filter(at("_hi")).select(
         group, "_q", F.col(value).cast("double").alias("_hi_v")
     )
     picked = lo_vals.join(hi_vals, [group, "_q"])

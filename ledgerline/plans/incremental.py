@@ -33,7 +33,7 @@ def incremental_country_monthly_upsert(spark: SparkSession, data_dir: str, loads
     """After each load, upsert the country-month KPI rows it affects; return the KPI table."""
     raw = tables.read_retail_lines(spark, tables.table_path(data_dir, "retail_lines"))
     root = _run_root(spark, data_dir, "country-upsert")
-    for i, cutoff in enumerate(incremental.load_cutoffs(raw, loads)):
-        touched = incremental.merge_landed_lines(spark, raw, root, cutoff)
-        incremental.upsert_country_monthly(spark, root, touched, str(i))
+    for cutoff in incremental.load_cutoffs(raw, loads):
+        incremental.merge_landed_lines(spark, raw, root, cutoff)
+        incremental.upsert_country_monthly(spark, root)
     return spark.read.parquet(f"{root}/gold/country_monthly_kpis").select(*incremental.COUNTRY_MONTHLY_COLUMNS)

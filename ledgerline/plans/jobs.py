@@ -12,8 +12,8 @@ tables. The only files the jobs ever replace are the table folders they name
 themselves under the warehouse root.
 
 Warehouse root: the session setting ``ledgerline.warehouse.dir`` when set,
-else a folder named after the data folder inside the cluster's shared
-``spark.checkpoint.dir``.
+else a folder inside ``spark.sql.warehouse.dir`` that is named after the data
+folder and the state of its tables, so changed data never meets old tables.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ from ledgerline import __version__
 from ledgerline.functions.sqlexpr import with_ctes
 from ledgerline.operators import company, countries, customers, products, quality, returns
 from ledgerline.operators import silver as silver_ops
-from ledgerline.operators.ranking import ensure_checkpoint_dir, frozen
+from ledgerline.operators.ranking import frozen
 from ledgerline.plans import inputs
 from ledgerline.sources import csv_files, schemas, tables
 
@@ -72,9 +72,10 @@ def warehouse_root(spark: SparkSession, data_dir: str) -> str:
     configured = spark.conf.get("ledgerline.warehouse.dir", None)
     if configured:
         return configured.rstrip("/")
-    base = spark.conf.get("spark.checkpoint.dir", None) or ensure_checkpoint_dir(spark)
-    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{base.rstrip('/')}/ledgerline-warehouse/{__version__}/{tag}"
+    names = ("retail_lines", "product_labels", "customers_snapshot", "customers_monthly")
+    state = [tables.table_state(spark, tables.table_path(data_dir, name)) for name in names]
+    tag = hashlib.sha1("|".join([data_dir.rstrip("/"), *state]).encode()).hexdigest()[:12]
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/ledgerline/{__version__}/{tag}"
 
 
 @dataclass
@@ -84,13 +85,16 @@ class Warehouse:
     spark: SparkSession
     data_dir: str
     root: str
+    use_feeds: bool = True
     written: list[tuple[str, int]] = field(default_factory=list)
 
     @classmethod
-    def for_data(cls, spark: SparkSession, data_dir: str) -> Warehouse:
-        return cls(spark, data_dir, warehouse_root(spark, data_dir))
+    def for_data(cls, spark: SparkSession, data_dir: str, use_feeds: bool = True) -> Warehouse:
+        return cls(spark, data_dir, warehouse_root(spark, data_dir), use_feeds)
 
     def path(self, layer: str, name: str) -> str:
+        if layer == "gold" and not self.use_feeds:
+            layer = "gold_from_lines"
         return f"{self.root}/{layer}/{name}"
 
     def exists(self, layer: str, name: str) -> bool:
@@ -100,7 +104,8 @@ class Warehouse:
         """Replace the table, then count what was written."""
         writer = df.write.mode("overwrite")
         if partition_by:
-            writer = writer.partitionBy(partition_by)
+            # Rows of a partition meet first, so file counts follow the data and not the number of tasks.
+            writer = df.hint("rebalance", F.col(partition_by)).write.mode("overwrite").partitionBy(partition_by)
         path = self.path(layer, name)
         writer.parquet(path)
         rows = self.spark.read.parquet(path).count()
@@ -120,7 +125,7 @@ class Warehouse:
 
 # Silver layer.
 def write_silver_lines(wh: Warehouse) -> None:
-    """Parse and clean the landed lines once; write them partitioned by month, and the quarantine."""
+    """Parse and clean the landed lines once; write them partitioned by month."""
     bronze = inputs.bronze_lines(wh.spark, wh.data_dir)
     wh.write(silver_ops.transactions_base(bronze), "silver", "transactions_base", partition_by="YearMonth")
     dropped = silver_ops.invalid_sale_count(bronze).first()["invalid_sales"]
@@ -192,8 +197,8 @@ def task_customer_monthly_kpis(wh: Warehouse) -> None:
 
 
 def task_customer_tables(wh: Warehouse) -> None:
-    """From the CRM feeds when both exist, else from the lines."""
-    feeds = inputs.customer_feeds(wh.spark, wh.data_dir)
+    """From the CRM feeds when both exist and the warehouse uses them, else from the lines."""
+    feeds = inputs.customer_feeds(wh.spark, wh.data_dir) if wh.use_feeds else None
     if feeds is not None:
         snapshot, monthly = feeds
         kpis = customers.customer_kpis_from_feeds(snapshot, monthly)
@@ -338,11 +343,16 @@ def lines_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_files.read_csv(spark, path, schemas.SILVER_LINES)
 
 
-def _written_gold(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """Every gold table read back by name; the gold layer is rebuilt first when any is missing."""
-    wh = Warehouse.for_data(spark, data_dir)
+def _written_gold(spark: SparkSession, data_dir: str, use_feeds: bool = True) -> dict[str, DataFrame]:
+    """Every gold table, written first where it is missing, and read back by name."""
+    wh = Warehouse.for_data(spark, data_dir, use_feeds)
     if not all(wh.exists("gold", name) for name in GOLD_TABLES):
-        gold_rebuild(spark, data_dir)
+        run_tasks(wh, list(GOLD_TASK_ORDER))
+    return read_gold(wh)
+
+
+def read_gold(wh: Warehouse) -> dict[str, DataFrame]:
+    """The gold tables that exist, by name; fails when there is none."""
     found = {name: wh.read("gold", name) for name in GOLD_TABLES if wh.exists("gold", name)}
     if not found:
         raise ValueError(f"no gold table under {wh.root}/gold")
@@ -369,11 +379,11 @@ def publish_gold_tables(spark: SparkSession, data_dir: str, dataset: str = "reta
 
 
 def gold_table_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.gold_table_summary(_written_gold(spark, data_dir))
+    return quality.gold_table_summary(_written_gold(spark, data_dir, use_feeds=False))
 
 
 def nonfinite_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.nonfinite_audit(_written_gold(spark, data_dir))
+    return quality.nonfinite_audit(_written_gold(spark, data_dir, use_feeds=False))
 
 
 def gold_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -382,7 +392,7 @@ def gold_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     Table summaries (rows, columns), the non-finite audit, the monthly
     country-company reconciliation and the top returned country-months.
     """
-    gold = _written_gold(spark, data_dir)
+    gold = _written_gold(spark, data_dir, use_feeds=False)
     summary = quality.gold_table_summary(gold)
     audit = quality.nonfinite_audit(gold)
     recon = quality.reconcile_country_company(gold["company_monthly_kpis"], gold["country_monthly_kpis"])
@@ -416,7 +426,7 @@ def gold_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB) for the job reports: the row count of each table a job writes, over the
 # line layers of ``silver.with_line_layers``. The customer tables come from the CRM feeds.
-def _gold_table_sql() -> dict[str, str]:
+def _gold_table_sql(use_feeds: bool = True) -> dict[str, str]:
     return {
         "company_monthly_kpis": company.COMPANY_MONTHLY_KPIS_SQL,
         "revenue_monthly": company.REVENUE_MONTHLY_SQL,
@@ -427,8 +437,10 @@ def _gold_table_sql() -> dict[str, str]:
         "product_kpis": products.PRODUCT_KPIS_SQL,
         "product_abc": products.PRODUCT_ABC_SQL,
         "customer_monthly_kpis": customers.CUSTOMER_MONTHLY_KPIS_SQL,
-        "customer_kpis": customers.CUSTOMER_KPIS_FROM_FEEDS_SQL,
-        "customer_retention_monthly": customers.CUSTOMER_RETENTION_FROM_FEEDS_SQL,
+        "customer_kpis": customers.CUSTOMER_KPIS_FROM_FEEDS_SQL if use_feeds else customers.CUSTOMER_KPIS_SQL,
+        "customer_retention_monthly": (
+            customers.CUSTOMER_RETENTION_FROM_FEEDS_SQL if use_feeds else customers.CUSTOMER_RETENTION_MONTHLY_SQL
+        ),
         "returns_invoices": returns.RETURNS_INVOICES_SQL,
         "returns_by_product": returns.RETURNS_BY_PRODUCT_SQL,
         "returns_by_country": returns.RETURNS_BY_COUNTRY_SQL,
@@ -533,9 +545,9 @@ def _nonfinite_sql(name: str, column: str) -> str:
     )
 
 
-_GOLD_CTES = [(f"t_{name}", sql) for name, sql in _GOLD_SQL.items()]
-GOLD_TABLE_SUMMARY_SQL = with_ctes(_GOLD_CTES, "\nUNION ALL\n".join(_summary_sql(n) for n in GOLD_COLUMN_COUNTS))
+_LINE_GOLD_CTES = [(f"t_{name}", sql) for name, sql in _gold_table_sql(use_feeds=False).items()]
+GOLD_TABLE_SUMMARY_SQL = with_ctes(_LINE_GOLD_CTES, "\nUNION ALL\n".join(_summary_sql(n) for n in GOLD_COLUMN_COUNTS))
 NONFINITE_AUDIT_SQL = with_ctes(
-    _GOLD_CTES,
+    _LINE_GOLD_CTES,
     "\nUNION ALL\n".join(_nonfinite_sql(n, c) for n, cols in GOLD_RATIO_COLUMNS.items() for c in cols),
 )

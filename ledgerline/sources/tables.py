@@ -7,8 +7,6 @@ read with its fixed schema, so column pruning and filters reach the scan.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,32 +18,29 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def _on_file_system(spark: SparkSession, path: str):
+    """A path and the Hadoop file system it lies on, which also serves plain and ``file:/`` paths."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on its file system (local or distributed)."""
-    if "://" not in path:
-        return os.path.exists(path)
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    hpath, fs = _on_file_system(spark, path)
     return fs.exists(hpath)
 
 
-def spread(df: DataFrame, min_splits: int | None = None) -> DataFrame:
-    """Round-robin the rows when the scan has fewer splits than the cluster has cores.
-
-    A landed file written as one row group is read by one task however large
-    it is; spreading it lets parsing and the partial aggregations use every
-    core. Scans that already have enough splits are left alone.
-    """
-    wanted = min_splits or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= wanted:
-        return df
-    return df.repartition(wanted)
+def table_state(spark: SparkSession, path: str) -> str:
+    """Size and time of the last change of a table, or an empty text when there is none."""
+    hpath, fs = _on_file_system(spark, path)
+    if not fs.exists(hpath):
+        return ""
+    return f"{fs.getContentSummary(hpath).getLength()}@{fs.getFileStatus(hpath).getModificationTime()}"
 
 
 def read_retail_lines(spark: SparkSession, path: str) -> DataFrame:
     """Landed invoice lines, all business fields as text."""
-    return spread(spark.read.schema(schemas.RAW_LINES).parquet(path))
+    return spark.read.schema(schemas.RAW_LINES).parquet(path)
 
 
 def read_retail_lines_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -19,7 +19,7 @@ from ledgerline.streaming.landed import landed_stream
 
 
 def start_clean_lines(spark: SparkSession, landing_dir: str, silver_dir: str, quarantine_dir: str, checkpoint_dir: str,
-                      max_files_per_trigger: int = 1, available_now: bool = True):
+                      max_files_per_trigger: int | None = None, available_now: bool = True):
     """Start both sink queries; returns them (call ``awaitTermination`` or ``stop``)."""
     raw = landed_stream(spark, landing_dir, max_files_per_trigger)
     bronze = bronze_ops.enrich_lines(raw)
@@ -36,7 +36,7 @@ def start_clean_lines(spark: SparkSession, landing_dir: str, silver_dir: str, qu
     return clean, rejected
 
 
-def stream_clean_lines(spark: SparkSession, landing_dir: str, root: str, max_files_per_trigger: int = 1) -> DataFrame:
+def stream_clean_lines(spark: SparkSession, landing_dir: str, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the cleaning streams over everything landed so far; return the silver table."""
     silver_dir, quarantine_dir = f"{root}/silver/transactions_base", f"{root}/quarantine/rejected_lines"
     for query in start_clean_lines(spark, landing_dir, silver_dir, quarantine_dir, f"{root}/checkpoints",

@@ -39,7 +39,7 @@ def write_mark(spark: SparkSession, marks_dir: str, cutoff: dt.datetime) -> None
 
 def _replace_months(df: DataFrame, staging: str, target: str) -> None:
     """Stage the rows, then replace only the month partitions present in them."""
-    df.write.mode("overwrite").parquet(staging)
+    df.hint("rebalance", F.col("YearMonth")).write.mode("overwrite").parquet(staging)
     staged = df.sparkSession.read.parquet(staging)
     staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("YearMonth").parquet(target)
 
@@ -69,15 +69,27 @@ def read_loaded_lines(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/silver/transactions_base").select(*schemas.SILVER_LINES.fieldNames())
 
 
-def upsert_country_monthly(spark: SparkSession, root: str, touched: list[str | None], tag: str) -> None:
-    """Recompute touched months' country measures, then restate every row they affect.
+def upsert_country_monthly(spark: SparkSession, root: str) -> None:
+    """Bring the country-month KPIs up to date with the loaded lines.
 
+    The KPI table has a mark of its own, written last, and the months to restate are those of all lines
+    landed after it. So an upsert that was stopped, or never began after its load, is made good by the next.
     Affected rows: all rows of a touched month (its shares change) and each
     country's next row after a touched month (its growth base changes).
     """
-    dated = [mth for mth in touched if mth is not None]
-    if not dated:
+    marks_dir = f"{root}/state/country_marks"
+    done, loaded = read_mark(spark, marks_dir), read_mark(spark, f"{root}/state/marks")
+    if loaded is None or loaded == done or not tables.table_exists(spark, f"{root}/silver/transactions_base"):
         return
+    silver = spark.read.parquet(f"{root}/silver/transactions_base").filter(F.col("YearMonth").isNotNull())
+    landed = silver if done is None else silver.filter(F.col("ingested_at") > F.lit(done))
+    dated = [r["YearMonth"] for r in landed.select("YearMonth").distinct().collect()]
+    if dated:
+        _restate_months(spark, root, dated, str(int(loaded.timestamp() * 1_000_000)))
+    write_mark(spark, marks_dir, loaded)
+
+
+def _restate_months(spark: SparkSession, root: str, dated: list[str], tag: str) -> None:
     measures_dir, result_dir = f"{root}/state/country_measures", f"{root}/gold/country_monthly_kpis"
     lines = silver_ops.load_transactions(read_loaded_lines(spark, root).filter(month_filter(dated)))
     _replace_months(countries.country_month_measures(lines), f"{root}/state/staging/measures-{tag}", measures_dir)

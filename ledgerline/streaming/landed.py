@@ -9,13 +9,15 @@ from ledgerline.operators import silver as silver_ops
 from ledgerline.sources import schemas
 
 
-def landed_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Stream the Parquet files of a landing folder, oldest first, with the fixed landed schema."""
-    return (
-        spark.readStream.schema(schemas.RAW_LINES)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(landing_dir)
-    )
+def landed_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the Parquet files of a landing folder, oldest first, with the fixed landed schema.
+
+    A micro-batch takes all files that have landed, or ``max_files_per_trigger`` at most when given.
+    """
+    reader = spark.readStream.schema(schemas.RAW_LINES)
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(landing_dir)
 
 
 def bronze_stream(raw: DataFrame) -> DataFrame:

@@ -43,7 +43,7 @@ def run_monthly_stream(
     landing_dir: str,
     root: str,
     measures: Callable[[DataFrame], DataFrame],
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Process everything landed so far and return the month-partitioned measures table."""
     lines_dir, measures_dir = f"{root}/lines", f"{root}/measures"
@@ -75,18 +75,18 @@ def run_monthly_stream(
     return spark.read.parquet(measures_dir)
 
 
-def stream_company_monthly(spark: SparkSession, landing_dir: str, root: str, max_files_per_trigger: int = 1) -> DataFrame:
+def stream_company_monthly(spark: SparkSession, landing_dir: str, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     monthly = run_monthly_stream(spark, landing_dir, root, company.company_month_measures, max_files_per_trigger)
     return company.company_kpis_from_measures(monthly)
 
 
 def stream_customer_monthly_base(
-    spark: SparkSession, landing_dir: str, root: str, max_files_per_trigger: int = 1
+    spark: SparkSession, landing_dir: str, root: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     monthly = run_monthly_stream(spark, landing_dir, root, customers.customer_monthly_base, max_files_per_trigger)
     return monthly.select(*customers.MONTHLY_BASE_COLUMNS)
 
 
-def stream_returns_monthly(spark: SparkSession, landing_dir: str, root: str, max_files_per_trigger: int = 1) -> DataFrame:
+def stream_returns_monthly(spark: SparkSession, landing_dir: str, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     monthly = run_monthly_stream(spark, landing_dir, root, returns.returns_month_measures, max_files_per_trigger)
     return returns.returns_monthly_from_measures(monthly)

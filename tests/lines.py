@@ -24,13 +24,11 @@ def day(s: str) -> str:
     return f"{s} 00:00:00"
 
 
-# The six-line example: two months, three products, three customers and an
-# anonymous line with no country.
-SIX_LINES = [
-    ("100", "A", "Alpha", "5", day("2021-01-05"), "20.00", "C1", "UK", "0.40", "12.00"),
-    ("101", "A", "Alpha", "-2", day("2021-02-02"), "20.00", "C1", "UK", "0.40", "12.00"),
-    ("102", "A", "Alpha", "2", day("2021-02-10"), "20.00", "C1", "UK", "0.40", "12.00"),
-    ("103", "B", "Beta", "3", day("2021-02-11"), "30.00", "C3", "UK", "0.50", "15.00"),
-    ("104", "B", "Beta", "1", day("2021-01-15"), "30.00", "C2", "France", "0.50", "15.00"),
-    ("105", "C", "Gamma", "4", day("2021-01-20"), "25.00", None, None, "0.60", "10.00"),
+# A small gift shop: two months, two products, two known customers and an anonymous one abroad.
+SHOP_LINES = [
+    ("S1", "MUG", "Mug", "10", day("2023-03-04"), "4.00", "K1", "Spain", "0.50", "2.00"),
+    ("S1", "CUP", "Cup", "2", day("2023-03-04"), "5.00", "K1", "Spain", "0.80", "1.00"),
+    ("S2", "MUG", "Mug", "5", day("2023-04-02"), "4.00", "K2", "Spain", "0.50", "2.00"),
+    ("C3", "MUG", "Mug", "-5", day("2023-04-09"), "4.00", "K2", "Spain", "0.50", "2.00"),
+    ("S4", "CUP", "Cup", "8", day("2023-04-20"), "5.00", None, "Italy", "0.80", "1.00"),
 ]

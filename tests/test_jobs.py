@@ -5,14 +5,14 @@ import os
 import pytest
 
 from ledgerline.plans import batch, jobs
-from tests.lines import SIX_LINES, landed
+from tests.lines import SHOP_LINES, landed
 
 
 @pytest.fixture()
 def folder(spark, scratch):
     data = os.path.join(scratch, "data")
-    landed(spark, SIX_LINES).write.parquet(os.path.join(data, "retail_lines.parquet"))
-    spark.conf.set("ledgerline.warehouse.dir", os.path.join(scratch, "warehouse"))
+    landed(spark, SHOP_LINES).write.parquet(os.path.join(data, "retail_lines.parquet"))
+    spark.conf.set("ledgerline.warehouse.dir", "file:" + os.path.join(scratch, "warehouse"))
     yield data
     spark.conf.unset("ledgerline.warehouse.dir")
 
@@ -30,11 +30,11 @@ def test_unknown_task_fails_before_writing(spark, folder, scratch):
 def test_run_artifacts_runs_targets_and_their_needs(spark, folder):
     got = report(jobs.run_artifacts(spark, folder, ["executive_summary", "country_tables"]))
     assert got == {
-        "transactions_base": 6,
+        "transactions_base": 5,
         "company_monthly_kpis": 2,
         "executive_summary": 1,
-        "country_monthly_kpis": 4,
-        "country_kpis": 3,
+        "country_monthly_kpis": 3,
+        "country_kpis": 2,
     }
     assert jobs.resolve(["executive_summary"]) == ["transactions_base", "company_monthly_kpis", "executive_summary"]
 
@@ -42,7 +42,7 @@ def test_run_artifacts_runs_targets_and_their_needs(spark, folder):
 def test_full_refresh_writes_every_table_and_reruns_the_same(spark, folder):
     first = report(jobs.full_refresh(spark, folder))
     assert set(first) == {"transactions_base", *jobs.GOLD_TABLES}
-    assert first["customer_kpis"] == 4 and first["product_abc"] == 3
+    assert first["customer_kpis"] == 3 and first["product_abc"] == 2
     assert report(jobs.full_refresh(spark, folder)) == first
     summary = {r["table_name"]: r["rows"] for r in jobs.gold_table_summary(spark, folder).collect()}
     assert summary == {k: v for k, v in first.items() if k != "transactions_base"}
@@ -61,5 +61,5 @@ def test_written_tables_equal_the_queries(spark, folder):
 
 def test_silver_rebuild_reports_eight_tables(spark, folder):
     got = report(jobs.silver_rebuild(spark, folder))
-    assert got["transactions_base"] == 6 and got["invoices_fact"] == 5 and got["credit_notes_fact"] == 1
+    assert got["transactions_base"] == 5 and got["invoices_fact"] == 3 and got["credit_notes_fact"] == 1
     assert set(got) == set(jobs.SILVER_TABLES)

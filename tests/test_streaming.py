@@ -75,12 +75,23 @@ def test_incremental_loads_are_idempotent_and_complete(spark, scratch):
     raw = landed(spark, ROWS)
     root = os.path.join(scratch, "inc")
     cuts = incremental.load_cutoffs(raw, 3)
-    for i, cut in enumerate(cuts):
-        touched = incremental.merge_landed_lines(spark, raw, root, cut)
-        incremental.upsert_country_monthly(spark, root, touched, str(i))
+    for cut in cuts:
+        incremental.merge_landed_lines(spark, raw, root, cut)
+        incremental.upsert_country_monthly(spark, root)
     lines = incremental.read_loaded_lines(spark, root)
     assert rows_of(lines) == rows_of(silver.transactions_base(bronze.enrich_lines(raw)))
     assert incremental.merge_landed_lines(spark, raw, root, cuts[-1]) == []
     assert rows_of(incremental.read_loaded_lines(spark, root)) == rows_of(lines)
     kpis = spark.read.parquet(os.path.join(root, "gold", "country_monthly_kpis")).select(*incremental.COUNTRY_MONTHLY_COLUMNS)
     assert rows_of(kpis) == rows_of(countries.country_monthly_kpis(batch_gold(raw)))
+
+
+def test_upsert_makes_good_for_a_load_that_stopped_before_it(spark, scratch):
+    raw = landed(spark, ROWS)
+    root = os.path.join(scratch, "stopped")
+    for k, cut in enumerate(incremental.load_cutoffs(raw, 3)):
+        incremental.merge_landed_lines(spark, raw, root, cut)
+        if k != 1:  # the second load stops after its merge
+            incremental.upsert_country_monthly(spark, root)
+    kpis = spark.read.parquet(os.path.join(root, "gold", "country_monthly_kpis")).select(*incremental.COUNTRY_MONTHLY_COLUMNS)
+    assert rows_of(kpis) == rows_of(countries.country_monthly_kpis(batch_gold(raw)))
