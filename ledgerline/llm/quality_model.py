@@ -8,6 +8,7 @@ into one Spark column expression, so scoring needs neither a model server nor Py
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -24,31 +25,33 @@ ACCEPTED_SCORE = 0.3
 Condition = tuple[str, str, float]
 
 
-def text_statistics(documents: DataFrame) -> DataFrame:
-    """``documents`` with the statistics named in ``STATISTICS``; a null or empty text has 0 in each."""
-    text = F.coalesce("text", F.lit(""))
+def once(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then(value)``, with ``value`` computed once however often ``then`` uses it, also below a filter."""
+    return F.transform(F.array(value), then)[0]
+
+
+def text_statistics(text: Column) -> Column:
+    """The statistics named in ``STATISTICS``, as a struct; a null or empty text has 0 in each."""
+    text = F.coalesce(text, F.lit(""))
     chars = F.greatest(F.char_length(text), F.lit(1))
-    n_words = F.greatest(F.size("_words"), F.lit(1))
-
-    def count_of(kind: str) -> Column:
-        return F.char_length(text) - F.char_length(F.regexp_replace(text, kind, ""))
-
-    return (
-        documents.withColumn("_words", words(text))
-        .withColumns(
-            {
-                "n_words": F.size("_words").cast("double"),
-                "chars_per_word": F.char_length(text) / n_words,
-                "distinct_share": F.size(F.array_distinct("_words")) / n_words,
-                "capital_share": F.char_length(F.regexp_replace(text, r"[^A-Z]+", "")) / chars,
-                "digit_share": count_of(r"[0-9]") / chars,
-                "mark_share": count_of(r"[!?]") / chars,
-                "symbol_share": count_of(r"[#*$%&|<>@^~=+\\/{}\[\]_]") / chars,
-                "line_share": count_of(r"\n") / n_words,
-            }
+
+    def share_of(kind: str) -> Column:
+        return (F.char_length(text) - F.char_length(F.regexp_replace(text, kind, ""))) / chars
+
+    def measured(words_: Column) -> Column:
+        n_words = F.greatest(F.size(words_), F.lit(1))
+        return F.struct(
+            F.size(words_).cast("double").alias("n_words"),
+            (F.char_length(text) / n_words).alias("chars_per_word"),
+            (F.size(F.array_distinct(words_)) / n_words).alias("distinct_share"),
+            (F.char_length(F.regexp_replace(text, r"[^A-Z]+", "")) / chars).alias("capital_share"),
+            share_of(r"[0-9]").alias("digit_share"),
+            share_of(r"[!?]").alias("mark_share"),
+            share_of(r"[#*$%&|<>@^~=+\\/{}\[\]_]").alias("symbol_share"),
+            share_of(r"\n").alias("line_share"),
         )
-        .drop("_words")
-    )
+
+    return once(words(text), measured)
 
 
 STATISTICS = (
@@ -68,10 +71,10 @@ def tree_rules(tree_text: str, names: tuple[str, ...]) -> set[tuple[Condition, .
     return rules
 
 
-def holds(rule: tuple[Condition, ...]) -> Column:
+def holds(rule: tuple[Condition, ...], statistics: Column) -> Column:
     result = F.lit(True)
     for name, sign, value in rule:
-        result = result & (F.col(name) <= value if sign == "<=" else F.col(name) > value)
+        result = result & (statistics[name] <= value if sign == "<=" else statistics[name] > value)
     return result
 
 
@@ -81,25 +84,29 @@ class RuleModel:
     def __init__(self, intercept: float, weights: dict[tuple[Condition, ...], float]):
         self.intercept, self.weights = intercept, weights
 
-    def score(self) -> Column:
-        total = F.lit(self.intercept)
-        for rule, weight in self.weights.items():
-            total = total + F.when(holds(rule), weight).otherwise(0.0)
-        return 1 / (1 + F.exp(-total))
+    def score(self, statistics: Column) -> Column:
+        def logistic(s: Column) -> Column:
+            total = F.lit(self.intercept)
+            for rule, weight in self.weights.items():
+                total = total + F.when(holds(rule, s), weight).otherwise(0.0)
+            return 1 / (1 + F.exp(-total))
+
+        return once(statistics, logistic)
 
 
 def fit_rules(labelled: DataFrame, label: str = "quality", trees: int = 12, depth: int = 3, penalty: float = 0.001) -> RuleModel:
-    """Fit on rows with text statistics and a 0/1 label. Without both labels the score is constant."""
+    """Fit on rows of ``statistics`` and a 0/1 label. Without both labels the score is constant."""
     rows, good = labelled.agg(F.count("*"), F.coalesce(F.sum(label), F.lit(0))).first()
     if good in (0, rows):
         return RuleModel(0.0 if not rows else 4.0 if good else -4.0, {})
-    data = VectorAssembler(inputCols=list(STATISTICS), outputCol="statistics").transform(labelled)
-    data = data.select("statistics", *STATISTICS, F.col(label).cast("double").alias("label")).cache()
+    data = VectorAssembler(inputCols=list(STATISTICS), outputCol="features").transform(
+        labelled.select("statistics", "statistics.*", F.col(label).cast("double").alias("label"))
+    ).cache()
     forest = RandomForestClassifier(
-        featuresCol="statistics", numTrees=trees, maxDepth=depth, featureSubsetStrategy="onethird", seed=7
+        featuresCol="features", numTrees=trees, maxDepth=depth, featureSubsetStrategy="onethird", seed=7
     ).fit(data)
     rules = sorted(set().union(*(tree_rules(t.toDebugString, STATISTICS) for t in forest.trees)))
-    flags = data.select("label", *[holds(r).cast("double").alias(f"rule_{i}") for i, r in enumerate(rules)])
+    flags = data.select("label", *[holds(r, F.col("statistics")).cast("double").alias(f"rule_{i}") for i, r in enumerate(rules)])
     flags = VectorAssembler(inputCols=flags.columns[1:], outputCol="rules").transform(flags).select("label", "rules")
     lasso = LogisticRegression(
         featuresCol="rules", elasticNetParam=1.0, regParam=penalty, standardization=False, maxIter=60
@@ -117,7 +124,7 @@ def train_quality_model(documents: DataFrame, labels: DataFrame, max_rows: int =
     share = max_rows / max(known.count(), 1)
     drawn = known.filter(unit_hash(F.lit("train"), "doc_id") < share)
     texts = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
-    return fit_rules(staged(text_statistics(texts).select("quality", *STATISTICS)))
+    return fit_rules(staged(texts.select("quality", text_statistics(F.col("text")).alias("statistics"))))
 
 
 def score_documents(documents: DataFrame, model: RuleModel) -> DataFrame:
@@ -126,8 +133,8 @@ def score_documents(documents: DataFrame, model: RuleModel) -> DataFrame:
     ``predicted`` is 1 if the score reaches ``ACCEPTED_SCORE``. Null and empty texts are scored like any
     other, from statistics that are 0; repeated rows score alike; no rows give no rows.
     """
-    rows = documents.select(F.struct("*").alias("document"), "text")
-    scored = text_statistics(rows).select("document", model.score().alias("score"))
+    score = model.score(text_statistics(F.col("text")))
+    scored = documents.select(F.struct("*").alias("document"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= ACCEPTED_SCORE).cast("int"))
 
 
