@@ -87,7 +87,9 @@ def returns_cogs() -> Column:
     return _zero_sum(F.when(_return(), F.abs(F.col("COGS"))))
 
 
-def with_mode(df: DataFrame, keys: list[str], value: str, alias: str, lines: DataFrame) -> DataFrame:
+def with_mode(
+    df: DataFrame, keys: list[str], value: str, alias: str, lines: DataFrame, n_lines: Column | None = None
+) -> DataFrame:
     """Join the most frequent non-null ``value`` per key group of ``lines`` onto ``df``; ties to the smallest.
 
     Two plain aggregations instead of a per-group value map: count each
@@ -95,9 +97,11 @@ def with_mode(df: DataFrame, keys: list[str], value: str, alias: str, lines: Dat
     value on ties) with ``min_by`` over ``(-count, value)``. Both run as
     partial and final hash aggregations, and a key holding many lines is
     spread over its values. Keys match null-safely, so a null key group gets
-    its mode too.
+    its mode too. When ``lines`` is already aggregated, ``n_lines`` is the
+    aggregate that gives the number of lines behind its rows.
     """
-    counts = lines.filter(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
+    n = F.count(F.lit(1)) if n_lines is None else n_lines
+    counts = lines.filter(F.col(value).isNotNull()).groupBy(*keys, value).agg(n.alias("_n"))
     modes = counts.groupBy(*keys).agg(
         F.min_by(F.col(value), F.struct((-F.col("_n")).alias("n"), F.col(value).alias("v"))).alias(alias)
     )

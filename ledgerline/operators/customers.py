@@ -93,39 +93,8 @@ def customer_monthly_base(gold_lines: DataFrame) -> DataFrame:
 
 
 def customer_snapshot(gold_lines: DataFrame) -> DataFrame:
-    """Lifetime measures per customer with first and last sale, recency, frequency and monetary value.
-
-    Dates use sale lines only. Recency counts days to the latest sale in the
-    data (anonymous sales included), a scalar subquery, never to today.
-    """
-    sale = ~F.col("IsReturn")
-    anchor = gold_lines.filter(sale).agg(F.max("InvoiceDate")).scalar()
-    lifetime = gold_lines.groupBy("CustomerID").agg(
-        m.net_sales().alias("net_sales"),
-        m.cogs_net().alias("cogs_net"),
-        m.gp_net().alias("gross_profit_net"),
-        F.min(F.when(sale, F.col("InvoiceDate"))).alias("first_purchase"),
-        F.max(F.when(sale, F.col("InvoiceDate"))).alias("last_purchase"),
-        m.orders().alias("orders"),
-        m.items_sold().alias("items_sold"),
-        m.gmv().alias("gmv"),
-        m.returns_value_netted().alias("returns_value"),
-    )
-    recency = F.datediff(anchor, F.col("last_purchase")).cast("bigint")
-    return lifetime.withColumn("recency_days", recency).select(
-        "CustomerID",
-        *[F.col(c).cast("double").alias(c) for c in ("net_sales", "cogs_net", "gross_profit_net")],
-        "first_purchase",
-        "last_purchase",
-        "orders",
-        *[F.col(c).cast("double").alias(c) for c in ("items_sold", "gmv", "returns_value")],
-        "recency_days",
-        risk_band(F.col("recency_days")).alias("recency_bucket"),
-        F.col("orders").cast("double").alias("frequency"),
-        F.col("net_sales").cast("double").alias("monetary"),
-        ratio("net_sales", "orders").alias("aov"),
-        ratio("gross_profit_net", "net_sales").alias("gross_margin_pct"),
-    )
+    """Lifetime measures per customer with first and last sale, recency, frequency and monetary value."""
+    return snapshot_from_grain(frozen(customer_invoice_grain(gold_lines)))
 
 
 def customer_invoice_grain(gold_lines: DataFrame) -> DataFrame:
@@ -177,7 +146,11 @@ def monthly_base_from_grain(grain: DataFrame) -> DataFrame:
 
 
 def snapshot_from_grain(grain: DataFrame) -> DataFrame:
-    """``customer_snapshot`` from ``customer_invoice_grain``."""
+    """``customer_snapshot`` from ``customer_invoice_grain``.
+
+    Dates use sale lines only. Recency counts days to the latest sale in the
+    data (anonymous sales included), a scalar subquery, never to today.
+    """
     sale = ~F.col("IsReturn")
     anchor = grain.filter(sale).agg(F.max("last_date")).scalar()
     lifetime = grain.groupBy("CustomerID").agg(
@@ -327,11 +300,13 @@ def customer_retention_monthly(monthly_base: DataFrame) -> DataFrame:
     customer's previous active month number comes from a lag over that
     customer's months, so no customer x month matrix is built.
     """
-    active = monthly_base.filter(F.col("CustomerID").isNotNull()).select(
-        "CustomerID", month_start("YearMonth").alias("period")
-    ).distinct()
+    active = frozen(
+        monthly_base.filter(F.col("CustomerID").isNotNull())
+        .select("CustomerID", month_start("YearMonth").alias("period"))
+        .distinct()
+    )
     months = active.select("period").distinct().withColumn("_i", F.row_number().over(Window.orderBy("period")))
-    indexed = active.join(months, "period")
+    indexed = active.join(F.broadcast(months), "period")
     prev = F.lag("_i").over(Window.partitionBy("CustomerID").orderBy("_i"))
     flagged = indexed.withColumn("_p", prev)
     per_month = flagged.groupBy("period", "_i").agg(
@@ -361,9 +336,11 @@ def customer_cohort_retention(monthly_base: DataFrame) -> DataFrame:
     comes from a window over each customer's months, and the result is a
     table of at most months x months rows.
     """
-    active = monthly_base.filter(F.col("CustomerID").isNotNull()).select(
-        "CustomerID", month_start("YearMonth").alias("period")
-    ).distinct()
+    active = frozen(
+        monthly_base.filter(F.col("CustomerID").isNotNull())
+        .select("CustomerID", month_start("YearMonth").alias("period"))
+        .distinct()
+    )
     cohorts = active.withColumn("cohort_period", F.min("period").over(Window.partitionBy("CustomerID")))
     since = F.months_between("period", "cohort_period").cast("bigint")
     counts = cohorts.groupBy("cohort_period", since.alias("months_since")).agg(

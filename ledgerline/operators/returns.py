@@ -47,9 +47,15 @@ def _rates() -> list[F.Column]:
 
 
 def returns_by_product(gold_lines: DataFrame) -> DataFrame:
-    """Returns against sales for every product sold or returned, with return dates and rates."""
+    """Returns against sales for every product sold or returned, with return dates and rates.
+
+    The lines are summed per product and description first. The few rows of a
+    product then give both its totals and its most frequent description (ties
+    to the smallest), so the lines are read once.
+    """
     ret = F.col("IsReturn")
-    per_product = gold_lines.filter(F.col("StockCode").isNotNull()).groupBy("StockCode").agg(
+    per_text = gold_lines.filter(F.col("StockCode").isNotNull()).groupBy("StockCode", "Description").agg(
+        F.count(F.lit(1)).alias("n_lines"),
         m.items_sold().alias("units_sold"),
         m.gmv().alias("gmv"),
         m.return_units_lines().alias("return_units_abs"),
@@ -58,7 +64,13 @@ def returns_by_product(gold_lines: DataFrame) -> DataFrame:
         F.min(F.when(ret, F.col("InvoiceDate"))).alias("first_return"),
         F.max(F.when(ret, F.col("InvoiceDate"))).alias("last_return"),
     )
-    per_product = m.with_mode(per_product, ["StockCode"], "Description", "Description", gold_lines)
+    described = F.when(F.col("Description").isNotNull(), F.struct((-F.col("n_lines")).alias("n"), "Description"))
+    per_product = per_text.groupBy("StockCode").agg(
+        *[F.sum(c).alias(c) for c in ("units_sold", "gmv", "return_units_abs", "returns_value", "returns_cogs")],
+        F.min("first_return").alias("first_return"),
+        F.max("last_return").alias("last_return"),
+        F.min(described)["Description"].alias("Description"),
+    )
     return per_product.select(
         "StockCode",
         F.col("units_sold").cast("double").alias("units_sold"),

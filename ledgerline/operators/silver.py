@@ -10,6 +10,7 @@ from ledgerline.functions import sqlexpr
 from ledgerline.functions.dates import month_label
 from ledgerline.functions.numbers import ratio, report_round
 from ledgerline.functions.text import strip_ws
+from ledgerline.operators.ranking import frozen
 from ledgerline.sources.schemas import BRONZE_LINES, SILVER_LINES
 
 def _qty_bad() -> F.Column:
@@ -146,22 +147,40 @@ def credit_notes_fact(silver: DataFrame) -> DataFrame:
     return _document_fact(silver.filter(F.col("IsReturn")))
 
 
+def _customer_grain(silver: DataFrame) -> DataFrame:
+    """Lines summed per customer, month, country, invoice and return flag, written once.
+
+    Customer totals and modal countries both come from this table, which has
+    about one row per invoice, so the lines are read a single time.
+    """
+    return frozen(
+        silver.groupBy("CustomerID", "YearMonth", "Country", "InvoiceNo", "IsReturn").agg(
+            F.count(F.lit(1)).alias("n_lines"),
+            *[F.sum(c).alias(c) for c in ("Sales", "COGS", "GrossProfit", "Quantity")],
+            F.sum(F.abs("Sales")).alias("sales_abs"),
+            F.min("InvoiceDate").alias("first_date"),
+            F.max("InvoiceDate").alias("last_date"),
+        )
+    )
+
+
 def dim_customer(silver: DataFrame) -> DataFrame:
     """Lifetime net totals, modal country, activity dates, tenure and recency per customer.
 
     Dates and the recency anchor include returns. Totals are rounded before
     the ratios are taken.
     """
-    anchor = silver.agg(F.max("InvoiceDate")).scalar()
-    per_customer = silver.groupBy("CustomerID").agg(
-        F.min("InvoiceDate").alias("first_purchase"),
-        F.max("InvoiceDate").alias("last_purchase"),
+    grain = _customer_grain(silver)
+    anchor = grain.agg(F.max("last_date")).scalar()
+    per_customer = grain.groupBy("CustomerID").agg(
+        F.min("first_date").alias("first_purchase"),
+        F.max("last_date").alias("last_purchase"),
         report_round(m.net_sales(), 2).alias("net_sales_total"),
         report_round(m.cogs_net(), 2).alias("cogs_total"),
         report_round(m.gp_net(), 2).alias("gp_total"),
         m.orders().alias("orders_total"),
     )
-    per_customer = m.with_mode(per_customer, ["CustomerID"], "Country", "country_mode", silver)
+    per_customer = m.with_mode(per_customer, ["CustomerID"], "Country", "country_mode", grain, F.sum("n_lines"))
     return per_customer.select(
         "CustomerID",
         "first_purchase",
@@ -243,18 +262,19 @@ def silver_country_monthly(silver: DataFrame) -> DataFrame:
 
 def silver_customer_monthly(silver: DataFrame) -> DataFrame:
     """Customer x month measures with last activity and modal country; unrounded."""
-    dated = silver.filter(F.col("YearMonth").isNotNull())
+    dated = _customer_grain(silver.filter(F.col("YearMonth").isNotNull()))
+    returned = F.sum(F.when(F.col("IsReturn"), F.col("sales_abs")))
     agg = dated.groupBy("CustomerID", "YearMonth").agg(
         m.gmv().alias("gmv"),
-        m.returns_value_lines().alias("returns_value"),
+        F.coalesce(returned, F.lit(0).cast("decimal(1,0)")).alias("returns_value"),
         m.net_sales().alias("net_sales"),
         m.cogs_net().alias("cogs_net"),
         m.gp_net().alias("gp_net"),
         m.orders().alias("orders"),
         m.items_sold().alias("items_sold"),
-        F.max("InvoiceDate").alias("last_purchase"),
+        F.max("last_date").alias("last_purchase"),
     )
-    agg = m.with_mode(agg, ["CustomerID", "YearMonth"], "Country", "country_mode", dated)
+    agg = m.with_mode(agg, ["CustomerID", "YearMonth"], "Country", "country_mode", dated, F.sum("n_lines"))
     return agg.select(
         "CustomerID",
         "YearMonth",

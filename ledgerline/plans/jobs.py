@@ -130,6 +130,13 @@ def write_silver_lines(wh: Warehouse) -> None:
     wh.write(silver_ops.transactions_base(bronze), "silver", "transactions_base", partition_by="YearMonth")
     dropped = silver_ops.invalid_sale_count(bronze).first()["invalid_sales"]
     log.info("sale lines dropped for a price <= 0 or a cost < 0: %d", dropped)
+    report_line_violations(wh.read("silver", "transactions_base"))
+
+
+def report_line_violations(lines: DataFrame) -> None:
+    """Check silver lines against the line contract; failures are logged, and their rows stay."""
+    for row in quality.contract_violations(lines).collect():
+        log.warning("silver lines: %s %s fails on %d rows", row["column"], row["rule"], row["failures"])
 
 
 def silver_lines_written(wh: Warehouse) -> DataFrame:
@@ -142,7 +149,7 @@ def gold_lines_written(wh: Warehouse) -> DataFrame:
     return silver_ops.load_transactions(silver_lines_written(wh))
 
 
-def _check_contract(wh: Warehouse, name: str) -> None:
+def check_contract(wh: Warehouse, name: str) -> None:
     """Validate a written gold table against its KPI contract; failures are logged, never raised.
 
     The written table is checked, so the table is computed once.
@@ -158,7 +165,7 @@ def task_transactions_base(wh: Warehouse) -> None:
 
 def task_company_monthly_kpis(wh: Warehouse) -> None:
     wh.write(company.company_monthly_kpis(gold_lines_written(wh)), "gold", "company_monthly_kpis")
-    _check_contract(wh, "company_monthly_kpis")
+    check_contract(wh, "company_monthly_kpis")
 
 
 def task_revenue_monthly(wh: Warehouse) -> None:
@@ -177,7 +184,7 @@ def task_executive_summary(wh: Warehouse) -> None:
 def task_country_tables(wh: Warehouse) -> None:
     lines = gold_lines_written(wh)
     wh.write(countries.country_monthly_kpis(lines), "gold", "country_monthly_kpis")
-    _check_contract(wh, "country_monthly_kpis")
+    check_contract(wh, "country_monthly_kpis")
     wh.write(countries.country_kpis(lines), "gold", "country_kpis")
 
 
@@ -185,7 +192,7 @@ def task_product_tables(wh: Warehouse) -> None:
     lines = gold_lines_written(wh)
     labels = inputs.labels(wh.spark, wh.data_dir)
     wh.write(products.product_monthly_kpis(lines, labels), "gold", "product_monthly_kpis")
-    _check_contract(wh, "product_monthly_kpis")
+    check_contract(wh, "product_monthly_kpis")
     wh.write(products.product_kpis(lines, labels), "gold", "product_kpis")
     wh.write(products.product_abc(wh.read("gold", "product_kpis")), "gold", "product_abc")
 
@@ -193,7 +200,7 @@ def task_product_tables(wh: Warehouse) -> None:
 def task_customer_monthly_kpis(wh: Warehouse) -> None:
     df = customers.customer_monthly_kpis(customers.customer_monthly_base(gold_lines_written(wh)))
     wh.write(df, "gold", "customer_monthly_kpis")
-    _check_contract(wh, "customer_monthly_kpis")
+    check_contract(wh, "customer_monthly_kpis")
 
 
 def task_customer_tables(wh: Warehouse) -> None:
@@ -310,9 +317,13 @@ def customer_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_tasks(wh, ["customer_tables"])
 
 
-def returns_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    wh = _fresh_silver(spark, data_dir)
-    return run_tasks(wh, ["returns_tables"])
+def returns_tables(spark: SparkSession, data_dir: str, lines: DataFrame | None = None) -> DataFrame:
+    """Write the four returns tables, from the landed lines or from another line table given as ``lines``."""
+    if lines is None:
+        return run_tasks(_fresh_silver(spark, data_dir), ["returns_tables"])
+    wh = Warehouse.for_data(spark, data_dir)
+    task_returns_tables(wh, lines)
+    return wh.report()
 
 
 def gold_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:

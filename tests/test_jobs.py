@@ -3,8 +3,9 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
-from ledgerline.plans import batch, jobs
+from ledgerline.plans import batch, jobs, published
 from tests.lines import SHOP_LINES, landed
 
 
@@ -63,3 +64,37 @@ def test_silver_rebuild_reports_eight_tables(spark, folder):
     got = report(jobs.silver_rebuild(spark, folder))
     assert got["transactions_base"] == 5 and got["invoices_fact"] == 3 and got["credit_notes_fact"] == 1
     assert set(got) == set(jobs.SILVER_TABLES)
+
+
+def test_published_queries_write_and_return_their_table(spark, folder):
+    wh = jobs.Warehouse.for_data(spark, folder, use_feeds=False)
+    places = {"bronze_enrich": "bronze", "bronze_profile": "reports", "rejected_lines": "quarantine",
+              "dim_customer": "silver", "company_monthly_kpis": "gold", "returns_by_product": "gold"}
+    published.dim_customer(spark, folder)  # an earlier version, to be replaced
+    for name, layer in places.items():
+        returned = getattr(published, name)(spark, folder)
+        expected = getattr(batch, name)(spark, folder)
+        assert returned.dtypes == expected.dtypes, name
+        expected = sorted(map(str, expected.collect()))
+        assert sorted(map(str, returned.collect())) == expected, name
+        assert sorted(map(str, wh.read(layer, name).collect())) == expected, name
+
+
+def test_loading_reports_lines_that_break_the_contract(spark, folder, caplog):
+    lines = published.load_transactions(spark, folder)
+    assert lines.count() == 5
+    undated = lines.filter("InvoiceDate IS NULL").count()
+    logged = [r.getMessage() for r in caplog.records if "InvoiceDate not_null" in r.getMessage()]
+    assert len(logged) == (1 if undated else 0)
+    jobs.report_line_violations(lines.withColumn("InvoiceDate", F.lit(None).cast("date")))
+    assert "silver lines: InvoiceDate not_null fails on 5 rows" in caplog.text
+
+
+def test_returns_tables_from_another_line_table(spark, folder):
+    lines = batch.bronze_enrich(spark, folder)
+    got = report(jobs.returns_tables(spark, folder, lines.unionByName(lines)))
+    assert got == report(jobs.returns_tables(spark, folder))
+    jobs.returns_tables(spark, folder, lines.unionByName(lines))
+    twice = jobs.Warehouse.for_data(spark, folder).read("gold", "returns_monthly").agg(F.sum("returns_value")).first()[0]
+    once = batch.returns_monthly(spark, folder).agg(F.sum("returns_value")).first()[0]
+    assert twice == pytest.approx(2 * once)
