@@ -406,6 +406,61 @@ def customer_monthly_kpis_from_feeds(monthly_feed: DataFrame) -> DataFrame:
     return customer_monthly_kpis(monthly_from_feed(monthly_feed).select(*MONTHLY_BASE_COLUMNS))
 
 
+def dim_customer_from_feed(feed: DataFrame) -> DataFrame:
+    """The customer dimension from the CRM snapshot; the feed has no country.
+
+    Rows that are equal once the id is trimmed count once; others of one customer are combined.
+    """
+    per_customer = (
+        feed.withColumn("CustomerID", strip_ws("CustomerID"))
+        .distinct()
+        .groupBy("CustomerID")
+        .agg(
+            F.to_date(F.min("first_purchase")).alias("first_purchase"),
+            F.to_date(F.max("last_purchase")).alias("last_purchase"),
+            report_round(F.sum("net_sales"), 2).alias("net_sales_total"),
+            report_round(F.sum("cogs_net"), 2).alias("cogs_total"),
+            report_round(F.sum("gross_profit_net"), 2).alias("gp_total"),
+            F.sum("orders").alias("orders_total"),
+            F.min("recency_days").alias("recency_days"),
+        )
+    )
+    return per_customer.select(
+        "CustomerID",
+        "first_purchase",
+        "last_purchase",
+        F.lit(None).cast("string").alias("country_mode"),
+        "net_sales_total",
+        "cogs_total",
+        "gp_total",
+        "orders_total",
+        report_round(ratio("net_sales_total", "orders_total"), 2).alias("aov_lifetime"),
+        report_round(ratio("gp_total", "net_sales_total", None), 4).alias("gross_margin_pct"),
+        F.datediff("last_purchase", "first_purchase").cast("bigint").alias("tenure_days"),
+        F.when(F.col("last_purchase").isNotNull(), F.col("recency_days")).alias("recency_days"),
+    )
+
+
+def silver_customer_monthly_from_feed(feed: DataFrame) -> DataFrame:
+    """The silver customer-month table from the CRM monthly feed; measures unrounded, no country."""
+    measures = ("gmv", "returns_value", "net_sales", "cogs_net", "gp_net")
+    monthly = monthly_from_feed(feed).groupBy("CustomerID", "YearMonth").agg(
+        *[F.sum(c).alias(c) for c in (*measures, "orders", "items_sold")],
+        F.to_date(F.max("last_purchase")).alias("last_purchase"),
+    )
+    return monthly.select(
+        "CustomerID",
+        "YearMonth",
+        *measures,
+        "orders",
+        "items_sold",
+        "last_purchase",
+        F.lit(None).cast("string").alias("country_mode"),
+        ratio("net_sales", "orders").alias("aov"),
+        ratio("gp_net", "net_sales", None).alias("gross_margin_pct"),
+    )
+
+
 # Reference SQL (DuckDB). The customer queries are written against named
 # inputs so the same text serves the line-derived and the CRM-feed variants.
 _S, _R = "NOT IsReturn", "IsReturn"
@@ -590,3 +645,21 @@ FROM k JOIN s USING (cohort_period)
 )
 CUSTOMER_RETENTION_FROM_FEEDS_SQL = sqlexpr.with_ctes(_FEED_INPUTS, retention_sql("base"))
 CUSTOMER_MONTHLY_KPIS_FROM_FEEDS_SQL = sqlexpr.with_ctes(_FEED_INPUTS, customer_monthly_kpis_sql("base"))
+
+DIM_CUSTOMER_FROM_FEED_SQL = f"""
+WITH feed AS (
+  SELECT DISTINCT * REPLACE ({sqlexpr.strip('CustomerID')} AS CustomerID) FROM customers_snapshot),
+c AS (
+  SELECT CustomerID, CAST(min(first_purchase) AS DATE) AS first_purchase, CAST(max(last_purchase) AS DATE) AS last_purchase,
+         {sqlexpr.rnd('sum(net_sales)', 2)} AS net_sales_total, {sqlexpr.rnd('sum(cogs_net)', 2)} AS cogs_total,
+         {sqlexpr.rnd('sum(gross_profit_net)', 2)} AS gp_total, CAST(sum(orders) AS BIGINT) AS orders_total,
+         min(recency_days) AS recency
+  FROM feed GROUP BY CustomerID)
+SELECT CustomerID, first_purchase, last_purchase, CAST(NULL AS VARCHAR) AS country_mode, net_sales_total, cogs_total,
+       gp_total, orders_total,
+       {sqlexpr.rnd(sqlexpr.div('net_sales_total', 'orders_total'), 2)} AS aov_lifetime,
+       {sqlexpr.rnd(sqlexpr.div('gp_total', 'net_sales_total', 'NULL'), 4)} AS gross_margin_pct,
+       CAST(date_diff('day', first_purchase, last_purchase) AS BIGINT) AS tenure_days,
+       CASE WHEN last_purchase IS NOT NULL THEN recency END AS recency_days
+FROM c
+"""

@@ -125,6 +125,39 @@ def product_abc(
     )
 
 
+def product_returns_outliers(gold_lines: DataFrame, labels: DataFrame | None, factor: int = 3) -> DataFrame:
+    """Product-months whose unit return rate is more than ``factor`` times the product's lifetime rate.
+
+    Lifetime units are the sums of the product's months, undated lines included, so the lines are read once.
+    Rates are compared by cross-multiplied exact decimals.
+    """
+    monthly = gold_lines.groupBy("StockCode", "YearMonth").agg(
+        m.items_sold().cast("decimal(19,2)").alias("sold"),
+        m.return_units_netted().cast("decimal(19,2)").alias("returned"),
+    )
+    lifetime = Window.partitionBy("StockCode")
+    rated = monthly.select(
+        "*",
+        F.sum("sold").over(lifetime).cast("decimal(19,2)").alias("sold_ever"),
+        F.sum("returned").over(lifetime).cast("decimal(19,2)").alias("returned_ever"),
+    ).filter(
+        F.col("YearMonth").isNotNull()
+        & (F.col("sold") > 0)
+        & (F.col("returned") * F.col("sold_ever") > F.col("returned_ever") * F.col("sold") * F.lit(factor))
+    )
+    usual = ratio("returned_ever", "sold_ever")
+    return _with_labels(rated, labels).select(
+        "StockCode",
+        "YearMonth",
+        "description_mode",
+        F.col("sold").cast("double").alias("units_sold"),
+        F.col("returned").cast("double").alias("return_units_abs"),
+        ratio("returned", "sold").alias("return_rate_units"),
+        usual.alias("lifetime_return_rate_units"),
+        (F.col("returned").cast("double") - usual * F.col("sold").cast("double")).alias("excess_units"),
+    )
+
+
 # Reference SQL (DuckDB) over the ``gold`` and ``labels`` layers.
 _S, _R = "NOT IsReturn", "IsReturn"
 _PRODUCT_MEASURES_SQL = f"""
@@ -184,3 +217,20 @@ SELECT StockCode, CASE WHEN share <= 0.80 THEN 'A' WHEN share <= 0.95 THEN 'B' E
 FROM d
 """,
 )
+
+PRODUCT_RETURNS_OUTLIERS_SQL = """
+WITH monthly AS (
+  SELECT StockCode, YearMonth, coalesce(sum(CASE WHEN NOT IsReturn THEN Quantity END), 0) AS sold,
+         abs(coalesce(sum(CASE WHEN IsReturn THEN Quantity END), 0)) AS returned
+  FROM gold GROUP BY ALL),
+lifetime AS (SELECT StockCode, sum(sold) AS sold_ever, sum(returned) AS returned_ever FROM monthly GROUP BY StockCode)
+SELECT StockCode, YearMonth, description_mode, CAST(sold AS DOUBLE) AS units_sold,
+       CAST(returned AS DOUBLE) AS return_units_abs,
+       CAST(returned AS DOUBLE) / CAST(sold AS DOUBLE) AS return_rate_units,
+       CAST(returned_ever AS DOUBLE) / CAST(sold_ever AS DOUBLE) AS lifetime_return_rate_units,
+       CAST(returned AS DOUBLE) - CAST(returned_ever AS DOUBLE) / CAST(sold_ever AS DOUBLE) * CAST(sold AS DOUBLE)
+         AS excess_units
+FROM monthly JOIN lifetime USING (StockCode) LEFT JOIN labels USING (StockCode)
+WHERE YearMonth IS NOT NULL AND sold > 0
+  AND CAST(returned AS HUGEINT) * CAST(sold_ever AS HUGEINT) > 3 * CAST(returned_ever AS HUGEINT) * CAST(sold AS HUGEINT)
+"""

@@ -6,7 +6,7 @@ in its own month: it is never matched to the sale it reverses.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import measures as m
@@ -144,7 +144,60 @@ def returns_monthly(gold_lines: DataFrame) -> DataFrame:
     return returns_monthly_from_measures(returns_month_measures(gold_lines))
 
 
+def returns_matched_to_sales(gold_lines: DataFrame) -> DataFrame:
+    """Each return line with the latest sale of that product to that customer on or before its date.
+
+    The days on which a customer bought a product and the returns are put in one order per customer and
+    product, where the last sale seen so far is the match. So no return is paired with all earlier sales.
+    Returns without a customer or a date match nothing and stay out of that order.
+    """
+    known = F.col("CustomerID").isNotNull() & F.col("InvoiceDate").isNotNull()
+    sales = (
+        gold_lines.filter(~F.col("IsReturn") & known)
+        .select("CustomerID", "StockCode", "InvoiceDate", "InvoiceNo")
+        .distinct()
+        .withColumn("sale", F.struct(F.col("InvoiceNo").alias("sale_invoice"), F.col("InvoiceDate").alias("sale_date")))
+    )
+    found = gold_lines.filter("IsReturn").select(
+        "InvoiceNo",
+        "StockCode",
+        "CustomerID",
+        "Country",
+        "InvoiceDate",
+        F.abs("Quantity").cast("double").alias("return_units"),
+        F.abs("Sales").cast("double").alias("returns_value"),
+    )
+    # On one day sales come before returns, and of several invoices the smallest comes last.
+    order = Window.partitionBy("CustomerID", "StockCode").orderBy(
+        "InvoiceDate", F.col("sale").isNull(), F.desc("InvoiceNo")
+    )
+    matched = (
+        found.filter(known)
+        .unionByName(sales, allowMissingColumns=True)
+        .withColumn("match", F.last("sale", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0)))
+        .filter("sale IS NULL")
+        .drop("sale")
+    )
+    unmatched = found.filter(~known).withColumn("match", F.lit(None).cast(sales.schema["sale"].dataType))
+    return matched.unionByName(unmatched).select(
+        *found.columns,
+        "match.sale_invoice",
+        "match.sale_date",
+        F.datediff("InvoiceDate", "match.sale_date").cast("bigint").alias("days_to_return"),
+    )
+
+
 # Reference SQL (DuckDB) over the ``gold`` line layer.
+RETURNS_MATCHED_TO_SALES_SQL = """
+WITH sales AS (
+  SELECT CustomerID, StockCode, InvoiceDate AS sale_date, min(InvoiceNo) AS sale_invoice
+  FROM gold WHERE NOT IsReturn AND CustomerID IS NOT NULL AND InvoiceDate IS NOT NULL GROUP BY ALL)
+SELECT r.InvoiceNo, r.StockCode, r.CustomerID, r.Country, r.InvoiceDate,
+       CAST(abs(r.Quantity) AS DOUBLE) AS return_units, CAST(abs(r.Sales) AS DOUBLE) AS returns_value,
+       s.sale_invoice, s.sale_date, CAST(date_diff('day', s.sale_date, r.InvoiceDate) AS BIGINT) AS days_to_return
+FROM (SELECT * FROM gold WHERE IsReturn) r ASOF LEFT JOIN sales s
+  ON r.CustomerID = s.CustomerID AND r.StockCode = s.StockCode AND r.InvoiceDate >= s.sale_date
+"""
 _S, _R = "NOT IsReturn", "IsReturn"
 _RETURN_SUMS_SQL = f"""
          {sqlexpr.zsum(f'CASE WHEN {_R} THEN abs(Quantity) END')} AS return_units_abs,

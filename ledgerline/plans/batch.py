@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import bronze as bronze_ops
-from ledgerline.operators import company, countries, customers, products, quality, returns
+from ledgerline.operators import baskets, company, countries, customers, products, quality, returns
 from ledgerline.operators import silver as silver_ops
 from ledgerline.plans.inputs import bronze_lines, customer_feeds, customers_monthly_feed, gold_lines, labels, silver_lines
 from ledgerline.sources import tables
@@ -127,6 +127,14 @@ def product_abc(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.product_abc(product_kpis(spark, data_dir))
 
 
+def product_returns_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return products.product_returns_outliers(gold_lines(spark, data_dir), labels(spark, data_dir))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.products_bought_together(gold_lines(spark, data_dir), product_labels_clean(spark, data_dir))
+
+
 # Customers.
 def customer_monthly_base(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.customer_monthly_base(gold_lines(spark, data_dir))
@@ -200,6 +208,10 @@ def returns_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return returns.returns_monthly(gold_lines(spark, data_dir))
 
 
+def returns_matched_to_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return returns.returns_matched_to_sales(gold_lines(spark, data_dir))
+
+
 # Cross-table checks.
 def reconcile_country_company(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = gold_lines(spark, data_dir)

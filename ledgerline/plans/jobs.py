@@ -22,6 +22,7 @@ import hashlib
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -326,6 +327,32 @@ def returns_tables(spark: SparkSession, data_dir: str, lines: DataFrame | None =
     return wh.report()
 
 
+def returns_tables_from_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The returns tables of the uncleaned bronze lines, in a folder of their own, with control totals per table."""
+    wh = Warehouse.for_data(spark, data_dir)
+    wh.root = f"{wh.root}/from_bronze_lines"
+    task_returns_tables(wh, inputs.bronze_lines(spark, data_dir))
+    totals = [
+        wh.read("gold", name).agg(
+            F.lit(name).alias("table_name"),
+            F.count(F.lit(1)).alias("rows"),
+            *[F.sum(c).alias(c) for c in ("return_units_abs", "returns_value", "returns_cogs")],
+        )
+        for name in ("returns_invoices", "returns_by_product", "returns_by_country", "returns_monthly")
+    ]
+    return reduce(DataFrame.unionByName, totals)
+
+
+def silver_rebuild_from_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace both silver customer tables from the CRM feeds, without reading the lines; return the dimension."""
+    wh = Warehouse.for_data(spark, data_dir)
+    snapshot = tables.read_customers_snapshot(spark, tables.table_path(data_dir, "customers_snapshot"))
+    monthly = inputs.customers_monthly_feed(spark, data_dir)
+    wh.write(customers.silver_customer_monthly_from_feed(monthly), "silver", "silver_customer_monthly")
+    wh.write(customers.dim_customer_from_feed(snapshot), "silver", "dim_customer")
+    return wh.read("silver", "dim_customer")
+
+
 def gold_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild all fifteen gold tables from the silver lines (written first if missing)."""
     wh = Warehouse.for_data(spark, data_dir)
@@ -562,3 +589,17 @@ NONFINITE_AUDIT_SQL = with_ctes(
     _LINE_GOLD_CTES,
     "\nUNION ALL\n".join(_nonfinite_sql(n, c) for n, cols in GOLD_RATIO_COLUMNS.items() for c in cols),
 )
+
+# The returns tables over conformed bronze lines, which take the place of the gold lines.
+def _returns_control_sql(name: str, sql: str) -> str:
+    sums = ", ".join(f"sum({c}) AS {c}" for c in ("return_units_abs", "returns_value", "returns_cogs"))
+    return f"SELECT '{name}' AS table_name, CAST(count(*) AS BIGINT) AS rows, {sums} FROM ({sql})"
+
+
+RETURNS_TABLES_FROM_LINES_SQL = with_ctes(
+    [("gold", silver_ops.with_line_layers(silver_ops.CONFORM_LINES_SQL))],
+    "\nUNION ALL\n".join(
+        _returns_control_sql(name, _GOLD_SQL[name])
+        for name in ("returns_invoices", "returns_by_product", "returns_by_country", "returns_monthly")
+    ),
+)

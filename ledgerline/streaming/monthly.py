@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.operators import company, customers, returns
+from ledgerline.operators import company, countries, customers, returns
 from ledgerline.sources import schemas
 from ledgerline.streaming.landed import gold_stream, landed_stream
 
@@ -80,6 +80,12 @@ def stream_company_monthly(spark: SparkSession, landing_dir: str, root: str, max
     return company.company_kpis_from_measures(monthly)
 
 
+def stream_country_monthly(spark: SparkSession, landing_dir: str, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Shares and growth come from the kept measures of all months, so late lines restate them too."""
+    monthly = run_monthly_stream(spark, landing_dir, root, countries.country_month_measures, max_files_per_trigger)
+    return countries.country_kpis_from_measures(monthly)
+
+
 def stream_customer_monthly_base(
     spark: SparkSession, landing_dir: str, root: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:

@@ -5,7 +5,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerline.operators import customers
 from ledgerline.plans import batch, jobs, published
+from tests.helpers import compare, duck
 from tests.lines import SHOP_LINES, landed
 
 
@@ -98,3 +100,18 @@ def test_returns_tables_from_another_line_table(spark, folder):
     twice = jobs.Warehouse.for_data(spark, folder).read("gold", "returns_monthly").agg(F.sum("returns_value")).first()[0]
     once = batch.returns_monthly(spark, folder).agg(F.sum("returns_value")).first()[0]
     assert twice == pytest.approx(2 * once)
+
+
+def test_returns_tables_of_bronze_lines_leave_the_gold_tables_alone(spark, folder, data_root):
+    odd = os.path.join(data_root, "odd")
+    assert not compare(jobs.returns_tables_from_lines(spark, odd), duck(odd), jobs.RETURNS_TABLES_FROM_LINES_SQL)
+    assert not jobs.Warehouse.for_data(spark, odd).exists("gold", "returns_monthly")
+
+
+def test_customer_tables_from_feeds_replace_the_earlier_ones(spark, folder, data_root):
+    odd = os.path.join(data_root, "odd")
+    for _ in range(2):
+        assert not compare(jobs.silver_rebuild_from_feeds(spark, odd), duck(odd), customers.DIM_CUSTOMER_FROM_FEED_SQL)
+    monthly = jobs.Warehouse.for_data(spark, odd).read("silver", "silver_customer_monthly")
+    assert monthly.columns == batch.silver_customer_monthly(spark, folder).columns
+    assert monthly.count() == monthly.select("CustomerID", "YearMonth").distinct().count() > 0

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from ledgerline.operators import bronze, company, countries, customers, products, quality, returns, silver
+from ledgerline.operators import baskets, bronze, company, countries, customers, products, quality, returns, silver
 from ledgerline.plans import batch
 from tests.helpers import compare, duck
 
@@ -37,6 +37,9 @@ CASES = {
     "product_monthly_kpis": L(products.PRODUCT_MONTHLY_KPIS_SQL),
     "product_kpis": L(products.PRODUCT_KPIS_SQL),
     "product_abc": L(products.PRODUCT_ABC_SQL),
+    "product_returns_outliers": L(products.PRODUCT_RETURNS_OUTLIERS_SQL),
+    "products_bought_together": L(baskets.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    "returns_matched_to_sales": L(returns.RETURNS_MATCHED_TO_SALES_SQL),
     "returns_invoices": L(returns.RETURNS_INVOICES_SQL),
     "returns_by_product": L(returns.RETURNS_BY_PRODUCT_SQL),
     "returns_by_country": L(returns.RETURNS_BY_COUNTRY_SQL),

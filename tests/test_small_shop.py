@@ -2,7 +2,7 @@
 
 import pytest
 
-from ledgerline.operators import bronze, company, countries, customers, products, returns, silver
+from ledgerline.operators import baskets, bronze, company, countries, customers, products, returns, silver
 from tests.lines import SHOP_LINES, landed
 
 
@@ -66,3 +66,26 @@ def test_texts_like_the_null_token_survive_csv(spark, scratch):
     rows = spark.createDataFrame(texts, "id int, text string")
     csv_files.write_csv(rows, f"{scratch}/csv")
     assert sorted(map(tuple, csv_files.read_csv(spark, f"{scratch}/csv", rows.schema).collect())) == texts
+
+
+def test_pairs_bought_together(spark, gold):
+    labels = spark.createDataFrame([("MUG", "Big mug")], "StockCode string, description_mode string")
+    pair = baskets.products_bought_together(gold, labels).first()
+    assert (pair["product_a"], pair["product_b"], pair["description_a"], pair["description_b"]) == ("CUP", "MUG", None, "Big mug")
+    assert pair["baskets_both"] == 1 and pair["confidence_a_b"] == 0.5
+    assert [pair["support"], pair["lift"]] == pytest.approx([1 / 3, 0.75])
+    assert baskets.products_bought_together(gold, labels, "0.34").count() == 0
+    assert baskets.products_bought_together(gold.limit(0), labels).count() == 0
+
+
+def test_return_finds_its_sale(gold):
+    match = returns.returns_matched_to_sales(gold).first()
+    assert (match["InvoiceNo"], match["sale_invoice"], match["days_to_return"]) == ("C3", "S2", 7)
+
+
+def test_month_with_unusual_returns(gold):
+    # Mugs: 5 of 15 come back in their lifetime, 5 of 5 in April; that is three times as much and no more.
+    assert products.product_returns_outliers(gold, None).count() == 0
+    row = products.product_returns_outliers(gold, None, factor=2).first()
+    assert (row["StockCode"], row["YearMonth"], row["return_rate_units"]) == ("MUG", "2023-04", 1)
+    assert row["excess_units"] == pytest.approx(5 - 5 / 3)
