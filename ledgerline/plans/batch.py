@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import bronze as bronze_ops
-from ledgerline.operators import baskets, company, countries, customers, products, quality, returns
+from ledgerline.operators import baskets, churn, company, countries, customers, products, quality, returns
 from ledgerline.operators import silver as silver_ops
 from ledgerline.plans.inputs import bronze_lines, customer_feeds, customers_monthly_feed, gold_lines, labels, silver_lines
 from ledgerline.sources import tables
@@ -172,6 +172,10 @@ def customer_retention_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.customer_retention_monthly(customer_monthly_base(spark, data_dir))
 
 
+def customer_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return churn.customer_churn_model(gold_lines(spark, data_dir))
+
+
 def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.customer_cohort_retention(customer_monthly_base(spark, data_dir))
 

@@ -16,14 +16,14 @@ from ledgerline.sources import tables
 from ledgerline.streaming import incremental
 
 
-def _run_root(spark: SparkSession, data_dir: str, name: str) -> str:
+def run_root(spark: SparkSession, data_dir: str, name: str) -> str:
     return f"{warehouse_root(spark, data_dir)}/runs/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def incremental_lines_merge(spark: SparkSession, data_dir: str, loads: int = 4) -> DataFrame:
     """Load the landed lines in ``loads`` runs, replacing touched months; return the silver lines."""
     raw = tables.read_retail_lines(spark, tables.table_path(data_dir, "retail_lines"))
-    root = _run_root(spark, data_dir, "lines-merge")
+    root = run_root(spark, data_dir, "lines-merge")
     for cutoff in incremental.load_cutoffs(raw, loads):
         incremental.merge_landed_lines(spark, raw, root, cutoff)
     return incremental.read_loaded_lines(spark, root)
@@ -32,7 +32,7 @@ def incremental_lines_merge(spark: SparkSession, data_dir: str, loads: int = 4)
 def incremental_country_monthly_upsert(spark: SparkSession, data_dir: str, loads: int = 4) -> DataFrame:
     """After each load, upsert the country-month KPI rows it affects; return the KPI table."""
     raw = tables.read_retail_lines(spark, tables.table_path(data_dir, "retail_lines"))
-    root = _run_root(spark, data_dir, "country-upsert")
+    root = run_root(spark, data_dir, "country-upsert")
     for cutoff in incremental.load_cutoffs(raw, loads):
         incremental.merge_landed_lines(spark, raw, root, cutoff)
         incremental.upsert_country_monthly(spark, root)
