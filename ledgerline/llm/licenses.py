@@ -1,8 +1,10 @@
 """License recognition by sentence rules.
 
-Texts are cut into sentences and normalised. A known license sentence gets an identifier; the identifiers of
-a text, in order, are matched against license rules. A rule is an ordered sequence of identifiers, so a
-license whose full text takes several sentences is only reported when they follow each other in order.
+Texts are normalised and the places where a sentence may end are marked. A known license sentence that begins
+and ends at such places gets an identifier. Places inside it do not matter, because license notices are wrapped
+freely and hold marks such as ``;`` and ``v.``. The identifiers of a text, in order, are matched against license
+rules. A rule is an ordered sequence of identifiers, so a license whose full text takes several sentences is only
+reported when they follow each other in order.
 """
 
 from __future__ import annotations
@@ -10,6 +12,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_OR_LATER = (
+    "you can redistribute it and or modify it under the terms of the gnu {}general public license as published by the "
+    "free software foundation either version <v> of the license or at your option any later version"
+)
+_CREATIVE_COMMONS = {
+    "cc-by": "attribution",
+    "cc-by-sa": "attribution sharealike",
+    "cc-by-nd": "attribution noderivatives",
+    "cc-by-nc": "attribution noncommercial",
+    "cc-by-nc-sa": "attribution noncommercial sharealike",
+    "cc-by-nc-nd": "attribution noncommercial noderivatives",
+}
+
 #: Known sentences, normalised: lower case, only letters, digits, dots inside numbers, and single spaces. A
 #: version number is written as <v> and taken from the text.
 SENTENCES = {
@@ -29,9 +44,6 @@ SENTENCES = {
     "you may not use this file except in compliance with the license": "apache-condition",
     "this work is licensed under the gnu general public license version <v>": "gpl-notice",
     "licensed under the gnu general public license version <v>": "gpl-notice",
-    "this program is free software you can redistribute it and or modify it under the terms of the gnu general public "
-    "license as published by the free software foundation either version <v> of the license or at your option any later "
-    "version": "gpl-or-later",
     "licensed under the gnu lesser general public license version <v>": "lgpl-notice",
     "licensed under the gnu affero general public license version <v>": "agpl-notice",
     "redistribution and use in source and binary forms with or without modification are permitted provided that the "
@@ -43,16 +55,26 @@ SENTENCES = {
     "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
     "products derived from this software without specific prior written permission": "bsd-names",
     "this source code form is subject to the terms of the mozilla public license v <v>": "mpl-notice",
-    "licensed under cc by <v>": "cc-by",
-    "licensed under cc by sa <v>": "cc-by-sa",
-    "licensed under cc by nd <v>": "cc-by-nd",
-    "licensed under cc by nc <v>": "cc-by-nc",
-    "licensed under cc by nc sa <v>": "cc-by-nc-sa",
-    "licensed under cc by nc nd <v>": "cc-by-nc-nd",
-    "this work is licensed under a creative commons attribution <v> international license": "cc-by",
     "to the extent possible under law the author has waived all copyright and related or neighboring rights to this "
     "work": "cc0",
+    "to the extent possible under law the person who associated cc0 with this work has waived all copyright and related "
+    "or neighboring rights to this work": "cc0",
     "all rights reserved": "reserved",
+    **{
+        start + _OR_LATER.format(kind): f"{name}-or-later"
+        for kind, name in (("", "gpl"), ("lesser ", "lgpl"), ("affero ", "agpl"))
+        for start in ("", "this program is free software ", "this library is free software ")
+    },
+    **{
+        f"{start}licensed under {name}": short
+        for short, full in _CREATIVE_COMMONS.items()
+        for start in ("", "this work is ")
+        for name in (
+            short.replace("-", " ") + " <v>",
+            f"a creative commons {full} <v> international license",
+            f"the creative commons {full} <v> international license",
+        )
+    },
 }
 
 #: Identifier sequence -> (license, terms). A longer sequence is preferred to a shorter one that it contains.
@@ -65,7 +87,9 @@ RULES = {
     ("gpl-notice",): ("GPL", "copyleft"),
     ("gpl-or-later",): ("GPL-or-later", "copyleft"),
     ("lgpl-notice",): ("LGPL", "copyleft"),
+    ("lgpl-or-later",): ("LGPL-or-later", "copyleft"),
     ("agpl-notice",): ("AGPL", "copyleft"),
+    ("agpl-or-later",): ("AGPL-or-later", "copyleft"),
     ("bsd-grant", "bsd-source", "bsd-binary"): ("BSD-2-Clause", "permissive"),
     ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names"): ("BSD-3-Clause", "permissive"),
     ("mpl-notice",): ("MPL", "copyleft"),
@@ -79,17 +103,34 @@ RULES = {
     ("reserved",): ("all-rights-reserved", "restricted"),
 }
 
-_VERSION = r"(?<![a-z0-9])(\d+(?:\.\d+)*)(?![a-z0-9])"
+_VERSION = r"\d+(?:\.\d+)*+"
+#: Marks a place where a sentence may end. In a text of its own accord, the character separates paragraphs.
+_END = "\u2029"
+
 
+def normalised(text: Column) -> Column:
+    """Lower-case words and numbers, with ``_END`` around the text and wherever a sentence may end.
+
+    These are closing marks, lines without words, and line breaks before a capital. Comment marks at the start
+    of a line do not count. A dot inside a number ends nothing.
+    """
+    ends = r"[.!?;:]++(?![\p{L}\p{N}])|\n[^\p{L}\p{N}\n]*+(?:\n|(?=\p{Lu}))"
+    marked = F.concat(F.lit(_END), F.regexp_replace(text, ends, _END), F.lit(_END))
+    return F.regexp_replace(F.lower(marked), rf"[^\p{{L}}\p{{N}}.{_END}]++|(?<!\d)\.|\.(?!\d)", " ")
 
-def sentences(text: Column) -> Column:
-    """A text's sentences; a dot inside a number does not end one, nor does a single line break."""
-    return F.split(text, r"[.!?;:]+(?=\s|$)|\n\s*\n|\n(?=\p{Lu})")
 
+def _identifiers(text: Column) -> Column:
+    """The identifier and version of every known sentence in a normalised text, in order."""
+    gap = f"[ {_END}]++"
+    known = "|".join(s.replace(" ", gap).replace("<v>", _VERSION) for s in SENTENCES)
+    found = F.regexp_extract_all(text, F.lit(f"{_END} *+({known})(?= *+{_END})"), F.lit(1))
+    ids = F.create_map(*[F.lit(x) for pair in SENTENCES.items() for x in pair])
 
-def normalised(sentence: Column) -> Column:
-    plain = F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}.]+|\.(?!\d)", " ")
-    return F.btrim(F.regexp_replace(plain, r" {2,}", " "))
+    def identified(sentence: Column) -> Column:
+        plain = F.regexp_replace(F.regexp_replace(sentence, gap, " "), rf"(?<= ){_VERSION}", "<v>")
+        return F.struct(ids[plain].alias("id"), F.regexp_extract(sentence, f"[ {_END}]({_VERSION})", 1).alias("version"))
+
+    return F.transform(found, identified)
 
 
 def _matches(identifiers: Column) -> Column:
@@ -123,26 +164,15 @@ def find_licenses(documents: DataFrame) -> DataFrame:
     as for null and empty texts. Repeated rows are returned as often as they come, with the same finding;
     no rows give no rows; further columns are ignored.
     """
-    spark = documents.sparkSession
-    known = spark.createDataFrame(list(SENTENCES.items()), "sentence string, id string")
-    cut = documents.select("doc_id", F.posexplode(sentences(F.col("text"))).alias("place", "raw"))
-    read = cut.withColumn("plain", normalised(F.col("raw"))).select(
-        "doc_id",
-        "place",
-        F.regexp_replace("plain", _VERSION, "<v>").alias("sentence"),
-        F.regexp_extract("plain", _VERSION, 1).alias("version"),
-    )
-    found = read.join(F.broadcast(known), "sentence").distinct()
-    ordered = found.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("place", "id", "version"))).alias("ids"))
-    matched = ordered.select(F.col("doc_id").alias("_id"), _matches(F.col("ids")).alias("matches"))
+    read = documents.select("doc_id", _identifiers(normalised(F.col("text"))).alias("ids"))
+    matched = read.select("doc_id", _matches(F.col("ids")).alias("matches"))
     licenses = F.array_distinct(
         F.transform(
             F.coalesce("matches", F.array()),
             lambda m: F.struct(m["license"].alias("license"), F.nullif(m["version"], F.lit("")).alias("version"), m["terms"].alias("terms")),
         )
     )
-    ids = documents.select("doc_id")
-    result = ids.join(matched, ids["doc_id"].eqNullSafe(matched["_id"]), "left").select("doc_id", licenses.alias("licenses"))
+    result = matched.select("doc_id", licenses.alias("licenses"))
     terms = F.col("licenses")["terms"]
     strictest = F.coalesce(
         *[F.when(F.array_contains(terms, t), F.lit(t)) for t in ("restricted", "copyleft", "permissive")], F.lit("none")

@@ -100,6 +100,85 @@ def test_licenses(spark):
     assert licenses.find_licenses(documents(spark, ODD)).count() == len(ODD)
 
 
+GNU = """{} is free software{} you can redistribute it and/or modify
+it under the terms of the GNU {}General Public License as published by
+the Free Software Foundation{} either version {} of the License, or
+(at your option) any later version."""
+BSD = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution."""
+COMMONS = "This work is licensed under {} Creative Commons Attribution{} 4.0 International License. To view a copy, visit the site."
+NOTICES = [
+    ("""Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.""", "MIT", None),
+    ("""Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.""", "ISC", None),
+    ("""Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at""", "Apache", "2.0"),
+    ("This work is licensed under the GNU General Public License, version 3.", "GPL", "3"),
+    (GNU.format("This program", ";", "", ";", 2), "GPL-or-later", "2"),
+    (GNU.format("This program", ":", "", ",", 3), "GPL-or-later", "3"),
+    ("Licensed under the GNU Lesser General Public License, version 3.", "LGPL", "3"),
+    (GNU.format("This library", ";", "Lesser ", ";", 2.1), "LGPL-or-later", "2.1"),
+    ("Licensed under the GNU Affero General Public License, version 3.", "AGPL", "3"),
+    (GNU.format("Example", ":", "Affero ", ",", 3), "AGPL-or-later", "3"),
+    (BSD, "BSD-2-Clause", None),
+    (BSD + """
+
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.""", "BSD-3-Clause", None),
+    ("""This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/.""", "MPL", "2.0"),
+    (COMMONS.format("a", ""), "CC-BY", "4.0"),
+    (COMMONS.format("the", "-ShareAlike"), "CC-BY-SA", "4.0"),
+    (COMMONS.format("a", "-NoDerivatives"), "CC-BY-ND", "4.0"),
+    (COMMONS.format("a", "-NonCommercial"), "CC-BY-NC", "4.0"),
+    (COMMONS.format("the", "-NonCommercial-ShareAlike"), "CC-BY-NC-SA", "4.0"),
+    ("This work is licensed under CC BY-NC-ND 4.0", "CC-BY-NC-ND", "4.0"),
+    ("""To the extent possible under law, the author has waived all copyright
+and related or neighboring rights to this work.""", "CC0", None),
+    ("All rights reserved.", "all-rights-reserved", None),
+]
+
+
+def test_standard_notices_in_any_layout(spark):
+    assert {name for _, name, _ in NOTICES} == {name for name, _ in licenses.RULES.values()}
+    layouts = [
+        lambda lines: "\n".join(lines),
+        lambda lines: " ".join(lines),
+        lambda lines: "\n".join(" ".join(lines).split(" ")),
+        # The copyright line is made up and has no full stop.
+        lambda lines: "\n".join(f"# {line}".rstrip() for line in ["Copyright 2024 Example Authors", *lines, "", "import x"]),
+        lambda lines: "/*\r\n * " + "\r\n * ".join(["Copyright 2024 Example Authors", *lines]) + "\r\n */\r\nint x;",
+    ]
+    texts = [layout(notice.split("\n")) for notice, *_ in NOTICES for layout in layouts]
+    got = {r.doc_id: [(x.license, x.version) for x in r.licenses] for r in licenses.find_licenses(documents(spark, list(enumerate(texts)))).collect()}
+    expected = [[(name, version)] for _, name, version in NOTICES for _ in layouts]
+    assert [(texts[i], got[i]) for i in got if got[i] != expected[i]] == []
+
+
+def test_a_license_named_inside_a_sentence_is_not_given(spark):
+    texts = ["This file is not licensed under the MIT License.", "It is not\nlicensed under the MIT License.", "Licensed under the MIT License\nor not."]
+    assert {r.terms for r in licenses.find_licenses(documents(spark, list(enumerate(texts)))).collect()} == {"none"}
+
+
 def test_leaks(spark):
     items = {1: sentence(1, 20) + ". " + sentence(2, 3) + ".", 2: sentence(3, 200) + ".", 3: "Été " + sentence(4, 15), 4: None, 5: ""}
     benchmark = spark.createDataFrame(list(items.items()), "item_id long, text string")
