@@ -5,7 +5,8 @@ shares: 1 means that a passage holds all words of an item. An item that reaches
 of its rarest words, so only these are looked up at first. Their largest impacts, kept for each block of items
 as in block-max WAND, bound what a passage can still reach; blocks below the threshold are skipped, and the
 items of the others are scored in full. A retrieved item is confirmed by the shingles of its question and the
-words of its answer in that passage. Case does not matter, in any alphabet.
+words of its answer in that passage. A short question has too few shingles to bear a changed word, so its words
+close together confirm it too. Case does not matter, in any alphabet.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ MIN_SHARE, MIN_OVERLAP = 0.6, 0.75
 BLOCK_ITEMS, SLICE_BYTES = 16, 16 << 20
 #: Share of an item's score that its commonest words can give; they are left out of the first look-up.
 _COMMON_SHARE = 0.4
+#: From so many words on, a question keeps ``MIN_OVERLAP`` of its shingles when any one word is changed.
+_LONG_QUESTION = 5 * SHINGLE - 1
 _K1, _B = 1.2, 0.75
 
 
@@ -45,6 +48,23 @@ def _overlap(part: np.ndarray, passage: np.ndarray, n: int) -> float:
     return float(np.isin(_ngrams(part, n), _ngrams(passage, n)).mean())
 
 
+def _together(part: np.ndarray, passage: np.ndarray) -> float:
+    """The largest share of a part's words that a stretch of the passage has, one word longer than the part."""
+    width = min(len(part) + 1, len(passage))
+    found = np.zeros(len(passage) - width + 1)
+    for word in part:
+        seen = np.concatenate(([0], np.cumsum(passage == word)))
+        found += seen[width:] > seen[:-width]
+    return float(found.max()) / len(part)
+
+
+def _question_overlap(question: np.ndarray, passage: np.ndarray) -> float:
+    overlap = _overlap(question, passage, SHINGLE)
+    if overlap < MIN_OVERLAP and len(question) < _LONG_QUESTION:
+        return max(overlap, _together(question, passage))
+    return overlap
+
+
 class _Index:
     """Items of similar length. Passages have ``2 * stride`` words and overlap by half, so one holds any item whole."""
 
@@ -110,7 +130,7 @@ class _Index:
                 if score < MIN_SHARE:
                     continue
                 item, question, answer = self.items[place]
-                overlaps = _overlap(question, passage_words, SHINGLE), _overlap(answer, passage_words, 1)
+                overlaps = _question_overlap(question, passage_words), _overlap(answer, passage_words, 1)
                 if min(overlaps) >= MIN_OVERLAP:
                     yield text, item, passage * self.stride, score, *overlaps
 

@@ -193,3 +193,19 @@ def test_leaks(spark):
     assert clean.count() == 3 + len(ODD) and clean.columns == documents(spark, []).columns
     assert decontamination.find_leaks(documents(spark, rows), benchmark.limit(0)).count() == 0
     assert decontamination.find_leaks(documents(spark, []), benchmark).count() == 0
+
+
+def test_a_changed_word_does_not_hide_a_short_question(spark):
+    lengths = (4, 8, 10, 15, 23, 24)
+    items = {n: (sentence(n, n), sentence(100 + n, 10)) for n in lengths}
+    benchmark = spark.createDataFrame([(n, f"{q}. {a}.") for n, (q, a) in items.items()], "item_id long, text string")
+    texts = {}
+    for n, (question, answer) in items.items():
+        words = question.split()
+        for k, middle in enumerate((["changed"], [], [words[n // 2], "added"])):
+            edited = " ".join(words[: n // 2] + middle + words[n // 2 + 1 :])
+            texts[10 * n + k] = f"{sentence(200 + n, 70)} {edited}. {answer}. {sentence(300 + n, 70)}"
+        # The same words far apart are another text.
+        texts[10 * n + 3] = " ".join(f"{w} {sentence(400 + i, 3)}" for i, w in enumerate(words)) + f" {answer}."
+    found = decontamination.find_leaks(documents(spark, list(texts.items())), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(10 * n + k, n) for n in lengths for k in range(3)}
