@@ -17,10 +17,11 @@ from ledgerline.llm.text import lines_with_words, words
 WINDOW = 8
 #: Measures that adapt, and the least distance of a fence from the upper quartile. It keeps a group whose
 #: quartiles are equal, as where most texts have no symbol at all, from rejecting the first text that has one.
+#: For repeated words it must stay well below the share that the fixed rule rejects, or the fence has no effect.
 MEASURES = {
     "symbols_per_char": 0.05,
     "repeated_lines_per_word": 0.02,
-    "repeated_word_share": 0.3,
+    "repeated_word_share": 0.2,
     "chars_per_word": 2.0,
 }
 

@@ -58,6 +58,15 @@ def test_thresholds_adapt_to_the_source(spark):
     assert [i for i, kept in got.items() if not kept] == [200]
 
 
+def test_repeated_words_below_the_fixed_limit_stand_out_in_an_even_source(spark):
+    part = sentence(900, 10)
+    plain = [(i, sentence(i), "en", "a") for i in range(60)]
+    quarter = [(200, f"{part} {sentence(901)} {part}", "en", "a")]
+    got = {r.doc_id: r for r in quality_rules.apply_quality_rules(documents(spark, plain + quarter)).collect()}
+    assert (got[200].n_repeat_words, got[200].n_words, got[200].base_failed) == (20, 80, False)
+    assert [i for i, r in got.items() if not r.kept] == [200]
+
+
 def test_rule_model_learns_and_generalises(spark):
     good = [(i, ". ".join(sentence(10 * i + k, 12) for k in range(4))) for i in range(120)]
     bad = [(200 + i, " ".join(w + "###" for w in sentence(i).split())) for i in range(60)]
