@@ -12,6 +12,7 @@ close together confirm it too. Case does not matter, in any alphabet.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.llm.hashing import SHINGLE, mixed, text_blocks, word_hashes
+from ledgerline.llm.staging import staged
 
 #: BM25 share from which an item is retrieved, and the overlap of question and answer that confirms it.
 MIN_SHARE, MIN_OVERLAP = 0.6, 0.75
@@ -156,23 +158,23 @@ def _parted(question: np.ndarray, answer: np.ndarray) -> tuple[np.ndarray, np.nd
     return words[:cut], words[cut:]
 
 
-def _slices(benchmark: DataFrame) -> list[list[tuple]]:
-    """The benchmark as hashed items, in slices of bounded size. A text's last sentence is its answer."""
+def _n_slices(benchmark: DataFrame) -> int:
+    size = benchmark.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    return max(1, -(-size // SLICE_BYTES))
+
+
+def _slice(benchmark: DataFrame, k: int, n: int) -> list[tuple]:
+    """The hashed items of one of ``n`` slices of the benchmark. A text's last sentence is its answer."""
     answer = F.regexp_extract("text", r"(?s)(?<=[.!?])\s+([^.!?]*[.!?]*\s*)$", 1)
     items = benchmark.filter("text IS NOT NULL").select(
         "item_id", F.substr("text", F.lit(1), F.char_length("text") - F.char_length(answer)).alias("question"), answer.alias("answer")
     )
-    size = benchmark.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    n = max(1, -(-size // SLICE_BYTES))
-    slices = []
-    for k in range(n):
-        rows = items.filter(F.pmod(F.xxhash64("item_id", "question"), F.lit(n)) == k).collect()
-        hashed = []
-        for part in ("question", "answer"):
-            words, offsets = word_hashes(pc.utf8_lower(pa.array([r[part] for r in rows], pa.string())))
-            hashed.append([words[a:b] for a, b in zip(offsets[:-1], offsets[1:])])
-        slices.append([(r.item_id, *_parted(q, a)) for r, q, a in zip(rows, *hashed)])
-    return slices
+    rows = items.filter(F.pmod(F.xxhash64("item_id", "question"), F.lit(n)) == k).collect()
+    hashed = []
+    for part in ("question", "answer"):
+        words, offsets = word_hashes(pc.utf8_lower(pa.array([r[part] for r in rows], pa.string())))
+        hashed.append([words[a:b] for a, b in zip(offsets[:-1], offsets[1:])])
+    return [(r.item_id, *_parted(q, a)) for r, q, a in zip(rows, *hashed)]
 
 
 def _best(rows: pa.RecordBatch, indexes: list[_Index]) -> dict[tuple, tuple]:
@@ -193,6 +195,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``first_word`` is where the best passage begins. Null and empty texts hold and leak nothing. Repeated
     documents are reported as often as they come, repeated items once for a document; without documents or
     items there are no rows. Further columns are ignored.
+
+    A benchmark of several slices is searched for one slice after the other, and what each finds is written
+    before the next is read. So neither the driver nor a task holds more than one slice.
     """
     schema = (
         T.StructType()
@@ -219,26 +224,31 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         return search
 
     item_type = benchmark.select("item_id").limit(0).toArrow().schema.field(0).type
-    texts, found = documents.select("doc_id", "text"), None
-    for items in _slices(benchmark):
-        leaks = texts.mapInArrow(searcher(items, item_type), schema)
-        found = leaks if found is None else found.unionByName(leaks)
-    return found
+    texts, n = documents.select("doc_id", "text"), _n_slices(benchmark)
+    if n == 1:
+        return texts.mapInArrow(searcher(_slice(benchmark, 0, 1), item_type), schema)
+    found = [staged(texts.mapInArrow(searcher(_slice(benchmark, k, n), item_type), schema)) for k in range(n)]
+    return reduce(DataFrame.unionByName, found)
 
 
 def without_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``documents`` in which no benchmark item is found, without a shuffle of texts."""
+    """The rows of ``documents`` in which no benchmark item is found.
 
-    def cleaner(items: list[tuple]) -> Callable:
-        def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            indexes = _indexes(items)
-            for batch in batches:
-                for rows in text_blocks(batch):
-                    leaking = {text for text, _ in _best(rows, indexes)}
-                    yield rows.filter(pa.array([i not in leaking for i in range(rows.num_rows)], pa.bool_()))
-
-        return clean
-
-    for items in _slices(benchmark):
-        documents = documents.mapInArrow(cleaner(items), documents.schema)
-    return documents
+    Texts are not shuffled for a benchmark of one slice. For a larger one, the digests of leaking texts are
+    collected slice by slice, and rows with such a text are left out.
+    """
+    if _n_slices(benchmark) > 1:
+        digest = F.sha2("text", 256)
+        leaking = find_leaks(documents.select(digest.alias("doc_id"), "text"), benchmark)
+        leaking = leaking.select(F.col("doc_id").alias("_leaking")).distinct()
+        return documents.withColumn("_digest", digest).join(leaking, F.col("_digest") == F.col("_leaking"), "left_anti").drop("_digest")
+    items = _slice(benchmark, 0, 1)
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        indexes = _indexes(items)
+        for batch in batches:
+            for rows in text_blocks(batch):
+                leaking = {text for text, _ in _best(rows, indexes)}
+                yield rows.filter(pa.array([i not in leaking for i in range(rows.num_rows)], pa.bool_()))
+
+    return documents.mapInArrow(clean, documents.schema)

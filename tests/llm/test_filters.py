@@ -218,3 +218,18 @@ def test_a_changed_word_does_not_hide_a_short_question(spark):
         texts[10 * n + 3] = " ".join(f"{w} {sentence(400 + i, 3)}" for i, w in enumerate(words)) + f" {answer}."
     found = decontamination.find_leaks(documents(spark, list(texts.items())), benchmark).collect()
     assert {(r.doc_id, r.item_id) for r in found} == {(10 * n + k, n) for n in lengths for k in range(3)}
+
+
+def test_a_large_benchmark_is_searched_slice_by_slice(spark, monkeypatch):
+    benchmark = spark.createDataFrame([(i, sentence(50 + i, 40) + ".") for i in range(12)], "item_id long, text string")
+    rows = [(i, f"{sentence(100 + i)} {sentence(50 + i, 40)}." if i % 2 else sentence(200 + i)) for i in range(12)]
+    # One id for two texts, of which only one leaks.
+    docs = documents(spark, rows + [(1, sentence(300))] + ODD)
+    found, clean = decontamination.find_leaks(docs, benchmark).collect(), decontamination.without_leaks(docs, benchmark).collect()
+    assert len(found) == 6 and len(clean) == 7 + len(ODD)
+    monkeypatch.setattr(decontamination, "SLICE_BYTES", 1000)
+    leaks, kept = decontamination.find_leaks(docs, benchmark), decontamination.without_leaks(docs, benchmark)
+    assert {(r.doc_id, r.item_id) for r in leaks.collect()} == {(r.doc_id, r.item_id) for r in found}
+    assert sorted(map(str, kept.collect())) == sorted(map(str, clean)) and kept.schema == docs.schema
+    for result in (leaks, kept):
+        assert "MapInArrow" not in result._jdf.queryExecution().optimizedPlan().toString()
