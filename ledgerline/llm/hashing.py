@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,10 +14,17 @@ BLOCK_BYTES = 1 << 21
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
-# 0 for the six characters that separate words, else the lower-cased byte plus 1.
-_CODES = np.array(
-    [0 if b == 32 or 9 <= b <= 13 else (b + 32 if 65 <= b <= 90 else b) + 1 for b in range(256)], dtype=np.uint64
-)
+
+
+def _codes(separates: Callable[[int], bool]) -> np.ndarray:
+    """0 for the bytes that separate words, else the lower-cased byte plus 1."""
+    return np.array([0 if separates(b) else (b + 32 if 65 <= b <= 90 else b) + 1 for b in range(256)], dtype=np.uint64)
+
+
+#: Words end at the six white-space characters.
+SPACED = _codes(lambda b: b == 32 or 9 <= b <= 13)
+#: Words end at every ASCII character but letters and digits.
+ALPHANUMERIC = _codes(lambda b: b < 128 and not chr(b).isalnum())
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -44,7 +51,7 @@ def text_blocks(batch: pa.RecordBatch, text: str = "text") -> Iterator[pa.Record
         start = end
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: pa.Array, codes_of: np.ndarray = SPACED) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every word (A-Z lower-cased) in order, and where each text's words begin (one more at the end)."""
     texts = pa.array(texts.fill_null("")).cast(pa.large_string())
     _, ends, data = texts.buffers()
@@ -52,7 +59,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     size = int(offsets[-1] - offsets[0])
     if not size:
         return np.zeros(0, dtype=np.uint64), np.zeros(len(texts) + 1, dtype=np.int64)
-    codes = _CODES[np.frombuffer(data, dtype=np.uint8)[offsets[0] : offsets[-1]]]
+    codes = codes_of[np.frombuffer(data, dtype=np.uint8)[offsets[0] : offsets[-1]]]
     offsets = offsets - offsets[0]
     in_word = np.zeros(size + 2, dtype=bool)
     in_word[1:-1] = codes != 0

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm import (
     decontamination,
+    language_id,
+    lexical_search,
     licenses,
     mixing,
     near_duplicates,
@@ -90,3 +92,16 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every benchmark item found in a document."""
     return decontamination.find_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def benchmark_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that rank highest for each benchmark item."""
+    return lexical_search.search(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document; a held-out third shows how well the model generalises."""
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = language_id.learn_languages(documents.filter(~held_out))
+    return language_id.identify_languages(documents, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
