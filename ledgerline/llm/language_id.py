@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.hashing import text_blocks
-from ledgerline.llm.staging import staged
 from ledgerline.llm.text import unit_hash
 
 #: Buckets that letter pairs and triples are hashed to; the length of a vector.
@@ -70,10 +69,12 @@ def _vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _clusters(vectors: np.ndarray) -> np.ndarray:
-    """Up to ``CENTROIDS`` unit vectors: spherical k-means, started from vectors far from each other."""
-    centroids = _unit(vectors.mean(axis=0, keepdims=True))
+    """Up to ``CENTROIDS`` unit vectors: spherical k-means, started from vectors drawn by their distance to each other."""
+    draw = np.random.default_rng(0)
+    centroids = vectors[draw.integers(len(vectors), size=1)]
     while len(centroids) < min(CENTROIDS, len(vectors)):
-        centroids = np.vstack((centroids, vectors[(vectors @ centroids.T).max(axis=1).argmin()]))
+        distance = np.maximum(1 - (vectors @ centroids.T).max(axis=1), 1e-9).astype(np.float64)
+        centroids = np.vstack((centroids, vectors[draw.choice(len(vectors), p=distance / distance.sum())]))
     for _ in range(_ROUNDS):
         nearest = (vectors @ centroids.T).argmax(axis=1)
         centroids = np.stack([vectors[nearest == k].mean(axis=0) if (nearest == k).any() else c for k, c in enumerate(centroids)])
@@ -103,8 +104,11 @@ def learn_languages(documents: DataFrame) -> LanguageModel:
     frequency = np.array([n for _, n in sorted(frequency)] or [0] * (DIMENSIONS + 1))
     weights = np.log((1 + frequency[-1]) / (1 + frequency[:-1])).astype(np.float32)
 
-    per_language = learned.groupBy("lang").count()
-    sample = learned.join(per_language, "lang").filter(unit_hash("text") * F.col("count") < SAMPLE).select("text", "lang").distinct()
+    per_language = learned.groupBy("lang").count().limit(MOST_LANGUAGES + 1).collect()
+    if len(per_language) > MOST_LANGUAGES:
+        raise ValueError(f"more than {MOST_LANGUAGES} languages to learn; is lang a language column?")
+    shares = documents.sparkSession.createDataFrame([(r[0], SAMPLE / r[1]) for r in per_language], "lang string, share double")
+    sample = learned.join(F.broadcast(shares), "lang").filter(unit_hash("text") < F.col("share")).select("text", "lang").distinct()
 
     def fit(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         vectors = np.stack([np.frombuffer(v, dtype=np.float32) for v in sorted(rows["vector"])])
@@ -114,10 +118,7 @@ def learn_languages(documents: DataFrame) -> LanguageModel:
         return pd.DataFrame({"lang": key[0], "vector": [c.tobytes() for c in centroids.astype(np.float32)], "least": float(least)})
 
     fitted = sample.mapInArrow(_vectors, "lang string, vector binary")
-    rows = staged(fitted.groupBy("lang").applyInPandas(fit, "lang string, vector binary, least double"))
-    if rows.select("lang").distinct().count() > MOST_LANGUAGES:
-        raise ValueError(f"more than {MOST_LANGUAGES} languages to learn; is lang a language column?")
-    rows = sorted(rows.collect())
+    rows = sorted(fitted.groupBy("lang").applyInPandas(fit, "lang string, vector binary, least double").collect())
     centroids = np.stack([np.frombuffer(r.vector, dtype=np.float32) for r in rows]) if rows else np.zeros((0, DIMENSIONS), np.float32)
     return LanguageModel(weights, [r.lang for r in rows], centroids, np.array([r.least for r in rows]))
 
