@@ -30,8 +30,10 @@ def month_start(year_month: Column | str) -> Column:
     return F.to_date(F.concat(ym, F.lit("-01")))
 
 
-def month_from_text(text: Column | str) -> Column:
-    """First seven characters plus '-01' read as a date; null when unreadable."""
+def month_from_text(text: Column | str, slashes: bool = False) -> Column:
+    """First seven characters plus '-01' read as a date; null when unreadable. ``slashes`` accepts 'yyyy/MM' too."""
     c = F.col(text) if isinstance(text, str) else text
     head = F.substring(c, 1, 7)
+    if slashes:
+        head = F.regexp_replace(head, "^([0-9]{4})/", "$1-")
     return F.when(head.rlike(MONTH_PATTERN), F.concat(head, F.lit("-01")).try_cast("date"))

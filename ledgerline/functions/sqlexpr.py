@@ -48,8 +48,10 @@ def invoice_date(expr: str) -> str:
     )
 
 
-def month_from_text(expr: str) -> str:
+def month_from_text(expr: str, slashes: bool = False) -> str:
     head = f"substr({expr}, 1, 7)"
+    if slashes:
+        head = f"(CASE WHEN substr({head}, 5, 1) = '/' THEN substr({head}, 1, 4) || '-' || substr({head}, 6) ELSE {head} END)"
     return f"(CASE WHEN regexp_full_match({head}, '{MONTH_PATTERN[1:-1]}') THEN TRY_CAST({head} || '-01' AS DATE) END)"
 
 

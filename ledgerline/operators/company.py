@@ -60,15 +60,14 @@ def company_monthly_kpis(gold_lines: DataFrame) -> DataFrame:
 
 
 def revenue_monthly(gold_lines: DataFrame) -> DataFrame:
-    """Monthly gross-to-net statement recomputed from quantity, price and cost.
+    """Monthly gross-to-net statement from the amounts of lines, which are quantity times price or cost.
 
     Returns are taken line by line in absolute value, so net sales are gross
     sales minus absolute returns.
     """
     sale = ~F.col("IsReturn")
     ret = F.col("IsReturn")
-    gross = F.col("Quantity") * F.col("UnitPrice")
-    cost = F.col("Quantity") * F.col("UnitCost")
+    gross, cost = F.col("Sales"), F.col("COGS")
     zero = F.lit(0).cast("decimal(1,0)")
     monthly = (
         gold_lines.filter(F.col("InvoiceDate").isNotNull())

@@ -377,14 +377,15 @@ def snapshot_from_feed(feed: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def monthly_from_feed(feed: DataFrame) -> DataFrame:
+def monthly_from_feed(feed: DataFrame, slashes: bool = False) -> DataFrame:
     """Normalise the CRM monthly feed into the monthly-base shape.
 
     IDs are trimmed, exact repeats count once, the month is the first seven
     characters plus '-01'; rows whose month cannot be read are left out.
+    ``slashes`` also reads months written 'yyyy/MM'.
     """
     normalised = feed.withColumn("CustomerID", strip_ws("CustomerID")).distinct()
-    period = month_from_text(F.col("YearMonth"))
+    period = month_from_text(F.col("YearMonth"), slashes)
     return (
         normalised.withColumn("_period", period)
         .filter(F.col("_period").isNotNull())
@@ -399,7 +400,12 @@ def customer_kpis_from_feeds(snapshot_feed: DataFrame, monthly_feed: DataFrame)
 
 
 def customer_retention_from_feeds(monthly_feed: DataFrame) -> DataFrame:
-    return customer_retention_monthly(monthly_from_feed(monthly_feed))
+    """Retention from the CRM monthly feed, however a month is written: 2023-05, 2023-05-01 and 2023/05 are one.
+
+    Activity is all that counts here, so these rows can be read. The KPI tables leave them out: they may repeat the
+    amounts of a month that the feed also has in its usual form.
+    """
+    return customer_retention_monthly(monthly_from_feed(monthly_feed, slashes=True))
 
 
 def customer_monthly_kpis_from_feeds(monthly_feed: DataFrame) -> DataFrame:
@@ -590,16 +596,19 @@ SELECT DISTINCT {sqlexpr.strip('CustomerID')} AS CustomerID, net_sales, cogs_net
 FROM customers_snapshot
 """
 
-MONTHLY_FROM_FEED_SQL = f"""
-SELECT CustomerID, strftime({sqlexpr.month_from_text('YearMonth')}, '%Y-%m') AS YearMonth, net_sales, cogs_net, gp_net,
+def monthly_from_feed_sql(slashes: bool = False) -> str:
+    month = sqlexpr.month_from_text("YearMonth", slashes)
+    return f"""
+SELECT CustomerID, strftime({month}, '%Y-%m') AS YearMonth, net_sales, cogs_net, gp_net,
        orders, items_sold, gmv, returns_value, last_purchase
 FROM (SELECT DISTINCT {sqlexpr.strip('CustomerID')} AS CustomerID, YearMonth, net_sales, cogs_net, gp_net, orders,
              items_sold, gmv, returns_value, last_purchase FROM customers_monthly)
-WHERE {sqlexpr.month_from_text('YearMonth')} IS NOT NULL
+WHERE {month} IS NOT NULL
 """
 
+
 _LINE_INPUTS = [("snapshot", CUSTOMER_SNAPSHOT_SQL), ("base", CUSTOMER_MONTHLY_BASE_SQL)]
-_FEED_INPUTS = [("snapshot", SNAPSHOT_FROM_FEED_SQL), ("base", MONTHLY_FROM_FEED_SQL)]
+_FEED_INPUTS = [("snapshot", SNAPSHOT_FROM_FEED_SQL), ("base", monthly_from_feed_sql())]
 
 CUSTOMER_MONTHLY_KPIS_SQL = sqlexpr.with_ctes(_LINE_INPUTS, customer_monthly_kpis_sql("base"))
 RFM_SCORES_SQL = sqlexpr.with_ctes(
@@ -643,7 +652,7 @@ SELECT k.cohort_period, k.months_since, CAST(s.cohort_size AS BIGINT) AS cohort_
 FROM k JOIN s USING (cohort_period)
 """,
 )
-CUSTOMER_RETENTION_FROM_FEEDS_SQL = sqlexpr.with_ctes(_FEED_INPUTS, retention_sql("base"))
+CUSTOMER_RETENTION_FROM_FEEDS_SQL = sqlexpr.with_ctes([("base", monthly_from_feed_sql(slashes=True))], retention_sql("base"))
 CUSTOMER_MONTHLY_KPIS_FROM_FEEDS_SQL = sqlexpr.with_ctes(_FEED_INPUTS, customer_monthly_kpis_sql("base"))
 
 DIM_CUSTOMER_FROM_FEED_SQL = f"""

@@ -119,6 +119,12 @@ def contract_violations(lines: DataFrame) -> DataFrame:
     return _check(lines, spec)
 
 
+def contract_counts(df: DataFrame, table: str | None = None) -> list[Column]:
+    """The value rules of a gold table's contract, or of the line contract, as counts of failing rows to observe."""
+    spec = GOLD_CONTRACTS[table] if table else [(c, t, () if n else ("not_null",)) for c, (t, n) in LINE_CONTRACT.items()]
+    return [F.count_if(_RULE_TEST[r](c)).alias(f"{c} {r} fails") for c, _, rules in spec if c in df.columns for r in rules]
+
+
 def gold_contract_violations(tables: dict[str, DataFrame]) -> DataFrame:
     """(table_name, column, rule, failures) over the four gold KPI contracts."""
     parts = [

@@ -13,6 +13,7 @@ from ledgerline.functions import measures as m
 from ledgerline.functions import sqlexpr
 from ledgerline.functions.dates import month_start
 from ledgerline.functions.numbers import ratio, report_round
+from ledgerline.operators.summaries import product_summary
 
 
 def returns_invoices(gold_lines: DataFrame) -> DataFrame:
@@ -20,13 +21,14 @@ def returns_invoices(gold_lines: DataFrame) -> DataFrame:
     lines = gold_lines.filter(F.col("IsReturn") & F.col("InvoiceNo").isNotNull())
     totals = lines.groupBy("InvoiceNo").agg(
         F.min("InvoiceDate").alias("InvoiceDate"),
+        F.min("CustomerID").alias("CustomerID"),
+        F.min("Country").alias("Country"),
         F.count_distinct("StockCode").alias("items_distinct"),
         m.return_units_lines().alias("return_units_abs"),
         m.returns_value_lines().alias("returns_value"),
         m.returns_cogs().alias("returns_cogs"),
     )
-    notes = m.with_smallest_text(totals, "InvoiceNo", ["CustomerID", "Country"], lines)
-    return notes.select(
+    return totals.select(
         "InvoiceNo",
         "InvoiceDate",
         "CustomerID",
@@ -49,20 +51,21 @@ def _rates() -> list[F.Column]:
 def returns_by_product(gold_lines: DataFrame) -> DataFrame:
     """Returns against sales for every product sold or returned, with return dates and rates.
 
-    The lines are summed per product and description first. The few rows of a
-    product then give both its totals and its most frequent description (ties
-    to the smallest), so the lines are read once.
+    The lines are summed per product, description and price first. The few rows of a product then give both its
+    totals and its most frequent description (ties to the smallest), so the lines are read once, or not at all when
+    ``gold_lines`` is the stored product summary.
     """
     ret = F.col("IsReturn")
-    per_text = gold_lines.filter(F.col("StockCode").isNotNull()).groupBy("StockCode", "Description").agg(
-        F.count(F.lit(1)).alias("n_lines"),
+    summary = gold_lines if "n_lines" in gold_lines.columns else product_summary(gold_lines)
+    per_text = summary.filter(F.col("StockCode").isNotNull()).groupBy("StockCode", "Description").agg(
+        F.sum("n_lines").alias("n_lines"),
         m.items_sold().alias("units_sold"),
         m.gmv().alias("gmv"),
         m.return_units_lines().alias("return_units_abs"),
         m.returns_value_lines().alias("returns_value"),
         m.returns_cogs().alias("returns_cogs"),
-        F.min(F.when(ret, F.col("InvoiceDate"))).alias("first_return"),
-        F.max(F.when(ret, F.col("InvoiceDate"))).alias("last_return"),
+        F.min(F.when(ret, F.col("first_date"))).alias("first_return"),
+        F.max(F.when(ret, F.col("last_date"))).alias("last_return"),
     )
     described = F.when(F.col("Description").isNotNull(), F.struct((-F.col("n_lines")).alias("n"), "Description"))
     per_product = per_text.groupBy("StockCode").agg(

@@ -11,6 +11,7 @@ from ledgerline.functions.dates import month_label
 from ledgerline.functions.numbers import ratio, report_round
 from ledgerline.functions.text import strip_ws
 from ledgerline.operators.ranking import frozen
+from ledgerline.operators.summaries import invoice_summary, product_summary
 from ledgerline.sources.schemas import BRONZE_LINES, SILVER_LINES
 
 def _qty_bad() -> F.Column:
@@ -57,9 +58,9 @@ def transactions_base(bronze: DataFrame, carry: tuple[str, ...] = ()) -> DataFra
     ).select(*SILVER_LINES.fieldNames(), *carry)
 
 
-def invalid_sale_count(bronze: DataFrame) -> DataFrame:
-    """One row: sale lines dropped for a price <= 0 or a cost < 0."""
-    return bronze.agg(F.count_if(~_qty_bad() & _sale_bad()).alias("invalid_sales"))
+def invalid_sales() -> F.Column:
+    """The number of bronze sale lines that cleaning drops for a price <= 0 or a cost < 0."""
+    return F.count_if(~_qty_bad() & _sale_bad())
 
 
 def rejected_lines(bronze: DataFrame) -> DataFrame:
@@ -111,19 +112,23 @@ def conform_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _document_fact(lines: DataFrame) -> DataFrame:
+def _document_fact(lines: DataFrame, invoices: DataFrame | None, returned: bool) -> DataFrame:
+    """Headers and amounts come from the invoice summary, and only the products from the lines."""
+    wanted = (F.col("IsReturn") == returned) & F.col("InvoiceNo").isNotNull()
+    if invoices is None:
+        invoices = frozen(invoice_summary(lines.filter(wanted)))
     zero = F.lit(0)
-    keyed = lines.filter(F.col("InvoiceNo").isNotNull())
-    totals = keyed.groupBy("InvoiceNo").agg(
+    totals = invoices.filter(wanted).groupBy("InvoiceNo").agg(
         F.min("InvoiceDate").alias("InvoiceDate"),
-        F.count_distinct("StockCode").alias("items_count"),
-        F.coalesce(F.sum("Quantity"), zero.cast("decimal(22,2)")).alias("qty_total"),
-        F.coalesce(F.sum("Sales"), zero.cast("decimal(35,4)")).alias("sales_total"),
-        F.coalesce(F.sum("COGS"), zero.cast("decimal(35,4)")).alias("cogs_total"),
-        F.coalesce(F.sum("GrossProfit"), zero.cast("decimal(35,4)")).alias("gross_profit_total"),
+        F.coalesce(F.sum("Quantity"), zero).cast("decimal(22,2)").alias("qty_total"),
+        *[
+            F.coalesce(F.sum(c), zero).cast("decimal(35,4)").alias(name)
+            for c, name in (("Sales", "sales_total"), ("COGS", "cogs_total"), ("GrossProfit", "gross_profit_total"))
+        ],
     )
-    headed = m.with_smallest_text(totals, "InvoiceNo", ["CustomerID", "Country"], keyed)
-    return headed.select(
+    headed = m.with_smallest_text(totals, "InvoiceNo", ["CustomerID", "Country"], invoices.filter(wanted))
+    items = lines.filter(wanted).groupBy("InvoiceNo").agg(F.count_distinct("StockCode").alias("items_count"))
+    return headed.join(items, "InvoiceNo").select(
         "InvoiceNo",
         "InvoiceDate",
         "CustomerID",
@@ -137,44 +142,32 @@ def _document_fact(lines: DataFrame) -> DataFrame:
     )
 
 
-def invoices_fact(silver: DataFrame) -> DataFrame:
-    """Header and totals per invoice from its sale lines only."""
-    return _document_fact(silver.filter(~F.col("IsReturn")))
+def invoices_fact(silver: DataFrame, invoices: DataFrame | None = None) -> DataFrame:
+    """Header and totals per invoice from its sale lines only. ``invoices`` is the stored invoice summary, if any."""
+    return _document_fact(silver, invoices, returned=False)
 
 
-def credit_notes_fact(silver: DataFrame) -> DataFrame:
+def credit_notes_fact(silver: DataFrame, invoices: DataFrame | None = None) -> DataFrame:
     """Header and signed totals per invoice number from its return lines only."""
-    return _document_fact(silver.filter(F.col("IsReturn")))
+    return _document_fact(silver, invoices, returned=True)
 
 
-def _customer_grain(silver: DataFrame) -> DataFrame:
-    """Lines summed per customer, month, country, invoice and return flag, written once.
-
-    Customer totals and modal countries both come from this table, which has
-    about one row per invoice, so the lines are read a single time.
-    """
-    return frozen(
-        silver.groupBy("CustomerID", "YearMonth", "Country", "InvoiceNo", "IsReturn").agg(
-            F.count(F.lit(1)).alias("n_lines"),
-            *[F.sum(c).alias(c) for c in ("Sales", "COGS", "GrossProfit", "Quantity")],
-            F.sum(F.abs("Sales")).alias("sales_abs"),
-            F.min("InvoiceDate").alias("first_date"),
-            F.max("InvoiceDate").alias("last_date"),
-        )
-    )
+def _invoices(lines: DataFrame) -> DataFrame:
+    """The invoice summary of lines, written once; a summary stays as it is."""
+    return lines if "n_lines" in lines.columns else frozen(invoice_summary(lines))
 
 
 def dim_customer(silver: DataFrame) -> DataFrame:
     """Lifetime net totals, modal country, activity dates, tenure and recency per customer.
 
     Dates and the recency anchor include returns. Totals are rounded before
-    the ratios are taken.
+    the ratios are taken. ``silver`` has lines or their invoice summary.
     """
-    grain = _customer_grain(silver)
-    anchor = grain.agg(F.max("last_date")).scalar()
+    grain = _invoices(silver)
+    anchor = grain.agg(F.max("InvoiceDate")).scalar()
     per_customer = grain.groupBy("CustomerID").agg(
-        F.min("first_date").alias("first_purchase"),
-        F.max("last_date").alias("last_purchase"),
+        F.min("InvoiceDate").alias("first_purchase"),
+        F.max("InvoiceDate").alias("last_purchase"),
         report_round(m.net_sales(), 2).alias("net_sales_total"),
         report_round(m.cogs_net(), 2).alias("cogs_total"),
         report_round(m.gp_net(), 2).alias("gp_total"),
@@ -197,27 +190,30 @@ def dim_customer(silver: DataFrame) -> DataFrame:
     )
 
 
-def dim_product(silver: DataFrame, approx_accuracy: int | None = None) -> DataFrame:
+def dim_product(silver: DataFrame, approx_accuracy: int | None = None, summary: DataFrame | None = None) -> DataFrame:
     """Modal description, first and last date, median and p95 price, buyers and invoices per product.
 
     Prices are exact linear-interpolated percentiles by default. With
     ``approx_accuracy`` they come from ``percentile_approx``, for products with
     very many distinct prices; each is then a price of the product's lines.
+    Only buyers and invoices are counted from the lines; the rest comes from
+    ``summary``, the stored product summary, whose rows say how many lines have
+    each price and description.
     """
+    summary = frozen(product_summary(silver)) if summary is None else summary
     price = F.col("UnitPrice").cast("double")
-    if approx_accuracy is None:
-        pct = F.percentile(price, F.array(F.lit(0.5), F.lit(0.95)))
-    else:
-        pct = F.percentile_approx(price, [0.5, 0.95], approx_accuracy)
-    agg = silver.groupBy("StockCode").agg(
-        F.min("InvoiceDate").alias("first_sold"),
-        F.max("InvoiceDate").alias("last_sold"),
-        pct.alias("_pct"),
+    exact = F.percentile(price, F.array(F.lit(0.5), F.lit(0.95)), F.col("n_lines")).alias("_pct")
+    approximate = F.percentile_approx(price, [0.5, 0.95], approx_accuracy or 1).alias("_pct")
+    agg = summary.groupBy("StockCode").agg(
+        F.min("first_date").alias("first_sold"), F.max("last_date").alias("last_sold"), *([] if approx_accuracy else [exact])
+    )
+    agg = m.with_mode(agg, ["StockCode"], "Description", "description_mode", summary, F.sum("n_lines"))
+    counts = silver.groupBy(F.col("StockCode").alias("_code")).agg(
         F.count_distinct("CustomerID").alias("buyer_count_total"),
         F.count_distinct("InvoiceNo").alias("orders_total"),
+        *([approximate] if approx_accuracy else []),
     )
-    agg = m.with_mode(agg, ["StockCode"], "Description", "description_mode", silver)
-    return agg.select(
+    return agg.join(counts, F.col("StockCode").eqNullSafe(F.col("_code"))).select(
         "StockCode",
         "description_mode",
         "first_sold",
@@ -261,18 +257,17 @@ def silver_country_monthly(silver: DataFrame) -> DataFrame:
 
 
 def silver_customer_monthly(silver: DataFrame) -> DataFrame:
-    """Customer x month measures with last activity and modal country; unrounded."""
-    dated = _customer_grain(silver.filter(F.col("YearMonth").isNotNull()))
-    returned = F.sum(F.when(F.col("IsReturn"), F.col("sales_abs")))
+    """Customer x month measures with last activity and modal country; unrounded. Takes lines or their invoice summary."""
+    dated = _invoices(silver.filter(F.col("YearMonth").isNotNull()))
     agg = dated.groupBy("CustomerID", "YearMonth").agg(
         m.gmv().alias("gmv"),
-        F.coalesce(returned, F.lit(0).cast("decimal(1,0)")).alias("returns_value"),
+        m.returns_value_lines().alias("returns_value"),
         m.net_sales().alias("net_sales"),
         m.cogs_net().alias("cogs_net"),
         m.gp_net().alias("gp_net"),
         m.orders().alias("orders"),
         m.items_sold().alias("items_sold"),
-        F.max("last_date").alias("last_purchase"),
+        F.max("InvoiceDate").alias("last_purchase"),
     )
     agg = m.with_mode(agg, ["CustomerID", "YearMonth"], "Country", "country_mode", dated, F.sum("n_lines"))
     return agg.select(
@@ -288,9 +283,13 @@ def silver_customer_monthly(silver: DataFrame) -> DataFrame:
     )
 
 
-def silver_product_monthly(silver: DataFrame) -> DataFrame:
-    """Product x month measures with unit return rate and the month's modal description."""
+def silver_product_monthly(silver: DataFrame, summary: DataFrame | None = None) -> DataFrame:
+    """Product x month measures with unit return rate and the month's modal description.
+
+    ``summary`` is the stored product summary, if any; the description comes from it.
+    """
     dated = silver.filter(F.col("YearMonth").isNotNull())
+    texts = frozen(product_summary(dated)) if summary is None else summary.filter(F.col("YearMonth").isNotNull())
     agg = dated.groupBy("StockCode", "YearMonth").agg(
         m.items_sold().alias("units_sold"),
         m.gmv().alias("gmv"),
@@ -302,7 +301,7 @@ def silver_product_monthly(silver: DataFrame) -> DataFrame:
         m.orders().alias("orders"),
         m.customers().alias("buyers"),
     )
-    agg = m.with_mode(agg, ["StockCode", "YearMonth"], "Description", "description_mode", dated)
+    agg = m.with_mode(agg, ["StockCode", "YearMonth"], "Description", "description_mode", texts, F.sum("n_lines"))
     money = ("units_sold", "gmv", "return_units_abs", "returns_value", "net_sales", "cogs_net", "gp_net")
     return agg.select(
         "StockCode",

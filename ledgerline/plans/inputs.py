@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import bronze as bronze_ops
@@ -13,6 +15,12 @@ def bronze_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return bronze_ops.enrich_lines(tables.read_retail_lines(spark, tables.table_path(data_dir, "retail_lines")))
 
 
+def lines_state(spark: SparkSession, data_dir: str) -> str:
+    """A short name for the landed lines as they are now; it changes with them."""
+    state = tables.table_state(spark, tables.table_path(data_dir, "retail_lines"))
+    return hashlib.sha1(state.encode()).hexdigest()[:12]
+
+
 def silver_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver_ops.transactions_base(bronze_lines(spark, data_dir))
 

@@ -1,19 +1,15 @@
 """Table-writing jobs: the silver layer, the gold tasks and their dependencies, checks and publishing.
 
-A job reads its inputs, writes each table it builds under a warehouse root
-(replacing that table's earlier version), and returns a small report
-DataFrame of ``(table_name, rows)`` with the row count read back from the
-written table. Gold tasks read the written silver lines, so the landed text is
-parsed once per refresh, and the summary reads the written company table.
-
-Writes replace whole tables (or, for incremental loads, whole month
-partitions), so a job stopped part-way and run again ends with the same
-tables. The only files the jobs ever replace are the table folders they name
-themselves under the warehouse root.
-
-Warehouse root: the session setting ``ledgerline.warehouse.dir`` when set,
-else a folder inside ``spark.sql.warehouse.dir`` that is named after the data
-folder and the state of its tables, so changed data never meets old tables.
+A job reads its inputs, writes each table it builds under a warehouse root, and returns a small report DataFrame of
+``(table_name, rows)`` with the row count read back from the written table. The landed text is parsed once: silver
+lines are kept until the landed lines change, and so are two summaries of them, which most tables read instead.
+
+Each write makes a new version of its table (see ``sources.versions``). A DataFrame that was read before keeps its
+rows, and a job stopped part-way and run again ends with the same tables.
+
+Warehouse root: the session setting ``ledgerline.warehouse.dir`` when set, else a folder inside
+``spark.sql.warehouse.dir`` that is named after the data folder and the state of its tables, so changed data never
+meets old tables.
 """
 
 from __future__ import annotations
@@ -24,16 +20,15 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline import __version__
 from ledgerline.functions.sqlexpr import with_ctes
-from ledgerline.operators import company, countries, customers, products, quality, returns
+from ledgerline.operators import company, countries, customers, products, quality, returns, summaries
 from ledgerline.operators import silver as silver_ops
-from ledgerline.operators.ranking import frozen
 from ledgerline.plans import inputs
-from ledgerline.sources import csv_files, schemas, tables
+from ledgerline.sources import csv_files, schemas, tables, versions
 
 log = logging.getLogger(__name__)
 
@@ -57,6 +52,11 @@ GOLD_TABLES = (
     "returns_monthly",
 )
 
+RETURNS_TABLES = ("returns_invoices", "returns_by_product", "returns_by_country", "returns_monthly")
+
+#: The name under which ``Warehouse.metrics`` counts the sale lines that cleaning drops.
+DROPPED_SALES = "sale dropped for a price <= 0 or a cost < 0"
+
 SILVER_TABLES = (
     "transactions_base",
     "invoices_fact",
@@ -81,13 +81,18 @@ def warehouse_root(spark: SparkSession, data_dir: str) -> str:
 
 @dataclass
 class Warehouse:
-    """Where one data folder's layers are written, and the session that writes them."""
+    """Where one data folder's layers are written, and the session that writes them.
+
+    ``written`` lists the tables written so far with their rows. ``metrics`` holds what was counted while writing:
+    dropped sale lines, and rows that break a table's contract.
+    """
 
     spark: SparkSession
     data_dir: str
     root: str
     use_feeds: bool = True
     written: list[tuple[str, int]] = field(default_factory=list)
+    metrics: dict[str, int] = field(default_factory=dict)
 
     @classmethod
     def for_data(cls, spark: SparkSession, data_dir: str, use_feeds: bool = True) -> Warehouse:
@@ -98,50 +103,65 @@ class Warehouse:
             layer = "gold_from_lines"
         return f"{self.root}/{layer}/{name}"
 
+    def current(self, layer: str, name: str, tag: str | None = None) -> str | None:
+        """The folder of the table's current version, if there is one (made from ``tag``)."""
+        return versions.current_version(self.spark, self.path(layer, name), tag)
+
     def exists(self, layer: str, name: str) -> bool:
-        return tables.table_exists(self.spark, f"{self.path(layer, name)}/_SUCCESS")
+        return self.current(layer, name) is not None
 
-    def write(self, df: DataFrame, layer: str, name: str, partition_by: str | None = None) -> int:
-        """Replace the table, then count what was written."""
-        writer = df.write.mode("overwrite")
+    def write(self, df: DataFrame, layer: str, name: str, partition_by: str | None = None, tag: str = "v") -> int:
+        """Write the table's next version, count its rows, and let readers see it."""
+        writer = df.write
         if partition_by:
             # Rows of a partition meet first, so file counts follow the data and not the number of tasks.
-            writer = df.hint("rebalance", F.col(partition_by)).write.mode("overwrite").partitionBy(partition_by)
-        path = self.path(layer, name)
+            writer = df.hint("rebalance", F.col(partition_by)).write.partitionBy(partition_by)
+        path = versions.new_version(self.path(layer, name), tag)
         writer.parquet(path)
         rows = self.spark.read.parquet(path).count()
+        versions.make_current(self.spark, path)
         self.written.append((name, rows))
         log.info("wrote %s (%d rows) to %s", name, rows, path)
         return rows
 
     def read(self, layer: str, name: str) -> DataFrame:
+        path = self.current(layer, name)
+        if path is None:
+            raise ValueError(f"no table {name} under {self.path(layer, name)}")
         if layer == "silver" and name == "transactions_base":
-            return tables.read_silver_lines(self.spark, self.path(layer, name))
-        return self.spark.read.parquet(self.path(layer, name))
+            return tables.read_silver_lines(self.spark, path)
+        return self.spark.read.parquet(path)
 
     def report(self, names: list[str] | None = None) -> DataFrame:
         rows = self.written if names is None else [r for r in self.written if r[0] in names]
         return self.spark.createDataFrame(rows, REPORT_SCHEMA)
 
+    def count(self, observed: Observation, subject: str) -> None:
+        """Keep what was counted during a write, and warn about each count above zero."""
+        for name, n in observed.get.items():
+            self.metrics[name] = n
+            if n:
+                log.warning("%s: %s on %d rows", subject, name, n)
+
 
 # Silver layer.
 def write_silver_lines(wh: Warehouse) -> None:
-    """Parse and clean the landed lines once; write them partitioned by month."""
-    bronze = inputs.bronze_lines(wh.spark, wh.data_dir)
-    wh.write(silver_ops.transactions_base(bronze), "silver", "transactions_base", partition_by="YearMonth")
-    dropped = silver_ops.invalid_sale_count(bronze).first()["invalid_sales"]
-    log.info("sale lines dropped for a price <= 0 or a cost < 0: %d", dropped)
-    report_line_violations(wh.read("silver", "transactions_base"))
-
+    """Parse and clean the landed lines once; write them partitioned by month.
 
-def report_line_violations(lines: DataFrame) -> None:
-    """Check silver lines against the line contract; failures are logged, and their rows stay."""
-    for row in quality.contract_violations(lines).collect():
-        log.warning("silver lines: %s %s fails on %d rows", row["column"], row["rule"], row["failures"])
+    Dropped sale lines and breaches of the line contract are counted by the same pass, and kept in ``wh.metrics``.
+    """
+    dropped, breaches = Observation("dropped"), Observation("breaches")
+    bronze = inputs.bronze_lines(wh.spark, wh.data_dir).observe(dropped, silver_ops.invalid_sales().alias(DROPPED_SALES))
+    lines = silver_ops.transactions_base(bronze)
+    lines = lines.observe(breaches, *quality.contract_counts(lines))
+    wh.write(lines, "silver", "transactions_base", partition_by="YearMonth", tag=inputs.lines_state(wh.spark, wh.data_dir))
+    wh.count(dropped, "landed lines")
+    wh.count(breaches, "silver lines")
 
 
 def silver_lines_written(wh: Warehouse) -> DataFrame:
-    if not wh.exists("silver", "transactions_base"):
+    """The written silver lines, written first unless they come from the landed lines as they are now."""
+    if wh.current("silver", "transactions_base", inputs.lines_state(wh.spark, wh.data_dir)) is None:
         write_silver_lines(wh)
     return wh.read("silver", "transactions_base")
 
@@ -150,96 +170,123 @@ def gold_lines_written(wh: Warehouse) -> DataFrame:
     return silver_ops.load_transactions(silver_lines_written(wh))
 
 
-def check_contract(wh: Warehouse, name: str) -> None:
-    """Validate a written gold table against its KPI contract; failures are logged, never raised.
+SUMMARIES = {"invoice_summary": summaries.invoice_summary, "product_summary": summaries.product_summary}
 
-    The written table is checked, so the table is computed once.
-    """
-    for row in quality.gold_contract_violations({name: wh.read("gold", name)}).collect():
-        log.warning("%s: %s %s fails on %d rows", row["table_name"], row["column"], row["rule"], row["failures"])
 
+def summary_written(wh: Warehouse, name: str) -> DataFrame:
+    """A stored summary of the silver lines, written first unless it comes from their current version."""
+    lines = silver_lines_written(wh)
+    source = wh.current("silver", "transactions_base").rpartition("-")[2]
+    if wh.current("summaries", name, source) is None:
+        before = list(wh.written)
+        wh.write(SUMMARIES[name](lines), "summaries", name, partition_by="YearMonth", tag=source)
+        wh.written[:] = before
+    return wh.read("summaries", name)
 
-# Gold tasks. Each writes its tables and returns nothing; the warehouse records them.
-def task_transactions_base(wh: Warehouse) -> None:
-    write_silver_lines(wh)
 
+def invoices_written(wh: Warehouse) -> DataFrame:
+    return summary_written(wh, "invoice_summary")
 
-def task_company_monthly_kpis(wh: Warehouse) -> None:
-    wh.write(company.company_monthly_kpis(gold_lines_written(wh)), "gold", "company_monthly_kpis")
-    check_contract(wh, "company_monthly_kpis")
 
+def products_written(wh: Warehouse) -> DataFrame:
+    return summary_written(wh, "product_summary")
 
-def task_revenue_monthly(wh: Warehouse) -> None:
-    wh.write(company.revenue_monthly(gold_lines_written(wh)), "gold", "revenue_monthly")
 
+def _gold_invoices(wh: Warehouse) -> DataFrame:
+    return silver_ops.load_transactions(invoices_written(wh))
 
-def task_executive_summary(wh: Warehouse) -> None:
-    if not wh.exists("gold", "company_monthly_kpis"):
-        task_company_monthly_kpis(wh)
-    monthly = wh.read("gold", "company_monthly_kpis")
-    if monthly.isEmpty():
-        raise ValueError("the company monthly table is empty; no executive summary")
-    wh.write(company.executive_summary(monthly), "gold", "executive_summary")
 
+def _labels(wh: Warehouse) -> DataFrame | None:
+    return inputs.labels(wh.spark, wh.data_dir)
 
-def task_country_tables(wh: Warehouse) -> None:
-    lines = gold_lines_written(wh)
-    wh.write(countries.country_monthly_kpis(lines), "gold", "country_monthly_kpis")
-    check_contract(wh, "country_monthly_kpis")
-    wh.write(countries.country_kpis(lines), "gold", "country_kpis")
 
+def _customer_kpis(wh: Warehouse) -> DataFrame:
+    """From the CRM feeds when both exist and the warehouse uses them, else from the lines."""
+    feeds = inputs.customer_feeds(wh.spark, wh.data_dir) if wh.use_feeds else None
+    return customers.customer_kpis_from_feeds(*feeds) if feeds else customers.customer_kpis_from_lines(_gold_invoices(wh))
 
-def task_product_tables(wh: Warehouse) -> None:
-    lines = gold_lines_written(wh)
-    labels = inputs.labels(wh.spark, wh.data_dir)
-    wh.write(products.product_monthly_kpis(lines, labels), "gold", "product_monthly_kpis")
-    check_contract(wh, "product_monthly_kpis")
-    wh.write(products.product_kpis(lines, labels), "gold", "product_kpis")
-    wh.write(products.product_abc(wh.read("gold", "product_kpis")), "gold", "product_abc")
 
+def _retention(wh: Warehouse) -> DataFrame:
+    feeds = inputs.customer_feeds(wh.spark, wh.data_dir) if wh.use_feeds else None
+    if feeds:
+        return customers.customer_retention_from_feeds(feeds[1])
+    return customers.customer_retention_monthly(customers.customer_monthly_base(_gold_invoices(wh)))
 
-def task_customer_monthly_kpis(wh: Warehouse) -> None:
-    df = customers.customer_monthly_kpis(customers.customer_monthly_base(gold_lines_written(wh)))
-    wh.write(df, "gold", "customer_monthly_kpis")
-    check_contract(wh, "customer_monthly_kpis")
 
+def _executive_summary(wh: Warehouse) -> DataFrame:
+    """From the written company table, which is written first if it is missing."""
+    if not wh.exists("gold", "company_monthly_kpis"):
+        write_table(wh, "company_monthly_kpis")
+    monthly = wh.read("gold", "company_monthly_kpis")
+    if monthly.isEmpty():
+        raise ValueError("the company monthly table is empty; no executive summary")
+    return company.executive_summary(monthly)
+
+
+def _product_abc(wh: Warehouse) -> DataFrame:
+    if not wh.exists("gold", "product_kpis"):
+        write_table(wh, "product_kpis")
+    return products.product_abc(wh.read("gold", "product_kpis"))
+
+
+# How each table of the silver and gold layers is built from what is written already. Only tables with distinct
+# products, buyers or orders of a product read the lines, once each; the others read a summary.
+BUILDS: dict[str, Callable[[Warehouse], DataFrame]] = {
+    "invoices_fact": lambda wh: silver_ops.invoices_fact(silver_lines_written(wh), invoices_written(wh)),
+    "credit_notes_fact": lambda wh: silver_ops.credit_notes_fact(silver_lines_written(wh), invoices_written(wh)),
+    "dim_customer": lambda wh: silver_ops.dim_customer(invoices_written(wh)),
+    "dim_product": lambda wh: silver_ops.dim_product(silver_lines_written(wh), summary=products_written(wh)),
+    "silver_country_monthly": lambda wh: silver_ops.silver_country_monthly(invoices_written(wh)),
+    "silver_customer_monthly": lambda wh: silver_ops.silver_customer_monthly(invoices_written(wh)),
+    "silver_product_monthly": lambda wh: silver_ops.silver_product_monthly(silver_lines_written(wh), products_written(wh)),
+    "company_monthly_kpis": lambda wh: company.company_monthly_kpis(_gold_invoices(wh)),
+    "revenue_monthly": lambda wh: company.revenue_monthly(_gold_invoices(wh)),
+    "executive_summary": _executive_summary,
+    "country_monthly_kpis": lambda wh: countries.country_monthly_kpis(_gold_invoices(wh)),
+    "country_kpis": lambda wh: countries.country_kpis(_gold_invoices(wh)),
+    "product_monthly_kpis": lambda wh: products.product_monthly_kpis(gold_lines_written(wh), _labels(wh)),
+    "product_kpis": lambda wh: products.product_kpis(gold_lines_written(wh), _labels(wh)),
+    "product_abc": _product_abc,
+    "customer_monthly_kpis": lambda wh: customers.customer_monthly_kpis(customers.customer_monthly_base(_gold_invoices(wh))),
+    "customer_kpis": _customer_kpis,
+    "customer_retention_monthly": _retention,
+    "returns_invoices": lambda wh: returns.returns_invoices(gold_lines_written(wh)),
+    "returns_by_product": lambda wh: returns.returns_by_product(products_written(wh)),
+    "returns_by_country": lambda wh: returns.returns_by_country(_gold_invoices(wh)),
+    "returns_monthly": lambda wh: returns.returns_monthly(_gold_invoices(wh)),
+}
 
-def task_customer_tables(wh: Warehouse) -> None:
-    """From the CRM feeds when both exist and the warehouse uses them, else from the lines."""
-    feeds = inputs.customer_feeds(wh.spark, wh.data_dir) if wh.use_feeds else None
-    if feeds is not None:
-        snapshot, monthly = feeds
-        kpis = customers.customer_kpis_from_feeds(snapshot, monthly)
-        retention = customers.customer_retention_from_feeds(monthly)
-    else:
-        grain = frozen(customers.customer_invoice_grain(gold_lines_written(wh)))
-        base = customers.monthly_base_from_grain(grain)
-        kpis = customers.customer_kpis(customers.snapshot_from_grain(grain), base)
-        retention = customers.customer_retention_monthly(base)
-    wh.write(kpis, "gold", "customer_kpis")
-    wh.write(retention, "gold", "customer_retention_monthly")
 
+def write_table(wh: Warehouse, name: str) -> None:
+    """Build a table and write it; gold tables with a contract are checked by the same pass."""
+    df = BUILDS[name](wh)
+    breaches = Observation(name) if name in quality.GOLD_CONTRACTS else None
+    if breaches:
+        df = df.observe(breaches, *quality.contract_counts(df, name))
+    wh.write(df, "gold" if name in GOLD_TABLES else "silver", name)
+    if breaches:
+        wh.count(breaches, name)
 
-def task_returns_tables(wh: Warehouse, lines: DataFrame | None = None) -> None:
-    """The four returns tables, from the silver lines or from another line table, conformed first."""
-    source = gold_lines_written(wh) if lines is None else silver_ops.conform_lines(lines)
-    wh.write(returns.returns_invoices(source), "gold", "returns_invoices")
-    wh.write(returns.returns_by_product(source), "gold", "returns_by_product")
-    wh.write(returns.returns_by_country(source), "gold", "returns_by_country")
-    wh.write(returns.returns_monthly(source), "gold", "returns_monthly")
+
+def _writes(*names: str) -> Callable[[Warehouse], None]:
+    def task(wh: Warehouse) -> None:
+        for name in names:
+            write_table(wh, name)
+
+    return task
 
 
 # Task name -> (tasks it needs, task).
 TASKS: dict[str, tuple[tuple[str, ...], Callable[[Warehouse], None]]] = {
-    "transactions_base": ((), task_transactions_base),
-    "company_monthly_kpis": (("transactions_base",), task_company_monthly_kpis),
-    "country_tables": (("transactions_base",), task_country_tables),
-    "product_tables": (("transactions_base",), task_product_tables),
-    "customer_monthly_kpis": (("transactions_base",), task_customer_monthly_kpis),
-    "customer_tables": ((), task_customer_tables),
-    "returns_tables": (("transactions_base",), task_returns_tables),
-    "revenue_monthly": (("transactions_base",), task_revenue_monthly),
-    "executive_summary": (("company_monthly_kpis",), task_executive_summary),
+    "transactions_base": ((), write_silver_lines),
+    "company_monthly_kpis": (("transactions_base",), _writes("company_monthly_kpis")),
+    "country_tables": (("transactions_base",), _writes("country_monthly_kpis", "country_kpis")),
+    "product_tables": (("transactions_base",), _writes("product_monthly_kpis", "product_kpis", "product_abc")),
+    "customer_monthly_kpis": (("transactions_base",), _writes("customer_monthly_kpis")),
+    "customer_tables": ((), _writes("customer_kpis", "customer_retention_monthly")),
+    "returns_tables": (("transactions_base",), _writes(*RETURNS_TABLES)),
+    "revenue_monthly": (("transactions_base",), _writes("revenue_monthly")),
+    "executive_summary": (("company_monthly_kpis",), _writes("executive_summary")),
 }
 
 GOLD_TASK_ORDER = (
@@ -284,15 +331,9 @@ def silver_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the whole silver layer from the landed lines; report each table and its rows."""
     wh = Warehouse.for_data(spark, data_dir)
     write_silver_lines(wh)
-    lines = wh.read("silver", "transactions_base")
     wh.write(silver_ops.rejected_lines(inputs.bronze_lines(spark, data_dir)), "quarantine", "rejected_lines")
-    wh.write(silver_ops.invoices_fact(lines), "silver", "invoices_fact")
-    wh.write(silver_ops.credit_notes_fact(lines), "silver", "credit_notes_fact")
-    wh.write(silver_ops.dim_customer(lines), "silver", "dim_customer")
-    wh.write(silver_ops.dim_product(lines), "silver", "dim_product")
-    wh.write(silver_ops.silver_country_monthly(lines), "silver", "silver_country_monthly")
-    wh.write(silver_ops.silver_customer_monthly(lines), "silver", "silver_customer_monthly")
-    wh.write(silver_ops.silver_product_monthly(lines), "silver", "silver_product_monthly")
+    for name in SILVER_TABLES[1:]:
+        write_table(wh, name)
     return wh.report(list(SILVER_TABLES))
 
 
@@ -323,22 +364,29 @@ def returns_tables(spark: SparkSession, data_dir: str, lines: DataFrame | None =
     if lines is None:
         return run_tasks(_fresh_silver(spark, data_dir), ["returns_tables"])
     wh = Warehouse.for_data(spark, data_dir)
-    task_returns_tables(wh, lines)
+    _write_returns_of(wh, lines)
     return wh.report()
 
 
+def _write_returns_of(wh: Warehouse, lines: DataFrame) -> None:
+    """The four returns tables of another line table, which is conformed first."""
+    conformed = silver_ops.conform_lines(lines)
+    for name in RETURNS_TABLES:
+        wh.write(getattr(returns, name)(conformed), "gold", name)
+
+
 def returns_tables_from_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The returns tables of the uncleaned bronze lines, in a folder of their own, with control totals per table."""
     wh = Warehouse.for_data(spark, data_dir)
     wh.root = f"{wh.root}/from_bronze_lines"
-    task_returns_tables(wh, inputs.bronze_lines(spark, data_dir))
+    _write_returns_of(wh, inputs.bronze_lines(spark, data_dir))
     totals = [
         wh.read("gold", name).agg(
             F.lit(name).alias("table_name"),
             F.count(F.lit(1)).alias("rows"),
             *[F.sum(c).alias(c) for c in ("return_units_abs", "returns_value", "returns_cogs")],
         )
-        for name in ("returns_invoices", "returns_by_product", "returns_by_country", "returns_monthly")
+        for name in RETURNS_TABLES
     ]
     return reduce(DataFrame.unionByName, totals)
 
@@ -374,10 +422,11 @@ def run_artifacts(spark: SparkSession, data_dir: str, targets: list[str] | None
 
 
 def lines_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the silver lines as headered UTF-8 CSV (replacing an earlier export) and read them back."""
+    """Export the silver lines as headered UTF-8 CSV and read them back. Earlier exports stay."""
     wh = Warehouse.for_data(spark, data_dir)
-    path = wh.path("export", "transactions_base_csv")
-    csv_files.write_csv(inputs.silver_lines(spark, data_dir), path)
+    path = versions.new_version(wh.path("export", "transactions_base_csv"))
+    csv_files.write_csv(silver_lines_written(wh), path)
+    versions.make_current(spark, path)
     return csv_files.read_csv(spark, path, schemas.SILVER_LINES)
 
 
@@ -400,22 +449,31 @@ def read_gold(wh: Warehouse) -> dict[str, DataFrame]:
 def publish_gold_tables(spark: SparkSession, data_dir: str, dataset: str = "retail_gold") -> DataFrame:
     """Replace ``dataset.<table>`` in the catalog with each gold table; report rows loaded.
 
-    Tables are external, at a fixed folder per table under the warehouse root,
-    so publishing again replaces them (never appends), also from a new session.
+    All tables are copied to fresh folders first. Only then does the catalog switch to them, table by table, which
+    takes moments. So a stop while writing leaves every published table as it was, and publishing again never appends.
     """
     wh = Warehouse.for_data(spark, data_dir)
-    gold = _written_gold(spark, data_dir)
+    copies = Warehouse(spark, data_dir, f"{wh.root}/catalog")
+    for name, df in _written_gold(spark, data_dir).items():
+        copies.write(df, dataset, name)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {dataset} LOCATION '{wh.root}/catalog/{dataset}.db'")
-    loaded = []
-    for name, df in gold.items():
-        qualified = f"{dataset}.{name}"
-        location = f"{wh.root}/catalog/{dataset}/{name}"
-        df.write.mode("overwrite").format("parquet").option("path", location).saveAsTable(qualified)
-        spark.catalog.refreshTable(qualified)
-        loaded.append((name, spark.table(qualified).count()))
+    for name, _ in copies.written:
+        _switch_table(spark, f"{dataset}.{name}", copies.current(dataset, name))
+    loaded = [(name, spark.table(f"{dataset}.{name}").count()) for name, _ in copies.written]
     return spark.createDataFrame(loaded, REPORT_SCHEMA)
 
 
+def _switch_table(spark: SparkSession, table: str, location: str) -> None:
+    """Point an external catalog table at another folder; it is made anew if it is missing or its columns differ."""
+    schema = spark.read.parquet(location).schema
+    if spark.catalog.tableExists(table) and spark.table(table).dtypes == [(f.name, f.dataType.simpleString()) for f in schema]:
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        spark.catalog.createTable(table, path=location, source="parquet", schema=schema)
+    spark.catalog.refreshTable(table)
+
+
 def gold_table_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.gold_table_summary(_written_gold(spark, data_dir, use_feeds=False))
 

@@ -3,32 +3,40 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import bronze as bronze_ops
+from ledgerline.operators import quality
 from ledgerline.operators import silver as silver_ops
 from ledgerline.plans import jobs
 from ledgerline.plans.incremental import run_root
 from ledgerline.sources import schemas, tables
 from ledgerline.streaming import incremental
 
+log = logging.getLogger(__name__)
+
 
 class LoadedWarehouse(jobs.Warehouse):
-    """A warehouse whose silver lines come from incremental loads, which replace months and leave no success file."""
+    """A warehouse whose line tables and summaries come from loads, which replace months or add folders in place."""
+
+    _LOADED = {"bronze_enrich", "rejected_lines", "transactions_base", *jobs.SUMMARIES}
 
-    def exists(self, layer: str, name: str) -> bool:
-        if (layer, name) == ("silver", "transactions_base"):
-            return tables.table_exists(self.spark, self.path(layer, name))
-        return super().exists(layer, name)
+    def current(self, layer: str, name: str, tag: str | None = None) -> str | None:
+        if name not in self._LOADED:
+            return super().current(layer, name, tag)
+        path = self.path(layer, name)
+        return path if tables.table_exists(self.spark, path) else None
 
 
 def refresh(wh: LoadedWarehouse, cutoff: dt.datetime) -> None:
     """Take the lines landed since the last run and up to ``cutoff``, and bring every table up to date.
 
-    Bronze and rejected lines are kept in one folder per run, named after the mark that the run started from.
+    Bronze and rejected lines are kept in one folder per run, named after the mark that the run started from. The
+    line summaries are restated for the months that new lines touch, and most gold tables are built from them.
     The mark moves last, so a run that was stopped is followed by one that replaces its folders.
     """
     marks_dir = f"{wh.root}/state/refresh_marks"
@@ -50,7 +58,11 @@ def refresh(wh: LoadedWarehouse, cutoff: dt.datetime) -> None:
 
     incremental.merge_landed_lines(wh.spark, raw, wh.root, cutoff)
     if wh.exists("silver", "transactions_base"):
-        jobs.report_line_violations(wh.read("silver", "transactions_base"))
+        lines = wh.read("silver", "transactions_base")
+        breaches = quality.contract_violations(lines).collect()
+        for row in breaches:
+            log.warning("silver lines: %s %s fails on %d rows", row["column"], row["rule"], row["failures"])
+        incremental.restate_summaries(wh.spark, wh.root, jobs.SUMMARIES, mark)
         jobs.run_tasks(wh, list(jobs.GOLD_TASK_ORDER))
     incremental.write_mark(wh.spark, marks_dir, cutoff)
 

@@ -18,7 +18,7 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def _on_file_system(spark: SparkSession, path: str):
+def on_file_system(spark: SparkSession, path: str):
     """A path and the Hadoop file system it lies on, which also serves plain and ``file:/`` paths."""
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -26,13 +26,13 @@ def _on_file_system(spark: SparkSession, path: str):
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on its file system (local or distributed)."""
-    hpath, fs = _on_file_system(spark, path)
+    hpath, fs = on_file_system(spark, path)
     return fs.exists(hpath)
 
 
 def table_state(spark: SparkSession, path: str) -> str:
     """Size and time of the last change of a table, or an empty text when there is none."""
-    hpath, fs = _on_file_system(spark, path)
+    hpath, fs = on_file_system(spark, path)
     if not fs.exists(hpath):
         return ""
     return f"{fs.getContentSummary(hpath).getLength()}@{fs.getFileStatus(hpath).getModificationTime()}"

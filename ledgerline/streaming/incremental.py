@@ -13,6 +13,7 @@ rows and changes nothing.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -69,6 +70,26 @@ def read_loaded_lines(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/silver/transactions_base").select(*schemas.SILVER_LINES.fieldNames())
 
 
+def _months_landed_after(lines: DataFrame, mark: dt.datetime | None) -> list[str | None]:
+    landed = lines if mark is None else lines.filter(F.col("ingested_at") > F.lit(mark))
+    return [r["YearMonth"] for r in landed.select("YearMonth").distinct().collect()]
+
+
+def restate_summaries(
+    spark: SparkSession, root: str, summaries: dict[str, Callable[[DataFrame], DataFrame]], mark: dt.datetime | None
+) -> None:
+    """Recompute each summary for the months of lines landed after ``mark``; lines of other months are not read.
+
+    The caller moves its mark when all its tables are written, so a run that was stopped is made good by the next.
+    """
+    months = _months_landed_after(spark.read.parquet(f"{root}/silver/transactions_base"), mark)
+    if not months:
+        return
+    touched = read_loaded_lines(spark, root).filter(month_filter(months))
+    for name, summarise in summaries.items():
+        _replace_months(summarise(touched), f"{root}/state/staging/{name}", f"{root}/summaries/{name}")
+
+
 def upsert_country_monthly(spark: SparkSession, root: str) -> None:
     """Bring the country-month KPIs up to date with the loaded lines.
 
@@ -82,8 +103,7 @@ def upsert_country_monthly(spark: SparkSession, root: str) -> None:
     if loaded is None or loaded == done or not tables.table_exists(spark, f"{root}/silver/transactions_base"):
         return
     silver = spark.read.parquet(f"{root}/silver/transactions_base").filter(F.col("YearMonth").isNotNull())
-    landed = silver if done is None else silver.filter(F.col("ingested_at") > F.lit(done))
-    dated = [r["YearMonth"] for r in landed.select("YearMonth").distinct().collect()]
+    dated = _months_landed_after(silver, done)
     if dated:
         _restate_months(spark, root, dated, str(int(loaded.timestamp() * 1_000_000)))
     write_mark(spark, marks_dir, loaded)

@@ -47,7 +47,7 @@ def test_cleaning_rules(spark):
     assert rejected == {"1": "invalid_sale", "4": "invalid_sale", "5": "quantity"}
     six = clean.filter("InvoiceNo = '6'").first()
     assert (six["StockCode"], six["Description"], six["CustomerID"], six["Country"]) == ("P1", "d", "007", "NA")
-    assert silver.invalid_sale_count(bronze.enrich_lines(raw)).first()["invalid_sales"] == 2
+    assert bronze.enrich_lines(raw).agg(silver.invalid_sales()).first()[0] == 2
     violations = {(r["column"], r["rule"]): r["failures"]
                   for r in quality.contract_violations(silver.load_transactions(clean)).collect()}
     assert violations == {("UnitPrice", "not_null"): 1, ("Sales", "not_null"): 1, ("GrossProfit", "not_null"): 1}
@@ -225,3 +225,17 @@ def test_cohort_retention_against_brute_force(spark):
             n = want.get(key, (size, 0, 0))[1] + 1
             want[key] = (size, n, round(n / size, 4))
     assert got == want
+
+
+def test_retention_reads_months_with_slashes_and_kpis_do_not(spark):
+    # Made-up feed rows: K1 active in January and February, K2 in February only, once with a month nobody can read.
+    rows = [("K1", "2023-01"), ("K1 ", "2023/02"), ("K2", "2023-02-01"), ("K2", "2023/13"), (None, "2023-01")]
+    feed = spark.createDataFrame(
+        [(c, m, 1.0, 1.0, 0.0, 1.0, 1.0, 1, 0.0, None) for c, m in rows],
+        "CustomerID string, YearMonth string, net_sales double, cogs_net double, gp_net double, gmv double, items_sold double, "
+        "orders bigint, returns_value double, last_purchase timestamp_ntz",
+    )
+    got = [tuple(r)[1:] for r in customers.customer_retention_from_feeds(feed).orderBy("period").collect()]
+    assert got == [(1, 1, 0, 0, 0), (2, 1, 1, 0, 0)]
+    kpis = customers.customer_monthly_kpis_from_feeds(feed)
+    assert sorted((r.customer_id or "", r.YearMonth) for r in kpis.collect()) == [("", "2023-01"), ("K1", "2023-01"), ("K2", "2023-02")]

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import customers
 from ledgerline.plans import batch, jobs, published
+from ledgerline.sources import versions
 from tests.helpers import compare, duck
-from tests.lines import SHOP_LINES, landed
+from tests.lines import SHOP_LINES, day, landed
 
 
 @pytest.fixture()
@@ -82,14 +83,86 @@ def test_published_queries_write_and_return_their_table(spark, folder):
         assert sorted(map(str, wh.read(layer, name).collect())) == expected, name
 
 
-def test_loading_reports_lines_that_break_the_contract(spark, folder, caplog):
-    lines = published.load_transactions(spark, folder)
-    assert lines.count() == 5
-    undated = lines.filter("InvoiceDate IS NULL").count()
-    logged = [r.getMessage() for r in caplog.records if "InvoiceDate not_null" in r.getMessage()]
-    assert len(logged) == (1 if undated else 0)
-    jobs.report_line_violations(lines.withColumn("InvoiceDate", F.lit(None).cast("date")))
-    assert "silver lines: InvoiceDate not_null fails on 5 rows" in caplog.text
+def test_writing_lines_counts_dropped_sales_and_breaches(spark, scratch, caplog):
+    # Made-up lines: a free gift, a return, a sale without a date, and a good sale.
+    rows = [("S1", "MUG", "Mug", "1", day("2023-03-04"), "0", "K1", "Spain", "0.5", "2.00"), *SHOP_LINES[3:4],
+            ("S2", "MUG", "Mug", "1", "not recorded", "4.00", "K1", "Spain", "0.5", "2.00"), *SHOP_LINES[:1]]
+    data = os.path.join(scratch, "data")
+    landed(spark, rows).write.parquet(os.path.join(data, "retail_lines.parquet"))
+    wh = jobs.Warehouse(spark, data, os.path.join(scratch, "warehouse"))
+    jobs.write_silver_lines(wh)
+    assert wh.read("silver", "transactions_base").count() == 3
+    assert wh.metrics[jobs.DROPPED_SALES] == 1
+    assert {name for name, n in wh.metrics.items() if n} == {jobs.DROPPED_SALES, "InvoiceDate not_null fails", "YearMonth not_null fails"}
+    assert f"landed lines: {jobs.DROPPED_SALES} on 1 rows" in caplog.text
+
+
+def test_a_table_read_before_a_rewrite_keeps_its_rows(spark, folder):
+    wh = jobs.Warehouse.for_data(spark, folder)
+    wh.write(spark.range(3), "gold", "sample")
+    held = wh.read("gold", "sample")
+    wh.write(spark.range(5), "gold", "sample")
+    assert (held.count(), wh.read("gold", "sample").count()) == (3, 5)
+    first = {name: getattr(published, name)(spark, folder) for name in ("company_monthly_kpis", "dim_customer", "transactions_base")}
+    rows = {name: df.count() for name, df in first.items()}
+    jobs.run_artifacts(spark, folder, ["company_monthly_kpis"])
+    published.dim_customer(spark, folder)
+    assert {name: df.count() for name, df in first.items()} == rows
+
+
+def test_a_stopped_write_leaves_the_current_version(spark, folder, monkeypatch):
+    wh = jobs.Warehouse.for_data(spark, folder)
+    wh.write(spark.range(3), "gold", "sample")
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(versions, "make_current", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            wh.write(spark.range(5), "gold", "sample")
+    assert wh.read("gold", "sample").count() == 3
+
+
+def test_publishing_switches_only_when_all_tables_are_written(spark, folder, monkeypatch):
+    jobs.publish_gold_tables(spark, folder, dataset="switched")
+    held, before = spark.table("switched.company_monthly_kpis"), spark.table("switched.company_monthly_kpis").inputFiles()
+    write = jobs.Warehouse.write
+
+    def stop_late(wh, df, layer, name, *args, **kwargs):
+        if (layer, name) == ("switched", "returns_monthly"):
+            raise RuntimeError("stopped")
+        return write(wh, df, layer, name, *args, **kwargs)
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(jobs.Warehouse, "write", stop_late)
+        with pytest.raises(RuntimeError, match="stopped"):
+            jobs.publish_gold_tables(spark, folder, dataset="switched")
+    assert spark.table("switched.company_monthly_kpis").inputFiles() == before
+    jobs.publish_gold_tables(spark, folder, dataset="switched")
+    assert spark.table("switched.company_monthly_kpis").inputFiles() != before
+    assert held.count() == spark.table("switched.company_monthly_kpis").count() == 2
+
+
+def test_changed_lines_are_parsed_again(spark, folder):
+    assert published.company_monthly_kpis(spark, folder).count() == 2
+    landed(spark, SHOP_LINES[:2]).write.mode("overwrite").parquet(os.path.join(folder, "retail_lines.parquet"))
+    assert published.company_monthly_kpis(spark, folder).count() == 1
+
+
+def test_tables_read_the_lines_at_most_once(spark, folder):
+    wh = jobs.Warehouse.for_data(spark, folder, use_feeds=False)
+    jobs.invoices_written(wh), jobs.products_written(wh)
+
+    def line_reads(name):
+        plan = jobs.BUILDS[name](wh)._jdf.queryExecution().optimizedPlan().toString()
+        return sum("is_sale#" in line for line in plan.splitlines() if "Relation [" in line)
+
+    once = {"invoices_fact", "credit_notes_fact", "dim_product", "silver_product_monthly", "product_monthly_kpis", "product_kpis",
+            "returns_invoices"}
+    never = {"company_monthly_kpis", "revenue_monthly", "country_monthly_kpis", "country_kpis", "customer_monthly_kpis", "dim_customer",
+             "returns_by_product", "returns_by_country", "returns_monthly", "silver_country_monthly", "silver_customer_monthly"}
+    assert {name: line_reads(name) for name in once | never} == dict.fromkeys(once, 1) | dict.fromkeys(never, 0)
 
 
 def test_returns_tables_from_another_line_table(spark, folder):
