@@ -192,7 +192,7 @@ def products_written(wh: Warehouse) -> DataFrame:
     return summary_written(wh, "product_summary")
 
 
-def _gold_invoices(wh: Warehouse) -> DataFrame:
+def gold_invoices_written(wh: Warehouse) -> DataFrame:
     return silver_ops.load_transactions(invoices_written(wh))
 
 
@@ -203,14 +203,14 @@ def _labels(wh: Warehouse) -> DataFrame | None:
 def _customer_kpis(wh: Warehouse) -> DataFrame:
     """From the CRM feeds when both exist and the warehouse uses them, else from the lines."""
     feeds = inputs.customer_feeds(wh.spark, wh.data_dir) if wh.use_feeds else None
-    return customers.customer_kpis_from_feeds(*feeds) if feeds else customers.customer_kpis_from_lines(_gold_invoices(wh))
+    return customers.customer_kpis_from_feeds(*feeds) if feeds else customers.customer_kpis_from_lines(gold_invoices_written(wh))
 
 
 def _retention(wh: Warehouse) -> DataFrame:
     feeds = inputs.customer_feeds(wh.spark, wh.data_dir) if wh.use_feeds else None
     if feeds:
         return customers.customer_retention_from_feeds(feeds[1])
-    return customers.customer_retention_monthly(customers.customer_monthly_base(_gold_invoices(wh)))
+    return customers.customer_retention_monthly(customers.customer_monthly_base(gold_invoices_written(wh)))
 
 
 def _executive_summary(wh: Warehouse) -> DataFrame:
@@ -239,21 +239,21 @@ BUILDS: dict[str, Callable[[Warehouse], DataFrame]] = {
     "silver_country_monthly": lambda wh: silver_ops.silver_country_monthly(invoices_written(wh)),
     "silver_customer_monthly": lambda wh: silver_ops.silver_customer_monthly(invoices_written(wh)),
     "silver_product_monthly": lambda wh: silver_ops.silver_product_monthly(silver_lines_written(wh), products_written(wh)),
-    "company_monthly_kpis": lambda wh: company.company_monthly_kpis(_gold_invoices(wh)),
-    "revenue_monthly": lambda wh: company.revenue_monthly(_gold_invoices(wh)),
+    "company_monthly_kpis": lambda wh: company.company_monthly_kpis(gold_invoices_written(wh)),
+    "revenue_monthly": lambda wh: company.revenue_monthly(gold_invoices_written(wh)),
     "executive_summary": _executive_summary,
-    "country_monthly_kpis": lambda wh: countries.country_monthly_kpis(_gold_invoices(wh)),
-    "country_kpis": lambda wh: countries.country_kpis(_gold_invoices(wh)),
+    "country_monthly_kpis": lambda wh: countries.country_monthly_kpis(gold_invoices_written(wh)),
+    "country_kpis": lambda wh: countries.country_kpis(gold_invoices_written(wh)),
     "product_monthly_kpis": lambda wh: products.product_monthly_kpis(gold_lines_written(wh), _labels(wh)),
     "product_kpis": lambda wh: products.product_kpis(gold_lines_written(wh), _labels(wh)),
     "product_abc": _product_abc,
-    "customer_monthly_kpis": lambda wh: customers.customer_monthly_kpis(customers.customer_monthly_base(_gold_invoices(wh))),
+    "customer_monthly_kpis": lambda wh: customers.customer_monthly_kpis(customers.customer_monthly_base(gold_invoices_written(wh))),
     "customer_kpis": _customer_kpis,
     "customer_retention_monthly": _retention,
     "returns_invoices": lambda wh: returns.returns_invoices(gold_lines_written(wh)),
     "returns_by_product": lambda wh: returns.returns_by_product(products_written(wh)),
-    "returns_by_country": lambda wh: returns.returns_by_country(_gold_invoices(wh)),
-    "returns_monthly": lambda wh: returns.returns_monthly(_gold_invoices(wh)),
+    "returns_by_country": lambda wh: returns.returns_by_country(gold_invoices_written(wh)),
+    "returns_monthly": lambda wh: returns.returns_monthly(gold_invoices_written(wh)),
 }
 
 
