@@ -1,9 +1,10 @@
 """Benchmark decontamination by BM25 search.
 
 The benchmark items form a BM25 inverted index, and every passage of every document queries it. Scores are
-shares: 1 means that a passage holds all words of an item. An item that reaches ``MIN_SHARE`` must match some
-of its rarest words, so only these are looked up at first. Their largest impacts, kept for each block of items
-as in block-max WAND, bound what a passage can still reach; blocks below the threshold are skipped, and the
+shares: 1 means that a passage holds all words of an item. Each item has a threshold of its own, the least score of
+any passage that holds enough of it to be confirmed, so no such passage is missed. To reach it, a passage must have
+some of the item's rarest words, so only these are looked up at first. Their largest impacts, kept for each block of
+items as in block-max WAND, bound what a passage can still reach; blocks below their thresholds are skipped, and the
 items of the others are scored in full. A retrieved item is confirmed by the shingles of its question and the
 words of its answer in that passage. A short question has too few shingles to bear a changed word, so its words
 close together confirm it too. Case does not matter, in any alphabet.
@@ -24,12 +25,12 @@ from pyspark.sql import types as T
 from ledgerline.llm.hashing import SHINGLE, mixed, text_blocks, word_hashes
 from ledgerline.llm.staging import staged
 
-#: BM25 share from which an item is retrieved, and the overlap of question and answer that confirms it.
-MIN_SHARE, MIN_OVERLAP = 0.6, 0.75
+#: The overlap of question and answer that confirms an item.
+MIN_OVERLAP = 0.75
 #: Items in a block of the index, and text bytes in one index; a larger benchmark gets several.
 BLOCK_ITEMS, SLICE_BYTES = 16, 16 << 20
-#: Share of an item's score that its commonest words can give; they are left out of the first look-up.
-_COMMON_SHARE = 0.4
+#: Share of an item's threshold that its commonest words can give; they are left out of the first look-up.
+_COMMON_SHARE = 2 / 3
 #: From so many words on, a question keeps ``MIN_OVERLAP`` of its shingles when any one word is changed.
 _LONG_QUESTION = 5 * SHINGLE - 1
 _K1, _B = 1.2, 0.75
@@ -67,27 +68,38 @@ def _question_overlap(question: np.ndarray, passage: np.ndarray) -> float:
     return overlap
 
 
+def _least_score(counts: np.ndarray, impacts: np.ndarray, n_question: int, n_answer: int) -> float:
+    """The least score of a passage that holds ``MIN_OVERLAP`` of both parts: all but the weightiest words that it may lack."""
+    lacking = np.floor((1 - MIN_OVERLAP) * n_question) + np.floor((1 - MIN_OVERLAP) * n_answer)
+    order = np.argsort(-impacts / counts, kind="stable")
+    before = np.cumsum(counts[order]) - counts[order]
+    taken = np.clip((lacking - before) / counts[order], 0, 1)
+    return float(1 - (taken * impacts[order]).sum())
+
+
 class _Index:
     """Items of similar length. Passages have ``2 * stride`` words and overlap by half, so one holds any item whole."""
 
-    def __init__(self, items: list[tuple], stride: int, n_all: int, frequency: dict[int, int], mean_length: float):
+    def __init__(self, items: list[tuple], stride: int, n_all: int, frequency: dict[np.uint64, int], mean_length: float):
         self.stride, self.items = stride, items
         self.terms, self.impacts = [], []
         postings: dict[tuple[int, int], float] = {}
-        common = np.zeros(-(-len(items) // BLOCK_ITEMS))
+        self.least = np.zeros(len(items))
+        self.needed = np.ones(-(-len(items) // BLOCK_ITEMS))
         for place, (_, question, answer) in enumerate(items):
             words = np.concatenate((question, answer))
             terms, counts = np.unique(words, return_counts=True)
-            df = np.array([frequency[int(t)] for t in terms])
+            df = np.array([frequency[t] for t in terms])
             idf = np.log(1 + (n_all - df + 0.5) / (df + 0.5))
             impact = idf * counts * (_K1 + 1) / (counts + _K1 * (1 - _B + _B * len(words) / mean_length))
             impact /= impact.sum()
             self.terms.append(terms)
             self.impacts.append(impact)
             order = np.argsort(impact, kind="stable")
-            rare = np.cumsum(impact[order]) > _COMMON_SHARE
+            self.least[place] = _least_score(counts, impact, len(question), len(answer))
+            rare = np.cumsum(impact[order]) > _COMMON_SHARE * self.least[place]
             block = place // BLOCK_ITEMS
-            common[block] = max(common[block], impact[order][~rare].sum())
+            self.needed[block] = min(self.needed[block], self.least[place] - impact[order][~rare].sum())
             for term, value in zip(terms[order][rare].tolist(), impact[order][rare].tolist()):
                 postings[term, block] = max(postings.get((term, block), 0.0), value)
         rows = sorted(postings.items())
@@ -96,7 +108,6 @@ class _Index:
         self.most = np.array([v for _, v in rows])
         self.rare, first = np.unique(term, return_index=True)
         self.first = np.append(first, len(term))
-        self.needed = MIN_SHARE - common
 
     def candidates(self, words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Rows of (text, passage, block) whose upper bound reaches the threshold."""
@@ -129,7 +140,7 @@ class _Index:
                 terms = self.terms[place]
                 at = np.minimum(np.searchsorted(present, terms), len(present) - 1)
                 score = float(self.impacts[place][present[at] == terms].sum())
-                if score < MIN_SHARE:
+                if score < self.least[place] - 1e-9:
                     continue
                 item, question, answer = self.items[place]
                 overlaps = _question_overlap(question, passage_words), _overlap(answer, passage_words, 1)
@@ -137,20 +148,6 @@ class _Index:
                     yield text, item, passage * self.stride, score, *overlaps
 
 
-def _indexes(items: list[tuple]) -> list[_Index]:
-    """One index for each doubling of item length, from 64 words up. ``items``: (item_id, question, answer)."""
-    items = [i for i in items if len(i[1]) + len(i[2])]
-    frequency: dict[int, int] = {}
-    for _, question, answer in items:
-        for term in np.unique(np.concatenate((question, answer))).tolist():
-            frequency[term] = frequency.get(term, 0) + 1
-    by_stride: dict[int, list[tuple]] = {}
-    for item in items:
-        by_stride.setdefault(max(64, 1 << (len(item[1]) + len(item[2]) - 1).bit_length()), []).append(item)
-    mean_length = sum(len(i[1]) + len(i[2]) for i in items) / max(len(items), 1)
-    return [_Index(group, stride, len(items), frequency, mean_length) for stride, group in sorted(by_stride.items())]
-
-
 def _parted(question: np.ndarray, answer: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Give a very short answer the words before it, up to ten or half of the item, so one changed word cannot hide it."""
     words = np.concatenate((question, answer))
@@ -158,23 +155,48 @@ def _parted(question: np.ndarray, answer: np.ndarray) -> tuple[np.ndarray, np.nd
     return words[:cut], words[cut:]
 
 
-def _n_slices(benchmark: DataFrame) -> int:
-    size = benchmark.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    return max(1, -(-size // SLICE_BYTES))
-
-
-def _slice(benchmark: DataFrame, k: int, n: int) -> list[tuple]:
-    """The hashed items of one of ``n`` slices of the benchmark. A text's last sentence is its answer."""
-    answer = F.regexp_extract("text", r"(?s)(?<=[.!?])\s+([^.!?]*[.!?]*\s*)$", 1)
-    items = benchmark.filter("text IS NOT NULL").select(
-        "item_id", F.substr("text", F.lit(1), F.char_length("text") - F.char_length(answer)).alias("question"), answer.alias("answer")
-    )
-    rows = items.filter(F.pmod(F.xxhash64("item_id", "question"), F.lit(n)) == k).collect()
-    hashed = []
-    for part in ("question", "answer"):
-        words, offsets = word_hashes(pc.utf8_lower(pa.array([r[part] for r in rows], pa.string())))
-        hashed.append([words[a:b] for a, b in zip(offsets[:-1], offsets[1:])])
-    return [(r.item_id, *_parted(q, a)) for r, q, a in zip(rows, *hashed)]
+def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The word hashes of each item's question and answer, and its distinct words; items without words are left out."""
+    for batch in batches:
+        parts = [word_hashes(pc.utf8_lower(batch.column(part))) for part in ("question", "answer")]
+        split = [[words[a:b] for a, b in zip(ends[:-1], ends[1:])] for words, ends in parts]
+        items = [_parted(q, a) for q, a in zip(*split)]
+        terms = [np.unique(np.concatenate(i)) for i in items]
+        columns = [[i[0] for i in items], [i[1] for i in items], terms]
+        longs = pa.list_(pa.int64())
+        arrays = [pa.array([v.astype(np.int64) for v in column], longs) for column in columns]
+        rows = pa.RecordBatch.from_arrays([batch.column("item_id"), *arrays], ["item_id", "question", "answer", "terms"])
+        yield rows.filter(pa.array([len(t) > 0 for t in terms], pa.bool_()))
+
+
+class _Benchmark:
+    """The hashed items, in slices of about ``SLICE_BYTES`` of text, and their word statistics over all slices."""
+
+    def __init__(self, benchmark: DataFrame):
+        self.item_id = benchmark.schema["item_id"]
+        size = benchmark.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+        self.n_slices = max(1, -(-size // SLICE_BYTES))
+        answer = F.regexp_extract("text", r"(?s)(?<=[.!?])\s+([^.!?]*[.!?]*\s*)$", 1)
+        question = F.substr("text", F.lit(1), F.char_length("text") - F.char_length(answer))
+        texts = benchmark.filter("text IS NOT NULL").select("item_id", question.alias("question"), answer.alias("answer"))
+        longs = T.ArrayType(T.LongType())
+        schema = T.StructType([self.item_id]).add("question", longs).add("answer", longs).add("terms", longs)
+        self.items = staged(texts.mapInArrow(_hashed, schema))
+        self.frequency = staged(self.items.select(F.explode("terms").alias("term")).groupBy("term").count())
+        length = F.avg(F.size("question") + F.size("answer"))
+        self.n_items, self.mean_length = self.items.agg(F.count(F.lit(1)), length).first()
+
+    def indexes(self, k: int) -> list[_Index]:
+        """The indexes of slice ``k``: one for each doubling of item length, from 64 words up."""
+        mine = self.items.filter(F.pmod(F.xxhash64("item_id", "question"), F.lit(self.n_slices)) == k)
+        terms = mine.select(F.explode("terms").alias("term")).distinct()
+        frequency = {np.uint64(t % (1 << 64)): n for t, n in self.frequency.join(terms, "term").collect()}
+        by_stride: dict[int, list[tuple]] = {}
+        for row in mine.select("item_id", "question", "answer").collect():
+            question, answer = (np.array(words, dtype=np.int64).astype(np.uint64) for words in row[1:])
+            stride = max(64, 1 << (len(question) + len(answer) - 1).bit_length())
+            by_stride.setdefault(stride, []).append((row.item_id, question, answer))
+        return [_Index(group, stride, self.n_items, frequency, self.mean_length) for stride, group in sorted(by_stride.items())]
 
 
 def _best(rows: pa.RecordBatch, indexes: list[_Index]) -> dict[tuple, tuple]:
@@ -196,7 +218,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     documents are reported as often as they come, repeated items once for a document; without documents or
     items there are no rows. Further columns are ignored.
 
-    A benchmark of several slices is searched for one slice after the other, and what each finds is written
+    Word statistics come from the whole benchmark, so what is found does not depend on the slices. A benchmark of
+    several slices is searched for one slice after the other, and what each finds is written
     before the next is read. So neither the driver nor a task holds more than one slice.
     """
     schema = (
@@ -209,9 +232,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         .add("answer_overlap", "double")
     )
 
-    def searcher(items: list[tuple], item_type: pa.DataType) -> Callable:
+    def searcher(indexes: list[_Index], item_type: pa.DataType) -> Callable:
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            indexes = _indexes(items)
             for batch in batches:
                 for rows in text_blocks(batch):
                     best = _best(rows, indexes)
@@ -224,10 +246,10 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         return search
 
     item_type = benchmark.select("item_id").limit(0).toArrow().schema.field(0).type
-    texts, n = documents.select("doc_id", "text"), _n_slices(benchmark)
-    if n == 1:
-        return texts.mapInArrow(searcher(_slice(benchmark, 0, 1), item_type), schema)
-    found = [staged(texts.mapInArrow(searcher(_slice(benchmark, k, n), item_type), schema)) for k in range(n)]
+    texts, items = documents.select("doc_id", "text"), _Benchmark(benchmark)
+    if items.n_slices == 1:
+        return texts.mapInArrow(searcher(items.indexes(0), item_type), schema)
+    found = [staged(texts.mapInArrow(searcher(items.indexes(k), item_type), schema)) for k in range(items.n_slices)]
     return reduce(DataFrame.unionByName, found)
 
 
@@ -237,15 +259,15 @@ def without_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     Texts are not shuffled for a benchmark of one slice. For a larger one, the digests of leaking texts are
     collected slice by slice, and rows with such a text are left out.
     """
-    if _n_slices(benchmark) > 1:
+    items = _Benchmark(benchmark)
+    if items.n_slices > 1:
         digest = F.sha2("text", 256)
         leaking = find_leaks(documents.select(digest.alias("doc_id"), "text"), benchmark)
         leaking = leaking.select(F.col("doc_id").alias("_leaking")).distinct()
         return documents.withColumn("_digest", digest).join(leaking, F.col("_digest") == F.col("_leaking"), "left_anti").drop("_digest")
-    items = _slice(benchmark, 0, 1)
+    indexes = items.indexes(0)
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        indexes = _indexes(items)
         for batch in batches:
             for rows in text_blocks(batch):
                 leaking = {text for text, _ in _best(rows, indexes)}
