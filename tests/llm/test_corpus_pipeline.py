@@ -25,3 +25,10 @@ def test_stages_take_effect(spark, scratch):
         assert not ids & {i for i, *_ in junk}
         assert (700 in ids) == (k < 1) and (k < 2 or 800 not in ids) and (k > 2 or {i for i, *_ in good} <= ids)
     assert docs.filter(F.col("shard").isNull()).count() == 0
+
+
+def test_no_documents_give_no_rows(spark, scratch):
+    documents(spark, []).write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{scratch}/labels.parquet")
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    assert corpus_pipeline.run(spark, scratch).count() == 0
