@@ -1,15 +1,18 @@
 """The corpus pipeline: from raw documents to shards for training.
 
 Each stage takes (spark, docs, data_dir) and returns what it keeps. A stage's result is written before the next
-one reads it, so a stopped run loses one stage at most.
+one reads it, and a run that was stopped is continued after its last finished stage.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.llm import decontamination, mixing, near_duplicates, quality_model, sharding
-from ledgerline.llm.staging import staged
+from ledgerline.llm.staging import run_stages
+from ledgerline.sources.tables import table_path, table_state
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -48,8 +51,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``."""
+    """Apply all stages to ``documents``.
+
+    Their results are kept in Spark's warehouse folder, under a name for the input tables as they are now, so a run
+    over changed tables starts from the beginning.
+    """
+    state = [table_state(spark, table_path(data_dir, name)) for name in ("documents", "labels", "benchmark")]
+    tag = hashlib.sha1("|".join([data_dir.rstrip("/"), *state]).encode()).hexdigest()[:12]
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    for _, stage in STAGES:
-        docs = staged(stage(spark, docs, data_dir))
-    return docs
+    root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/corpus-pipeline/{tag}"
+    return run_stages(docs, STAGES, root, data_dir)

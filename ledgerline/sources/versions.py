@@ -27,6 +27,11 @@ def _markers(spark: SparkSession, table_dir: str) -> list[str]:
     return sorted(status.getPath().getName() for status in fs.listStatus(path)) if fs.exists(path) else []
 
 
+def count_versions(spark: SparkSession, table_dir: str) -> int:
+    """How often the table has been replaced, its first version included."""
+    return len(_markers(spark, table_dir))
+
+
 def make_current(spark: SparkSession, version_dir: str) -> None:
     """Let readers that come from now on see this version of its table."""
     table_dir, _, name = version_dir.rpartition("/")
