@@ -25,9 +25,55 @@ _CREATIVE_COMMONS = {
     "cc-by-nc-nd": "attribution noncommercial noderivatives",
 }
 
+_GNU = {"gpl": "", "lgpl": "lesser ", "agpl": "affero "}
+#: Dates that follow the version in license titles.
+_DATES = ("", " june <v>", " <v> june <v>", " <v> november <v>", " february <v>")
+
+#: License tags as they follow ``SPDX-License-Identifier:``, normalised like the sentences.
+_TAGS = {
+    "mit": "mit-notice",
+    "mit or apache <v>": "mit-or-apache",
+    "apache <v> or mit": "mit-or-apache",
+    "apache <v>": "apache-notice",
+    "isc": "isc-grant",
+    "bsd 2 clause": "bsd-2",
+    "bsd 3 clause": "bsd-3",
+    "mpl <v>": "mpl-notice",
+    "cc0 <v>": "cc0",
+    "unlicense": "unlicense",
+    **{f"{kind} <v>{scope}": f"{kind}-notice" for kind in _GNU for scope in ("", " only")},
+    **{f"{kind} <v> or later": f"{kind}-or-later" for kind in _GNU},
+    **{f"{short.replace('-', ' ')} <v>": short for short in _CREATIVE_COMMONS},
+}
+
+#: Titles of license texts, which stand alone.
+_TITLES = {
+    "mit license": "mit-notice",
+    "the mit license": "mit-notice",
+    "the mit license mit": "mit-notice",
+    "isc license": "isc-grant",
+    "apache license version <v>": "apache-notice",
+    "apache license version <v> january <v>": "apache-notice",
+    "apache license version <v> january <v> http www apache org licenses": "apache-notice",
+    "bsd 2 clause license": "bsd-2",
+    "bsd 3 clause license": "bsd-3",
+    "mozilla public license version <v>": "mpl-notice",
+    "cc0 <v> universal": "cc0",
+    **{f"gnu {kind}general public license version <v>{date}": f"{name}-notice" for name, kind in _GNU.items() for date in _DATES},
+    **{
+        f"{start}{full} <v> international{end}": short
+        for short, full in _CREATIVE_COMMONS.items()
+        for start in ("", "creative commons ")
+        for end in ("", " license", " public license", f" {short.replace('-', ' ')} <v>")
+    },
+}
+
 #: Known sentences, normalised: lower case, only letters, digits, dots inside numbers, and single spaces. A
 #: version number is written as <v> and taken from the text.
 SENTENCES = {
+    **{f"spdx license identifier {tag}": known for tag, known in _TAGS.items()},
+    **_TITLES,
+    "this is free and unencumbered software released into the public domain": "unlicense",
     "released under the mit license": "mit-notice",
     "licensed under the mit license": "mit-notice",
     "this project is licensed under the mit license": "mit-notice",
@@ -43,6 +89,7 @@ SENTENCES = {
     "licensed under the apache license version <v> the license": "apache-notice",
     "you may not use this file except in compliance with the license": "apache-condition",
     "this work is licensed under the gnu general public license version <v>": "gpl-notice",
+    "licensed under the mit or apache <v> license": "mit-or-apache",
     "licensed under the gnu general public license version <v>": "gpl-notice",
     "licensed under the gnu lesser general public license version <v>": "lgpl-notice",
     "licensed under the gnu affero general public license version <v>": "agpl-notice",
@@ -92,6 +139,10 @@ RULES = {
     ("agpl-or-later",): ("AGPL-or-later", "copyleft"),
     ("bsd-grant", "bsd-source", "bsd-binary"): ("BSD-2-Clause", "permissive"),
     ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names"): ("BSD-3-Clause", "permissive"),
+    ("bsd-2",): ("BSD-2-Clause", "permissive"),
+    ("bsd-3",): ("BSD-3-Clause", "permissive"),
+    ("mit-or-apache",): ("MIT OR Apache", "permissive"),
+    ("unlicense",): ("Unlicense", "permissive"),
     ("mpl-notice",): ("MPL", "copyleft"),
     ("cc-by",): ("CC-BY", "permissive"),
     ("cc-by-sa",): ("CC-BY-SA", "copyleft"),
@@ -112,8 +163,9 @@ def normalised(text: Column) -> Column:
     """Lower-case words and numbers, with ``_END`` around the text and wherever a sentence may end.
 
     These are closing marks, lines without words, and line breaks before a capital. Comment marks at the start
-    of a line do not count. A dot inside a number ends nothing.
+    of a line do not count. A dot inside a number ends nothing. A license tag is a sentence of its own.
     """
+    text = F.regexp_replace(text, r"(SPDX-License-Identifier:[^\n*]*+)", "\n$1.\n")
     ends = r"[.!?;:]++(?![\p{L}\p{N}])|\n[^\p{L}\p{N}\n]*+(?:\n|(?=\p{Lu}))"
     marked = F.concat(F.lit(_END), F.regexp_replace(text, ends, _END), F.lit(_END))
     return F.regexp_replace(F.lower(marked), rf"[^\p{{L}}\p{{N}}.{_END}]++|(?<!\d)\.|\.(?!\d)", " ")
@@ -127,8 +179,10 @@ def _identifiers(text: Column) -> Column:
     ids = F.create_map(*[F.lit(x) for pair in SENTENCES.items() for x in pair])
 
     def identified(sentence: Column) -> Column:
-        plain = F.regexp_replace(F.regexp_replace(sentence, gap, " "), rf"(?<= ){_VERSION}", "<v>")
-        return F.struct(ids[plain].alias("id"), F.regexp_extract(sentence, f"[ {_END}]({_VERSION})", 1).alias("version"))
+        plain = F.regexp_replace(sentence, gap, " ")
+        version = F.when(ids[plain].isNull(), F.regexp_extract(plain, f" ({_VERSION})", 1)).otherwise("")
+        known = F.coalesce(ids[plain], ids[F.regexp_replace(plain, rf"(?<= ){_VERSION}", "<v>")])
+        return F.struct(known.alias("id"), version.alias("version"))
 
     return F.transform(found, identified)
 

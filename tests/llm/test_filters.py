@@ -164,6 +164,8 @@ file, You can obtain one at https://mozilla.org/MPL/2.0/.""", "MPL", "2.0"),
     ("""To the extent possible under law, the author has waived all copyright
 and related or neighboring rights to this work.""", "CC0", None),
     ("All rights reserved.", "all-rights-reserved", None),
+    ("Licensed under the MIT or Apache 2.0 License.", "MIT OR Apache", "2.0"),
+    ("This is free and unencumbered software released into the public domain.", "Unlicense", None),
 ]
 
 
