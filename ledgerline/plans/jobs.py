@@ -14,6 +14,7 @@ meets old tables.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import logging
 from collections.abc import Callable
@@ -83,7 +84,7 @@ def warehouse_root(spark: SparkSession, data_dir: str) -> str:
 class Warehouse:
     """Where one data folder's layers are written, and the session that writes them.
 
-    ``written`` lists the tables written so far with their rows. ``metrics`` holds what was counted while writing:
+    With ``landed_until``, the tables are built as if later lines had not landed. ``written`` lists the tables written so far with their rows. ``metrics`` holds what was counted while writing:
     dropped sale lines, and rows that break a table's contract.
     """
 
@@ -91,6 +92,7 @@ class Warehouse:
     data_dir: str
     root: str
     use_feeds: bool = True
+    landed_until: dt.datetime | None = None
     written: list[tuple[str, int]] = field(default_factory=list)
     metrics: dict[str, int] = field(default_factory=dict)
 
@@ -145,23 +147,27 @@ class Warehouse:
 
 
 # Silver layer.
+def _lines_state(wh: Warehouse) -> str:
+    return inputs.lines_state(wh.spark, wh.data_dir, wh.landed_until)
+
+
 def write_silver_lines(wh: Warehouse) -> None:
     """Parse and clean the landed lines once; write them partitioned by month.
 
     Dropped sale lines and breaches of the line contract are counted by the same pass, and kept in ``wh.metrics``.
     """
     dropped, breaches = Observation("dropped"), Observation("breaches")
-    bronze = inputs.bronze_lines(wh.spark, wh.data_dir).observe(dropped, silver_ops.invalid_sales().alias(DROPPED_SALES))
+    bronze = inputs.bronze_lines(wh.spark, wh.data_dir, wh.landed_until).observe(dropped, silver_ops.invalid_sales().alias(DROPPED_SALES))
     lines = silver_ops.transactions_base(bronze)
     lines = lines.observe(breaches, *quality.contract_counts(lines))
-    wh.write(lines, "silver", "transactions_base", partition_by="YearMonth", tag=inputs.lines_state(wh.spark, wh.data_dir))
+    wh.write(lines, "silver", "transactions_base", partition_by="YearMonth", tag=_lines_state(wh))
     wh.count(dropped, "landed lines")
     wh.count(breaches, "silver lines")
 
 
 def silver_lines_written(wh: Warehouse) -> DataFrame:
     """The written silver lines, written first unless they come from the landed lines as they are now."""
-    if wh.current("silver", "transactions_base", inputs.lines_state(wh.spark, wh.data_dir)) is None:
+    if wh.current("silver", "transactions_base", _lines_state(wh)) is None:
         write_silver_lines(wh)
     return wh.read("silver", "transactions_base")
 

@@ -1,15 +1,17 @@
-"""Customer measures and cross-table checks over the stored summaries, each taking (spark, data_dir).
+"""Customer measures, sales analyses and cross-table checks over the stored summaries, each taking (spark, data_dir).
 
-They need no products, so they read the invoice summary of the silver lines, which is written first if it is missing
-or the landed lines have changed. Only the contract check also reads the lines, once, for the product table.
+They read a summary of the silver lines, which is written first if it is missing or the landed lines have changed.
+The lines are read as well, once, where buyers or orders of a product are counted; restatements need the landed lines.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerline.operators import company, countries, customers, products, quality
+from ledgerline.operators import bronze, company, countries, crm, customers, products, quality, sales, silver
 from ledgerline.plans import inputs, jobs
+from ledgerline.sources import tables
 
 
 def _invoices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,3 +80,24 @@ def gold_contract_violations(spark: SparkSession, data_dir: str) -> DataFrame:
             "customer_monthly_kpis": customers.customer_monthly_kpis(customers.customer_monthly_base(invoices)),
         }
     )
+
+
+def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = jobs.gold_lines_written(jobs.Warehouse.for_data(spark, data_dir))
+    return sales.sales_cube(lines, _invoices(spark, data_dir))
+
+
+def net_sales_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.net_sales_bridge(jobs.products_written(jobs.Warehouse.for_data(spark, data_dir)))
+
+
+def sales_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = tables.read_retail_lines(spark, tables.table_path(data_dir, "retail_lines"))
+    carry = ("ingested_at",)
+    lines = silver.load_transactions(silver.transactions_base(bronze.enrich_lines(raw, carry), carry))
+    return sales.sales_restatements(lines, raw.agg(F.max("ingested_at")).scalar())
+
+
+def crm_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    feed = tables.read_customers_snapshot(spark, tables.table_path(data_dir, "customers_snapshot"))
+    return crm.crm_reconciliation(customer_snapshot(spark, data_dir), feed)
