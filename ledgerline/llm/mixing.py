@@ -99,7 +99,8 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), mo
     Sizes are words. Sources in code-point order, null last, get ``weights`` in turn and share the size of
     all documents; none exceeds ``most`` times its own size. Documents without words have size 0 and are
     taken like the others of their source. Repeated rows are decided one by one. Draws depend on doc_id
-    only, so reruns agree. No rows give no rows; other columns are ignored.
+    only, so reruns agree. No rows give no rows; other columns are ignored. One row per source comes to the driver, so
+    ``source`` must name collections, not single documents.
     """
     spark = documents.sparkSession
     sizes = staged(documents.select("doc_id", "source", F.size(words(F.col("text"))).cast("long").alias("size")))

@@ -5,7 +5,9 @@
 2. Classes that agree in a band of the signature share a bucket. Buckets with the same members count once.
 3. Inside a bucket the full sets are compared by a search that starts at one member and reaches the others
    link by link: a member that is reached needs no more comparisons. Only one link per member leaves the task.
-   A bucket with many shingles is cut into blocks, and each pair of blocks is a task.
+   A bucket with many shingles is cut into blocks, and its first member, the head, joins each of them. Members
+   that are connected to the head are thereby connected to each other. Only the others, few where a bucket
+   holds near copies of one text, are then compared with the other blocks.
 4. Links are grouped by a distributed union-find.
 """
 
@@ -27,7 +29,7 @@ from ledgerline.llm.staging import staged
 PLACES, BANDS = 128, 32
 #: Two sets are linked if 100 * shared >= SIMILAR_PERCENT * union.
 SIMILAR_PERCENT = 75
-#: Shingles of a bucket that one block holds; a task compares two blocks.
+#: Shingles of a bucket that one block holds; a task compares two blocks at most.
 BLOCK_SHINGLES = 1_000_000
 
 _STEP = 0x9E3779B97F4A7C15
@@ -143,16 +145,56 @@ def reached(elements: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return group
 
 
-def _linked(bucket: pa.Table) -> pa.Table:
-    bucket = bucket.combine_chunks()
-    members, sets = bucket.column("member"), bucket.column("shingles").combine_chunks()
+def _linked(together: pa.Table) -> pa.Table:
+    """Each member of a bucket's block as ``high``, with the smallest member it is connected to as ``low``.
+
+    ``reached`` is false for members that are not connected to the block's head, where it has one.
+    """
+    together = together.combine_chunks()
+    members, sets = together.column("member"), together.column("shingles").combine_chunks()
     offsets = sets.offsets.to_numpy().astype(np.int64)
     elements = sets.values.to_numpy()[offsets[0] : offsets[-1]]
-    group = reached(elements, offsets - offsets[0])
-    rows = pa.table({"member": members, "group": group})
-    heads = rows.group_by("group").aggregate([("member", "min")])
-    links = rows.join(heads, "group").select(["member", "member_min"]).rename_columns(["high", "low"])
-    return links.filter(pc.not_equal(links["high"], links["low"]))
+    rows = pa.table({"bucket": together["bucket"], "high": members, "group": reached(elements, offsets - offsets[0]), "head": together["head"]})
+    groups = rows.group_by("group").aggregate([("high", "min"), ("head", "any")])
+    links = rows.join(groups, "group")
+    found = links["head_any"] if pc.any(rows["head"]).as_py() else pa.array(np.ones(len(links), dtype=bool))
+    return pa.table({"bucket": links["bucket"], "high": links["high"], "low": links["high_min"], "reached": found})
+
+
+def _compared(texts: DataFrame, placed: DataFrame) -> DataFrame:
+    """The connections of members placed together: rows of ``bucket``, ``i``, ``j``, ``member`` and ``head``."""
+    id_type = texts.schema["doc_id"].dataType
+    candidates = placed.select(F.col("member").alias("doc_id")).distinct()
+    # Candidates grow with the corpus, so they are never broadcast.
+    sets = texts.join(candidates.hint("merge"), "doc_id", "left_semi").mapInArrow(
+        _shingled, T.StructType().add("member", id_type).add("shingles", T.ArrayType(T.LongType()))
+    )
+    schema = T.StructType().add("bucket", "long").add("high", id_type).add("low", id_type).add("reached", "boolean")
+    return staged(placed.join(sets, "member").groupBy("bucket", "i", "j").applyInArrow(_linked, schema))
+
+
+def _links(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """Pairs that connect the similar members of each bucket, from rows of ``bucket``, ``member``, ``n_shingles`` and ``blocks``."""
+    none, own = F.lit(0).alias("j"), F.pmod(F.xxhash64("member"), "blocks").cast("int")
+    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    heads = members.filter("blocks > 1").groupBy("bucket", "blocks").agg(F.min("member").alias("member"))
+    first = _compared(
+        texts,
+        members.select("bucket", own.alias("i"), none, "member", F.lit(False).alias("head")).unionByName(
+            heads.select("bucket", every_block.alias("i"), none, "member", F.lit(True).alias("head"))
+        ),
+    )
+    links, left = first, first.filter("NOT reached").select("bucket", F.col("high").alias("member"))
+    if not left.isEmpty():
+        left = members.join(left, ["bucket", "member"])
+        parts = left.groupBy("bucket").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("parts"))
+        part = F.pmod(F.xxhash64("member"), "parts").cast("int")
+        every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+        second = left.join(parts, "bucket").select("bucket", every_block.alias("i"), part.alias("j"), "member").unionByName(
+            members.join(parts, "bucket").select("bucket", own.alias("i"), every_part.alias("j"), "member")
+        )
+        links = links.unionByName(_compared(texts, second.distinct().withColumn("head", F.lit(False))))
+    return links.filter("high > low").select("high", "low")
 
 
 def union_find(links: DataFrame) -> DataFrame:
@@ -221,26 +263,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         .agg(F.min("bucket").alias("bucket"))
         .select("bucket", F.ceil(F.col("shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
     )
-    own = F.pmod(F.xxhash64("member"), "blocks").cast("int")
-    all_blocks = F.sequence(F.lit(0), F.col("blocks") - 1)
-    pairs = F.when(F.col("blocks") == 1, F.array(F.struct(F.lit(0).alias("i"), F.lit(0).alias("j")))).otherwise(
-        F.transform(
-            F.filter(all_blocks, lambda b: b != own),
-            lambda b: F.struct(F.least(b, own).alias("i"), F.greatest(b, own).alias("j")),
-        )
-    )
-    placed = staged(banded.join(buckets, "bucket").select("bucket", "member", F.explode(pairs).alias("pair")))
-    candidates = placed.select(F.col("member").alias("doc_id")).distinct()
-    # Candidates grow with the corpus, so they are never broadcast.
-    sets = texts.join(candidates.hint("merge"), "doc_id", "left_semi").mapInArrow(
-        _shingled, T.StructType().add("member", id_type).add("shingles", longs)
-    )
-    links = (
-        placed.join(sets, "member")
-        .groupBy("bucket", "pair")
-        .applyInArrow(_linked, T.StructType().add("high", id_type).add("low", id_type))
-    )
-    roots = union_find(links)
+    roots = union_find(_links(texts, staged(banded.join(buckets, "bucket"))))
     components = classes.join(roots, classes["member"] == roots["high"], "left").select(
         *same_set, F.coalesce("low", "member").alias("component")
     )

@@ -111,6 +111,7 @@ def fit_rules(labelled: DataFrame, label: str = "quality", trees: int = 12, dept
     lasso = LogisticRegression(
         featuresCol="rules", elasticNetParam=1.0, regParam=penalty, standardization=False, maxIter=60
     ).fit(flags)
+    data.unpersist()
     weights = {rule: float(w) for rule, w in zip(rules, lasso.coefficients) if w}
     return RuleModel(float(lasso.intercept), weights)
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.llm.staging import staged
 from ledgerline.llm.text import SPACES, words
 
 
@@ -31,8 +32,6 @@ def _runs(lines: DataFrame, min_words: int) -> DataFrame:
     Each line has a word, so no such run has more lines than ``min_words`` and the doubling ends there.
     """
     order = Window.partitionBy("doc").orderBy("line")
-    ahead = Window.partitionBy("doc").orderBy("start").rangeBetween(0, min_words - 1)
-    behind = Window.partitionBy("doc").orderBy("end").rangeBetween(1 - min_words, 0)
     levels = range(min_words.bit_length())
     named = lines.withColumn("end", F.sum("n_words").over(order)).withColumn("start", F.col("end") - F.col("n_words"))
     named = named.withColumnRenamed("name", "from_0")
@@ -65,7 +64,7 @@ def later_copies(documents: DataFrame, min_words: int = 50) -> DataFrame:
 
     Documents are ordered by doc_id, lines by place.
     """
-    runs = _runs(_lines(documents), min_words)
+    runs = staged(_runs(_lines(documents), min_words))
     place = F.struct("doc", "first")
     kept = runs.groupBy("run").agg(F.min(place).alias("kept"), F.count("*").alias("n")).filter("n > 1").drop("n")
     copies = runs.join(kept, "run").filter(place > F.col("kept"))

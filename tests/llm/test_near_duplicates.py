@@ -68,3 +68,13 @@ def test_odd_rows(spark):
     kept = near_duplicates.without_near_duplicates(documents(spark, ODD))
     assert kept.count() == len(ODD) - 1 and "words" in kept.columns
     assert near_duplicates.without_near_duplicates(documents(spark, [])).count() == 0
+
+
+def test_members_that_the_head_does_not_reach_are_linked_too(spark, monkeypatch):
+    """Three families share one bucket; each member is linked exactly as when all pairs are compared."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 1_500)
+    rows = [(100 * s + c, _edited(s, c)) for s in (7, 8, 9) for c in range(30)] + [(990 + i, sentence(990 + i, 150)) for i in range(4)]
+    texts = documents(spark, rows).select("doc_id", "text")
+    members = spark.createDataFrame([(1, i, len(_shingles(t)), 9) for i, t in rows], "bucket long, member long, n_shingles long, blocks int")
+    roots = dict(near_duplicates.union_find(near_duplicates._links(texts, members)).collect())
+    assert {i: roots.get(i, i) for i, _ in rows} == {i: root for i, (_, root) in _components(rows).items()}
