@@ -1,7 +1,7 @@
 """Customer measures, sales analyses and cross-table checks over the stored summaries, each taking (spark, data_dir).
 
 They read a summary of the silver lines, which is written first if it is missing or the landed lines have changed.
-The lines are read as well, once, where buyers or orders of a product are counted; restatements need the landed lines.
+The lines are read as well, once, where buyers, orders or days of a product matter; restatements need the landed lines.
 """
 
 from __future__ import annotations
@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators import bronze, company, countries, crm, customers, products, quality, sales, silver
-from ledgerline.plans import inputs, jobs
+from ledgerline.operators import bronze, company, countries, crm, customers, demand, products, quality, recommendations, sales, silver
+from ledgerline.plans import batch, inputs, jobs
 from ledgerline.sources import tables
 
 
@@ -91,6 +91,15 @@ def net_sales_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.net_sales_bridge(jobs.products_written(jobs.Warehouse.for_data(spark, data_dir)))
 
 
+def product_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return demand.product_demand_forecast(jobs.gold_lines_written(jobs.Warehouse.for_data(spark, data_dir)))
+
+
+def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = jobs.gold_lines_written(jobs.Warehouse.for_data(spark, data_dir))
+    return recommendations.product_recommendations(lines, batch.product_labels_clean(spark, data_dir))
+
+
 def sales_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = tables.read_retail_lines(spark, tables.table_path(data_dir, "retail_lines"))
     carry = ("ingested_at",)
