@@ -43,16 +43,18 @@ def read_retail_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.RAW_LINES).parquet(path)
 
 
-def read_retail_lines_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_retail_lines_csv(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
     """Landed invoice lines from a headered UTF-8 CSV export, every field as text.
 
     Empty fields are null; nothing is trimmed or inferred, so the same
     parsing rules apply as to the Parquet landing. ``ingested_at`` and
-    ``source_file`` are null when the export lacks them.
+    ``source_file`` are null when the export lacks them. Where fields may hold
+    ``line_breaks``, one task reads a whole file; without them, a large file
+    is split among many.
     """
     text = schemas.RAW_LINES.fieldNames()[:10]
     df = (
-        spark.read.options(header="true", encoding="UTF-8", quote='"', escape='"', multiLine="true",
+        spark.read.options(header="true", encoding="UTF-8", quote='"', escape='"', multiLine=line_breaks,
                            ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false", enforceSchema="false")
         .schema(T.StructType([T.StructField(c, T.StringType()) for c in text]))
         .csv(path)

@@ -1,10 +1,12 @@
 """CSV round trips, approximate quartiles and contract checks on small made-up tables."""
 
 import os
+from bisect import bisect_left, bisect_right
 
 from pyspark.sql import functions as F
 
 from ledgerline.operators import bronze, quality, silver
+from ledgerline.plans import batch
 from ledgerline.sources import csv_files, schemas
 from ledgerline.sources.tables import read_retail_lines_csv
 from tests.lines import day, landed
@@ -72,3 +74,38 @@ def test_landed_lines_read_from_csv_parse_like_parquet(spark, scratch):
     got_rows = sorted(map(tuple, back.collect()), key=str)
     want_rows = sorted((tuple(None if v == "" else v for v in r) for r in want.collect()), key=str)
     assert got_rows == want_rows
+
+
+def test_large_csv_exports_are_read_by_many_tasks(spark, scratch):
+    rows = spark.range(40).selectExpr("concat('text ', id) AS Description", "id").coalesce(1)
+    csv_files.write_csv(rows, f"{scratch}/small-files", rows_per_file=10)
+    back = csv_files.read_csv(spark, f"{scratch}/small-files", rows.schema)
+    assert len(back.inputFiles()) == 4 and sorted(map(tuple, back.collect())) == sorted(map(tuple, rows.collect()))
+
+
+def test_a_large_landed_csv_without_line_breaks_is_split(spark, scratch):
+    lines = landed(spark, [AWKWARD[0]] * 2000).drop("ingested_at", "source_file").coalesce(1)
+    lines.write.options(header="true", escape='"').csv(f"{scratch}/one-file")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        whole, split = (read_retail_lines_csv(spark, f"{scratch}/one-file", line_breaks=b) for b in (True, False))
+        assert whole.rdd.getNumPartitions() == 1 < split.rdd.getNumPartitions()
+        assert split.count() == whole.count() == 2000
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_approximate_prices_are_within_one_percent_of_their_rank(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    prices = {}
+    for r in batch.gold_lines(spark, folder).filter("UnitPrice IS NOT NULL").select("StockCode", "UnitPrice").collect():
+        prices.setdefault(r.StockCode, []).append(float(r.UnitPrice))
+    for r in batch.dim_product_price_approx(spark, folder).collect():
+        known = sorted(prices.get(r.StockCode, []))
+        for q, price in ((0.5, r.median_price), (0.95, r.p95_price)):
+            if not known:
+                assert price is None
+                continue
+            place, slack = q * (len(known) - 1), max(1, 0.01 * len(known))
+            assert price in known
+            assert bisect_left(known, price) - slack <= place <= bisect_right(known, price) - 1 + slack
