@@ -3,11 +3,12 @@
 The folder holds retail_lines as one Parquet file. To stream it in landing
 order, a landing copy is made once: the rows are range-partitioned on
 ingested_at into several files, as a landing process would have written
-them. The library streams that folder; each call uses a fresh output folder.
+them. More lines make more files, not larger ones. The library streams that folder; each call uses a fresh output folder.
 """
 
 from __future__ import annotations
 
+import math
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,13 +18,15 @@ from ledgerline.plans.jobs import warehouse_root
 from ledgerline.sources import tables
 
 LANDING_FILES = 8
+LINES_PER_FILE = 1_000_000
 
 
-def landing_dir(spark: SparkSession, sf_dir: str) -> str:
+def landing_dir(spark: SparkSession, sf_dir: str, lines_per_file: int = LINES_PER_FILE) -> str:
     path = f"{warehouse_root(spark, sf_dir)}/landing/retail_lines"
     if not tables.table_exists(spark, f"{path}/_SUCCESS"):
         raw = tables.read_retail_lines(spark, tables.table_path(sf_dir, "retail_lines"))
-        raw.repartitionByRange(LANDING_FILES, "ingested_at").sortWithinPartitions("ingested_at").write.mode(
+        files = max(LANDING_FILES, math.ceil(raw.count() / lines_per_file))
+        raw.repartitionByRange(files, "ingested_at").sortWithinPartitions("ingested_at").write.mode(
             "overwrite"
         ).parquet(path)
     return path
