@@ -1,11 +1,12 @@
 """Monthly KPI tables kept current while lines land, late lines included.
 
-Each micro-batch (``foreachBatch``) writes its cleaned lines to a folder named
-after the batch id, then recomputes the measures of only the months the
-batch touched from all lines of those months (partition-pruned by
-``YearMonth``) and replaces those month partitions of the measures table.
-Distinct counts stay exact because a touched month is always recounted from
-its lines, never added up across batches. A batch replayed after a restart
+Each micro-batch (``foreachBatch``) writes the invoice summary of its cleaned
+lines to a folder named after the batch id, then recomputes the measures of
+only the months the batch touched from all summaries of those months
+(partition-pruned by ``YearMonth``) and replaces those month partitions of the
+measures table. Distinct counts stay exact because a summary names its invoices
+and customers, and a touched month is always recounted, never added up across
+batches. A batch replayed after a restart
 has the same id and the same files, so it overwrites its own folder and the
 same month partitions: nothing is counted twice. The final table (ratios,
 growth, rounding) is derived from the month measures, which are small.
@@ -20,18 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.operators import company, countries, customers, returns
-from ledgerline.sources import schemas
+from ledgerline.operators.summaries import invoice_summary
 from ledgerline.streaming.landed import gold_stream, landed_stream
 
-_BATCH_SCHEMA = T.StructType(
-    [f for f in schemas.SILVER_LINES.fields if f.name != "YearMonth"] + [T.StructField("YearMonth", T.StringType())]
-)
-_LINES_SCHEMA = T.StructType(
-    [f for f in schemas.SILVER_LINES.fields if f.name != "YearMonth"]
-    + [T.StructField("batch", T.LongType()), T.StructField("YearMonth", T.StringType())]
-)
-
-
 def month_filter(months: list[str | None]) -> F.Column:
     known = [mth for mth in months if mth is not None]
     cond = F.col("YearMonth").isin(known) if known else F.lit(False)
@@ -45,18 +37,25 @@ def run_monthly_stream(
     measures: Callable[[DataFrame], DataFrame],
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Process everything landed so far and return the month-partitioned measures table."""
-    lines_dir, measures_dir = f"{root}/lines", f"{root}/measures"
+    """Process everything landed so far and return the month-partitioned measures table.
+
+    ``measures`` must need only what the invoice summary keeps of the lines, which leaves out their products.
+    """
+    invoices_dir, measures_dir = f"{root}/invoices", f"{root}/measures"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").partitionBy("YearMonth").parquet(f"{lines_dir}/batch={batch_id}")
-        written = spark.read.schema(_BATCH_SCHEMA).parquet(f"{lines_dir}/batch={batch_id}")
+        invoices = invoice_summary(batch)
+        invoices.hint("rebalance", F.col("YearMonth")).write.mode("overwrite").partitionBy("YearMonth").parquet(
+            f"{invoices_dir}/batch={batch_id}"
+        )
+        written = spark.read.schema(invoices.schema).parquet(f"{invoices_dir}/batch={batch_id}")
         touched = [r["YearMonth"] for r in written.select("YearMonth").distinct().collect()]
         dated = [mth for mth in touched if mth is not None]
         if not dated:
             return
-        lines = spark.read.schema(_LINES_SCHEMA).option("basePath", lines_dir).parquet(lines_dir)
-        fresh = measures(lines.filter(month_filter(dated)).drop("batch"))
+        schema = T.StructType([*invoices.schema.fields, T.StructField("batch", T.LongType())])
+        landed = spark.read.schema(schema).parquet(invoices_dir)
+        fresh = measures(landed.filter(month_filter(dated)).drop("batch"))
         (
             fresh.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
