@@ -13,11 +13,12 @@ from ledgerline.functions.numbers import ratio, report_round
 DIMENSIONS = ("YearMonth", "Country", "StockCode")
 
 
-def _grouped(lines: DataFrame, subsets: list[list[str]]) -> DataFrame:
-    """Company measures for every combination of values of each subset of the dimensions; the others are null."""
-    dated = lines.filter(F.col("YearMonth").isNotNull())
-    keys = [c for c in DIMENSIONS if any(c in s for s in subsets)]
-    totals = dated.groupingSets([[F.col(c) for c in s] for s in subsets], *keys).agg(
+#: The rows of the cube that name a product, by the other dimensions that they name.
+_WITH_PRODUCT = {"cell": ["YearMonth", "Country"], "in_month": ["YearMonth"], "in_country": ["Country"], "in_all": []}
+
+
+def _subtotals_without_products(invoices: DataFrame) -> DataFrame:
+    return invoices.groupingSets([[F.col("YearMonth"), F.col("Country")], [F.col("YearMonth")], [F.col("Country")], []], "YearMonth", "Country").agg(
         m.orders().alias("orders"),
         m.customers().alias("customers"),
         m.items_sold().alias("items_sold"),
@@ -25,9 +26,51 @@ def _grouped(lines: DataFrame, subsets: list[list[str]]) -> DataFrame:
         m.returns_value_netted().alias("returns_value"),
         m.net_sales().alias("net_sales"),
         m.gp_net().alias("gp_net"),
+    ).withColumn("StockCode", F.lit(None).cast("string"))
+
+
+def _counts_per_cell(lines: DataFrame, value: str, name: str) -> DataFrame:
+    """Distinct values of the sale lines per month, country and product, in a form that adds up to subtotals.
+
+    For each kind of subtotal, a value counts only in the first cell that has it. So the sum of ``name_in_month`` over the
+    countries of a month is the number of distinct values in that month, and so on.
+    """
+    sold = lines.filter(~F.col("IsReturn") & F.col(value).isNotNull()).select(*DIMENSIONS, value)
+    distinct = sold.repartition("StockCode", value).distinct()
+
+    def first(named: list[str]) -> F.Column:
+        rest = [c for c in _WITH_PRODUCT["cell"] if c not in named]
+        return F.row_number().over(Window.partitionBy("StockCode", value, *named).orderBy(*rest)) == 1 if rest else F.lit(True)
+
+    flagged = distinct.select(*DIMENSIONS, *[first(named).alias(kind) for kind, named in _WITH_PRODUCT.items()])
+    return flagged.groupBy(*DIMENSIONS).agg(*[F.count_if(kind).alias(f"{name}_{kind}") for kind in _WITH_PRODUCT])
+
+
+def _subtotals_with_products(lines: DataFrame) -> DataFrame:
+    """Cells of month, country and product are computed once; the subtotals are sums of them."""
+    amounts = {"items_sold": m.items_sold(), "gmv": m.gmv(), "returned": m.net_sales() - m.gmv(), "net_sales": m.net_sales(), "gp_net": m.gp_net()}
+    cells = lines.groupBy(*DIMENSIONS).agg(*[c.alias(name) for name, c in amounts.items()])
+    for value, name in (("InvoiceNo", "orders"), ("CustomerID", "customers")):
+        cells = cells.unionByName(_counts_per_cell(lines, value, name), allowMissingColumns=True)
+    sets = [[*map(F.col, named), F.col("StockCode")] for named in _WITH_PRODUCT.values()]
+    sums = [F.sum(c).alias(c) for c in cells.columns if c not in DIMENSIONS]
+    totals = cells.groupingSets(sets, *DIMENSIONS).agg(
+        *sums, F.grouping("YearMonth").alias("all_months"), F.grouping("Country").alias("all_countries")
     )
+
+    def of_kind(name: str) -> F.Column:
+        one_month, one_country = F.col("all_months") == 0, F.col("all_countries") == 0
+        count = F.when(one_month & one_country, F.col(f"{name}_cell")).when(one_month, F.col(f"{name}_in_month"))
+        return F.coalesce(count.when(one_country, F.col(f"{name}_in_country")).otherwise(F.col(f"{name}_in_all")), F.lit(0)).alias(name)
+
+    return totals.select(
+        *DIMENSIONS, of_kind("orders"), of_kind("customers"), "items_sold", "gmv", F.abs("returned").alias("returns_value"), "net_sales", "gp_net"
+    )
+
+
+def _with_ratios(totals: DataFrame) -> DataFrame:
     return totals.select(
-        *[F.col(c) if c in keys else F.lit(None).cast("string").alias(c) for c in DIMENSIONS],
+        *DIMENSIONS,
         "orders",
         "customers",
         *[report_round(c, 2).alias(c) for c in ("items_sold", "gmv", "returns_value", "net_sales", "gp_net")],
@@ -40,11 +83,10 @@ def _grouped(lines: DataFrame, subsets: list[list[str]]) -> DataFrame:
 def sales_cube(gold_lines: DataFrame, invoices: DataFrame) -> DataFrame:
     """KPIs for every combination of month, country and product, and for every subtotal; null means all values.
 
-    Orders and customers are distinct within each row. Subtotals over all products come from the invoice summary,
-    so the lines are only expanded for the rows that name a product.
+    Orders and customers are distinct within each row. Subtotals over all products come from the invoice summary.
     """
-    by_product = _grouped(gold_lines, [["YearMonth", "Country", "StockCode"], ["YearMonth", "StockCode"], ["Country", "StockCode"], ["StockCode"]])
-    return by_product.unionByName(_grouped(invoices, [["YearMonth", "Country"], ["YearMonth"], ["Country"], []]))
+    dated, dated_invoices = (df.filter(F.col("YearMonth").isNotNull()) for df in (gold_lines, invoices))
+    return _with_ratios(_subtotals_with_products(dated).unionByName(_subtotals_without_products(dated_invoices)))
 
 
 def net_sales_bridge(lines: DataFrame) -> DataFrame:
