@@ -38,10 +38,14 @@ def write_mark(spark: SparkSession, marks_dir: str, cutoff: dt.datetime) -> None
     spark.createDataFrame([(cutoff,)], "cutoff timestamp").write.mode("overwrite").parquet(f"{marks_dir}/mark={tag}")
 
 
-def _replace_months(df: DataFrame, staging: str, target: str) -> None:
-    """Stage the rows, then replace only the month partitions present in them."""
-    df.hint("rebalance", F.col("YearMonth")).write.mode("overwrite").parquet(staging)
-    staged = df.sparkSession.read.parquet(staging)
+def _replace_months(df: DataFrame, staging: str, target: str, meet_by: str = "YearMonth") -> None:
+    """Stage the rows, then replace only the month partitions present in them.
+
+    Rows of a month meet just before they are sorted into their partitions, those of large tables by a finer column
+    within the month (``meet_by``), so that no task sorts more than it can hold.
+    """
+    df.write.mode("overwrite").parquet(staging)
+    staged = df.sparkSession.read.parquet(staging).hint("rebalance", F.col(meet_by))
     staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("YearMonth").parquet(target)
 
 
@@ -61,7 +65,7 @@ def merge_landed_lines(spark: SparkSession, raw: DataFrame, root: str, cutoff: d
             kept = kept.filter(F.col("ingested_at") <= F.lit(mark)) if mark is not None else kept.limit(0)
             combined = kept.select(*new.columns).unionByName(new)
         tag = int(cutoff.timestamp() * 1_000_000)
-        _replace_months(combined, f"{root}/state/staging/lines-{tag}", silver_dir)
+        _replace_months(combined, f"{root}/state/staging/lines-{tag}", silver_dir, meet_by="InvoiceDate")
     write_mark(spark, marks_dir, cutoff)
     return touched
 
