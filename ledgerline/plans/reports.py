@@ -71,12 +71,13 @@ def kpi_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_contract_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     invoices = _invoices(spark, data_dir)
-    lines = jobs.gold_lines_written(jobs.Warehouse.for_data(spark, data_dir))
+    wh = jobs.Warehouse.for_data(spark, data_dir)
+    lines, summary = jobs.gold_lines_written(wh), jobs.products_written(wh)
     return quality.gold_contract_violations(
         {
             "company_monthly_kpis": company.company_monthly_kpis(invoices),
             "country_monthly_kpis": countries.country_monthly_kpis(invoices),
-            "product_monthly_kpis": products.product_monthly_kpis(lines, inputs.labels(spark, data_dir)),
+            "product_monthly_kpis": products.product_monthly_kpis(lines, inputs.labels(spark, data_dir), summary),
             "customer_monthly_kpis": customers.customer_monthly_kpis(customers.customer_monthly_base(invoices)),
         }
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import measures as m
 from ledgerline.operators import bronze, products, sales, silver
+from ledgerline.operators.summaries import product_summary
 from ledgerline.plans import jobs, streams
 from ledgerline.sources import tables
 from tests.lines import SHOP_LINES, day, landed
@@ -62,3 +63,11 @@ def test_more_landed_lines_make_more_files(spark, scratch):
         assert files.count() > streams.LANDING_FILES and files.agg(F.sum("count")).first()[0] == 100
     finally:
         spark.conf.unset("ledgerline.warehouse.dir")
+
+
+def test_product_tables_take_amounts_from_the_stored_summary(spark):
+    """The lines are read for orders and buyers only, so their amounts need not be there."""
+    lines = _lines(spark, SHOP_LINES)
+    counted = lines.select("StockCode", "YearMonth", "InvoiceNo", "CustomerID", "IsReturn")
+    for table in (products.product_monthly_kpis, products.product_kpis):
+        assert sorted(table(counted, None, product_summary(lines)).collect()) == sorted(table(lines, None).collect())
