@@ -65,14 +65,16 @@ def table_changes(name: str, before: DataFrame, after: DataFrame) -> DataFrame:
 def gold_changes(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
     """Rows added, removed and changed in each gold table by the lines of the last ``days`` days before the latest landing.
 
-    The gold tables are written twice, first without those lines. The earlier version stays readable meanwhile.
+    The gold tables are written twice, first without those lines. The earlier version stays readable meanwhile. Both
+    come from the same silver lines, which keep their landing time, so the landed text is parsed and written once.
     """
     raw = tables.read_retail_lines(spark, tables.table_path(data_dir, "retail_lines"))
     latest = raw.agg(F.unix_micros(F.max("ingested_at"))).first()[0] or 0
     cutoff = dt.datetime.fromtimestamp(0, dt.timezone.utc) + dt.timedelta(microseconds=latest) - dt.timedelta(days=days)
     root = f"{jobs.warehouse_root(spark, data_dir)}/changes"
-    before = _gold_tables(jobs.Warehouse(spark, data_dir, root, landed_until=cutoff))
-    after = _gold_tables(jobs.Warehouse(spark, data_dir, root))
+    carry = ("ingested_at",)
+    before = _gold_tables(jobs.Warehouse(spark, data_dir, root, carry=carry, landed_until=cutoff))
+    after = _gold_tables(jobs.Warehouse(spark, data_dir, root, carry=carry))
     return reduce(
         DataFrame.unionByName,
         [table_changes(name, before[name] if name in before else df.limit(0), df) for name, df in after.items()],

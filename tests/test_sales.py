@@ -9,7 +9,7 @@ import pytest
 
 from ledgerline.operators import bronze, crm, sales, silver
 from ledgerline.plans import batch, changes, jobs, reports
-from ledgerline.sources import tables
+from ledgerline.sources import tables, versions
 from tests.helpers import compare, duck
 from tests.lines import SHOP_LINES, landed
 
@@ -74,6 +74,7 @@ def test_changes_of_late_lines(spark, scratch):
     spark.conf.set("ledgerline.warehouse.dir", os.path.join(scratch, "warehouse"))
     try:
         got = {r.table_name: tuple(r)[1:] for r in changes.gold_changes(spark, data).collect()}
+        assert versions.count_versions(spark, os.path.join(scratch, "warehouse/changes/silver/transactions_base")) == 1
     finally:
         spark.conf.unset("ledgerline.warehouse.dir")
     assert set(got) == set(jobs.GOLD_TABLES)
