@@ -7,6 +7,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from ledgerline.functions.dates import parse_invoice_date
 from ledgerline.functions.numbers import parse_number, report_round
 from ledgerline.functions.text import strip_ws
 
@@ -46,3 +47,11 @@ def test_number_parsing_accepts_only_plain_decimals(spark, texts):
 def test_strip_matches_python_strip(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     assert [r[0] for r in df.select(strip_ws("t")).collect()] == [t.strip() for t in texts]
+
+
+def test_invoice_dates_need_a_year_a_day_and_a_time_that_exist(spark):
+    good = ["2024-02-29 00:00:00", "0001-01-01 23:59:59"]
+    bad = ["2023-02-29 00:00:00", "0000-01-01 00:00:00", "2024-01-01 24:00:00", "2024-01-01 00:60:00", "2024-01-01 00:00:00\n", "2024-01-01"]
+    df = spark.createDataFrame([(t,) for t in good + bad], "t string")
+    got = [r[0] for r in df.select(parse_invoice_date("t").cast("string")).collect()]
+    assert got == [t[:10] for t in good] + [None] * len(bad)
