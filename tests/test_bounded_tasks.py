@@ -26,6 +26,15 @@ def test_distinct_counts_keep_null_keys_and_skip_null_values(spark):
     assert {tuple(r) for r in found.collect()} == {(None, 2, 1, 1), ("k", 3, 1, 2), ("none", 0, 0, 0)}
 
 
+def test_more_lines_are_counted_by_more_tasks(spark, monkeypatch):
+    """Else the pairs that one task holds would grow with the lines."""
+    monkeypatch.setattr(m, "LINES_PER_TASK", 10)
+    for n in (100, 400):
+        rows = spark.range(n).selectExpr("'k' k", "cast(id AS string) a")
+        found = m.with_distinct_counts(spark.createDataFrame([("k",)], "k string"), ["k"], rows, {"n_a": "a"})
+        assert f", {n // 10})" in _plan(found) and found.first()["n_a"] == n
+
+
 @pytest.mark.parametrize("table", [lambda df: products.product_monthly_kpis(df, None), silver.silver_product_monthly, silver.dim_product])
 def test_product_tables_do_not_multiply_the_lines_before_the_shuffle(spark, table):
     assert "Expand" not in _plan(table(_lines(spark, SHOP_LINES)))
