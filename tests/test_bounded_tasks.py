@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions import measures as m
 from ledgerline.operators import bronze, products, sales, silver
 from ledgerline.operators.summaries import product_summary
-from ledgerline.plans import jobs, streams
+from ledgerline.plans import inputs, jobs, streams
 from ledgerline.sources import tables
 from tests.lines import SHOP_LINES, day, landed
 
@@ -80,3 +80,11 @@ def test_product_tables_take_amounts_from_the_stored_summary(spark):
     counted = lines.select("StockCode", "YearMonth", "InvoiceNo", "CustomerID", "IsReturn")
     for table in (products.product_monthly_kpis, products.product_kpis):
         assert sorted(table(counted, None, product_summary(lines)).collect()) == sorted(table(lines, None).collect())
+
+
+def test_lines_move_before_amounts_are_added(spark, scratch):
+    landed(spark, SHOP_LINES).write.parquet(f"{scratch}/retail_lines.parquet")
+    lines = inputs.bronze_lines_by_day(spark, scratch)
+    above, _, below = _plan(lines).partition("Exchange")
+    assert "AS Sales" in above and "AS Sales" not in below and below
+    assert sorted(lines.collect(), key=str) == sorted(inputs.bronze_lines(spark, scratch).collect(), key=str)
