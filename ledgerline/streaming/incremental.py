@@ -38,34 +38,40 @@ def write_mark(spark: SparkSession, marks_dir: str, cutoff: dt.datetime) -> None
     spark.createDataFrame([(cutoff,)], "cutoff timestamp").write.mode("overwrite").parquet(f"{marks_dir}/mark={tag}")
 
 
-def _replace_months(df: DataFrame, staging: str, target: str, meet_by: str = "YearMonth") -> None:
-    """Stage the rows, then replace only the month partitions present in them.
+def _write_months(df: DataFrame, target: str) -> None:
+    """Replace only the month partitions present in ``df``. They are switched when all are written, so ``df`` may read them."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("YearMonth").parquet(target)
 
-    Rows of a month meet just before they are sorted into their partitions, those of large tables by a finer column
-    within the month (``meet_by``), so that no task sorts more than it can hold.
-    """
+
+def _replace_months(df: DataFrame, staging: str, target: str) -> None:
+    """Stage the rows, then bring those of a month together and replace the month partitions present in them."""
     df.write.mode("overwrite").parquet(staging)
-    staged = df.sparkSession.read.parquet(staging).hint("rebalance", F.col(meet_by))
-    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("YearMonth").parquet(target)
+    _write_months(df.sparkSession.read.parquet(staging).hint("rebalance", F.col("YearMonth")), target)
+
+
+def _clean(typed: DataFrame) -> DataFrame:
+    return silver_ops.transactions_base(bronze_ops.with_amounts(typed, _CARRY), _CARRY)
 
 
 def merge_landed_lines(spark: SparkSession, raw: DataFrame, root: str, cutoff: dt.datetime) -> list[str | None]:
-    """One load up to ``cutoff``; returns the months it touched."""
+    """One load up to ``cutoff``; returns the months it touched.
+
+    Lines move once, without the columns that follow from others: those of a day meet, so that no task has to sort a
+    whole month, and only then get their amounts, the loaded ones again.
+    """
     silver_dir, marks_dir = f"{root}/silver/transactions_base", f"{root}/state/marks"
     mark = read_mark(spark, marks_dir)
     window = F.col("ingested_at") <= F.lit(cutoff)
     if mark is not None:
         window = window & (F.col("ingested_at") > F.lit(mark))
-    new = silver_ops.transactions_base(bronze_ops.enrich_lines(raw.filter(window), _CARRY), _CARRY)
-    touched = [r["YearMonth"] for r in new.select("YearMonth").distinct().collect()]
+    typed = bronze_ops.typed_lines(raw.filter(window), _CARRY)
+    touched = [r["YearMonth"] for r in _clean(typed).select("YearMonth").distinct().collect()]
     if touched:
-        combined = new
         if tables.table_exists(spark, silver_dir):
             kept = spark.read.parquet(silver_dir).filter(month_filter(touched))
             kept = kept.filter(F.col("ingested_at") <= F.lit(mark)) if mark is not None else kept.limit(0)
-            combined = kept.select(*new.columns).unionByName(new)
-        tag = int(cutoff.timestamp() * 1_000_000)
-        _replace_months(combined, f"{root}/state/staging/lines-{tag}", silver_dir, meet_by="InvoiceDate")
+            typed = kept.select(*typed.columns).unionByName(typed)
+        _write_months(_clean(typed.hint("rebalance", F.col("InvoiceDate"))), silver_dir)
     write_mark(spark, marks_dir, cutoff)
     return touched
 

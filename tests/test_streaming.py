@@ -86,6 +86,13 @@ def test_incremental_loads_are_idempotent_and_complete(spark, scratch):
     assert rows_of(kpis) == rows_of(countries.country_monthly_kpis(batch_gold(raw)))
 
 
+def test_loads_write_their_lines_once(spark, scratch):
+    raw = landed(spark, ROWS)
+    for cut in incremental.load_cutoffs(raw, 2):
+        incremental.merge_landed_lines(spark, raw, scratch, cut)
+    assert sorted(os.listdir(scratch)) == ["silver", "state"] and os.listdir(os.path.join(scratch, "state")) == ["marks"]
+
+
 def test_upsert_makes_good_for_a_load_that_stopped_before_it(spark, scratch):
     raw = landed(spark, ROWS)
     root = os.path.join(scratch, "stopped")
