@@ -8,6 +8,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerline.operators import bronze as bronze_ops
 from ledgerline.operators import quality
@@ -19,6 +20,9 @@ from ledgerline.streaming import incremental
 
 log = logging.getLogger(__name__)
 
+#: The landed column that bronze lines keep here.
+LANDED = ("ingested_at",)
+
 
 class LoadedWarehouse(jobs.Warehouse):
     """A warehouse whose line tables and summaries come from loads, which replace months or add folders in place."""
@@ -36,7 +40,8 @@ def refresh(wh: LoadedWarehouse, cutoff: dt.datetime) -> None:
     """Take the lines landed since the last run and up to ``cutoff``, and bring every table up to date.
 
     Bronze and rejected lines are kept in one folder per run, named after the mark that the run started from. The
-    line summaries are restated for the months that new lines touch, and most gold tables are built from them.
+    landed text is read once: silver lines come from the bronze lines, which keep ``ingested_at`` for that. The line
+    summaries are restated for the months that new lines touch, and most gold tables are built from them.
     The mark moves last, so a run that was stopped is followed by one that replaces its folders.
     """
     marks_dir = f"{wh.root}/state/refresh_marks"
@@ -50,13 +55,13 @@ def refresh(wh: LoadedWarehouse, cutoff: dt.datetime) -> None:
     load = f"load={int(mark.timestamp() * 1_000_000) if mark else 0}"
 
     bronze_dir = wh.path("bronze", "bronze_enrich")
-    bronze_ops.enrich_lines(landed).write.mode("overwrite").parquet(f"{bronze_dir}/{load}")
-    new = wh.spark.read.schema(schemas.BRONZE_LINES).parquet(f"{bronze_dir}/{load}")
+    bronze_ops.enrich_lines(landed, LANDED).write.mode("overwrite").parquet(f"{bronze_dir}/{load}")
+    new = wh.spark.read.schema(T.StructType([*schemas.BRONZE_LINES, raw.schema["ingested_at"]])).parquet(f"{bronze_dir}/{load}")
     rejected_dir = wh.path("quarantine", "rejected_lines")
     silver_ops.rejected_lines(new).write.mode("overwrite").parquet(f"{rejected_dir}/{load}")
     wh.write(bronze_ops.bronze_profile(wh.spark.read.schema(schemas.BRONZE_LINES).parquet(bronze_dir)), "reports", "bronze_profile")
 
-    incremental.merge_landed_lines(wh.spark, raw, wh.root, cutoff)
+    incremental.merge_typed_lines(wh.spark, bronze_ops.without_amounts(new, LANDED), wh.root, cutoff)
     if wh.exists("silver", "transactions_base"):
         lines = wh.read("silver", "transactions_base")
         breaches = quality.contract_violations(lines).collect()
@@ -75,7 +80,7 @@ def refreshed_tables(wh: LoadedWarehouse) -> dict[str, DataFrame]:
         "transactions_base": wh.read("silver", "transactions_base"),
         "rejected_lines": wh.read("quarantine", "rejected_lines"),
     }
-    return {name: df.drop("load") for name, df in kept.items()} | jobs.read_gold(wh)
+    return {name: df.drop("load", *LANDED) for name, df in kept.items()} | jobs.read_gold(wh)
 
 
 def daily_refresh(spark: SparkSession, data_dir: str, loads: int = 2) -> DataFrame:

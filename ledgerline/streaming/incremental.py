@@ -54,7 +54,12 @@ def _clean(typed: DataFrame) -> DataFrame:
 
 
 def merge_landed_lines(spark: SparkSession, raw: DataFrame, root: str, cutoff: dt.datetime) -> list[str | None]:
-    """One load up to ``cutoff``; returns the months it touched.
+    """One load of landed lines up to ``cutoff``; returns the months it touched."""
+    return merge_typed_lines(spark, bronze_ops.typed_lines(raw, _CARRY), root, cutoff)
+
+
+def merge_typed_lines(spark: SparkSession, typed: DataFrame, root: str, cutoff: dt.datetime) -> list[str | None]:
+    """``merge_landed_lines`` for lines whose text is read already; ``typed`` has their ``ingested_at``.
 
     Lines move once, without the columns that follow from others: those of a day meet, so that no task has to sort a
     whole month, and only then get their amounts, the loaded ones again.
@@ -64,7 +69,7 @@ def merge_landed_lines(spark: SparkSession, raw: DataFrame, root: str, cutoff: d
     window = F.col("ingested_at") <= F.lit(cutoff)
     if mark is not None:
         window = window & (F.col("ingested_at") > F.lit(mark))
-    typed = bronze_ops.typed_lines(raw.filter(window), _CARRY)
+    typed = typed.filter(window)
     touched = [r["YearMonth"] for r in _clean(typed).select("YearMonth").distinct().collect()]
     if touched:
         if tables.table_exists(spark, silver_dir):
